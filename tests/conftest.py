@@ -59,6 +59,8 @@ def _norm(value, digits):
 
     if value is None:
         return None
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
