@@ -64,9 +64,21 @@ def _leg(edges: DataFrame, n: int, src: str, dst: str) -> DataFrame:
                         F.col("ts").alias(f"ts{n}"), F.col("tm").alias(f"t{n}"), F.col("bk").alias(f"bk{n}"))
 
 
+def ring_edges(transfers: DataFrame, within: str = RING_WINDOW) -> DataFrame:
+    """The de-duplicated, pruned edge set the ring joins read, materialised once.
+
+    Every ring join reads the same edges up to three times; a reliable checkpoint stores them
+    once (a fraction of the transfers after pruning) instead of re-running the dedup shuffle
+    and the pruning semi-joins for each leg.
+    """
+    checkpoint_dir(transfers.sparkSession)
+    base = timed_edges(transfers, within).checkpoint()
+    return ring_candidate_edges(base).checkpoint()
+
+
 def _rings3(transfers: DataFrame, within: str) -> DataFrame:
     width = parse_interval_micros(within)
-    edges = ring_candidate_edges(timed_edges(transfers, within))
+    edges = ring_edges(transfers, within)
     first = _leg(edges, 1, "a", "b").withColumn("_jb", F.explode(F.array(F.col("bk1"), F.col("bk1") + 1)))
     second = _leg(edges, 2, "b2", "c")
     third = _leg(edges, 3, "c3", "a3")
@@ -128,7 +140,7 @@ def longer_payment_cycles(transfers: DataFrame, min_wallets: int = 4, max_wallet
     Columns: ring_size, accounts (in ring order), transfers (leg ids), start_ts, end_ts.
     """
     width = parse_interval_micros(within)
-    edges = ring_candidate_edges(timed_edges(transfers, within))
+    edges = ring_edges(transfers, within)
     legs = edges.select(F.col("payer_id").alias("_from"), F.col("payee_id").alias("_to"),
                         F.col("transfer_id").alias("_id"), F.col("tm").alias("_t"),
                         F.col("ts").alias("_ts"), F.col("bk").alias("_bk"))

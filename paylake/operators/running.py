@@ -31,7 +31,9 @@ def running_sum(df: DataFrame, key: str, ts: str, order: list[Column], value: st
     inner = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = with_bucket.withColumn("_local", F.sum(value).over(inner))
-    totals = with_bucket.groupBy(key, "_bucket").agg(F.sum(value).alias("_bucket_total"))
+    # Totals come from the windowed rows, which are already partitioned by (key, bucket), so
+    # this aggregation and the join below reuse the window's shuffle instead of a new scan.
+    totals = local.groupBy(key, "_bucket").agg(F.sum(value).alias("_bucket_total"))
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_bucket_total").over(before),
                                                       F.lit(0).cast(totals.schema["_bucket_total"].dataType)))

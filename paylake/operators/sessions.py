@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions.time import (MICROS_PER_HOUR, MICROS_PER_SECOND, bucket_index,
                                     parse_interval_micros, utc_date)
+from paylake.session import checkpoint_dir
 
 SESSION_TTL = "30 minutes"
 BUCKET_MICROS = MICROS_PER_HOUR
@@ -112,12 +113,15 @@ def concurrent_sessions_peak(events: DataFrame, ttl: str = SESSION_TTL) -> DataF
     An hour's peak is the larger of its opening count and the counts reached inside it.
     Hours without any change inside take the opening count, expanded from the hour rows.
     """
+    checkpoint_dir(events.sparkSession)
     s = sessions(events, ttl)
+    # The net changes feed three branches below; materialise them once.
     changes = (s.select(F.inline(F.array(
         F.struct(F.col("session_start").alias("at"), F.lit(1).alias("delta")),
         F.struct(F.col("expires_at").alias("at"), F.lit(-1).alias("delta")))))
         .groupBy("at").agg(F.sum("delta").alias("delta"))
-        .withColumn("_hour", bucket_index("at", MICROS_PER_HOUR)))
+        .withColumn("_hour", bucket_index("at", MICROS_PER_HOUR))
+        .checkpoint())
     hours = changes.groupBy("_hour").agg(F.sum("delta").alias("_net"))
     # One row per hour with a change: bounded by the time span, not by the data volume.
     timeline = Window.orderBy("_hour")
