@@ -84,8 +84,10 @@ def build_silver(spark: SparkSession, layers: Layers) -> dict:
     obs = Observation("silver_counts")
     counted = bronze.observe(obs, F.count(F.lit(1)).alias("bronze_rows"),
                              F.count_if(rules.is_valid()).alias("silver_rows"))
-    (ops.silver_transform(counted).write.mode("overwrite").partitionBy("txn_date")
-     .parquet(layers.silver))
+    # Rebalancing on the partition column lets AQE cut large dates into files of the advisory
+    # size and merge small ones, instead of every task writing a file for every date it saw.
+    (ops.silver_transform(counted).hint("rebalance", "txn_date")
+     .write.mode("overwrite").partitionBy("txn_date").parquet(layers.silver))
     counts = obs.get
     result = {"bronze_rows": int(counts["bronze_rows"]), "silver_rows": int(counts["silver_rows"])}
     result["dropped_rows"] = result["bronze_rows"] - result["silver_rows"]
@@ -213,8 +215,8 @@ def upsert_silver(spark: SparkSession, silver_path: str, batch: DataFrame) -> di
     affected = stored.join(touched, stored["txn_date"].eqNullSafe(touched["txn_date"]), "left_semi")
     merged = ops.current_versions(affected.select(*schemas.PAYMENT_COLUMNS).unionByName(incoming))
     rewritten = ops.silver_transform(merged).checkpoint()
-    written = storage.write_counted(rewritten, silver_path, mode="overwrite", partition_by=["txn_date"],
-                                    dynamic=True)
+    written = storage.write_counted(rewritten.hint("rebalance", "txn_date"), silver_path, mode="overwrite",
+                                    partition_by=["txn_date"], dynamic=True)
     # A touched date may lose all its rows: overwrite its folder with an empty file set.
     emptied = touched.join(rewritten.select("txn_date").distinct(),
                            touched["txn_date"].eqNullSafe(rewritten["txn_date"]), "left_anti").collect()
