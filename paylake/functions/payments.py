@@ -34,6 +34,16 @@ def is_valid(status: str | Column = "status", amount: str | Column = "amount") -
     return F.coalesce((status == F.lit(COMPLETED)) & (amount > 0), F.lit(False))
 
 
+def valid_filter(status: str = "status", amount: str = "amount") -> Column:
+    """The validity rule as a filter predicate.
+
+    Without the ``coalesce`` of :func:`is_valid` the comparisons reach the Parquet reader as
+    pushed filters (status = 'completada', amount > 0); a null comparison drops the row either
+    way.
+    """
+    return (F.col(status) == F.lit(COMPLETED)) & (F.col(amount) > 0)
+
+
 def invalid_reason(status: str = "status", amount: str = "amount") -> Column:
     """The first validation rule a payment breaks, or null when it is valid."""
     s, a = F.col(status), F.col(amount)

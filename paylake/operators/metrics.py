@@ -56,7 +56,10 @@ def district_volume_series(top: DataFrame) -> DataFrame:
 def fees_by_hour(payments: DataFrame) -> DataFrame:
     """Per two-character hour prefix: fee-paying valid payments and their fee revenue,
     highest revenue first.  A merchant payment whose fee rounds to 0.00 is left out."""
-    return (rules.enrich(valid_transactions(payments))
+    # Only person-to-merchant payments carry a fee; filtering on the type first lets the
+    # Parquet reader skip the other payments.
+    return (rules.enrich(valid_transactions(payments)
+                         .filter(F.col("txn_type") == rules.MERCHANT_PAYMENT))
             .filter(F.col("fee") > 0)
             .groupBy(rules.hour_of_day().alias("hour_of_day"))
             .agg(F.count(F.lit(1)).alias("txn_count"),

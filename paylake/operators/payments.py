@@ -20,7 +20,7 @@ LATE_AFTER_SECONDS = 3600
 
 def valid_transactions(payments: DataFrame) -> DataFrame:
     """Payments that completed with a positive amount; copies kept, columns unchanged."""
-    return payments.filter(rules.is_valid())
+    return payments.filter(rules.valid_filter())
 
 
 def with_amount_band(payments: DataFrame) -> DataFrame:
