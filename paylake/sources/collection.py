@@ -19,6 +19,20 @@ from paylake.sources import storage
 ID_HEX_DIGITS = 24
 
 
+def read_json_documents(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Merchant documents from JSON files under the declared field schema.
+
+    JSON Lines (one document per line) is the form to use at scale: each file splits across
+    tasks.  A pretty-printed array of documents needs ``multiline=True``; such a file is read
+    whole by one task.  Fields a document lacks are null; unknown fields are ignored here (the
+    feed loader keeps them).
+    """
+    reader = spark.read.schema(schemas.MERCHANT_FIELDS)
+    if multiline:
+        reader = reader.option("multiLine", "true")
+    return reader.json(path)
+
+
 def conform(df: DataFrame) -> DataFrame:
     """Project stored documents onto the declared schema, extra fields last (sorted)."""
     present = set(df.columns)
