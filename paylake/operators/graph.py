@@ -198,23 +198,31 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .select(F.greatest("x", "y").alias("u"), F.least("x", "y").alias("v")).distinct())
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge joins a leaf to its network's centre: no wallet is both a leaf
+    and a centre, and no leaf has two centres.  Edges point from the larger wallet to the
+    smaller, so each centre is then its network's smallest wallet.  One aggregation."""
+    roles = (edges.select(F.col("u").alias("n"), F.lit(1).alias("leaf"), F.lit(0).alias("centre"))
+             .unionByName(edges.select(F.col("v").alias("n"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))))
+    clashes = (roles.groupBy("n").agg(F.sum("leaf").alias("leaf"), F.sum("centre").alias("centre"))
+               .filter((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0))))
+    return clashes.limit(1).count() == 0
+
+
 def transfer_components(transfers: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Connected networks of wallets, ignoring direction and time; self-transfers add no link.
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014) until the edge set stops changing; the graph is then a set
-    of stars around each network's smallest wallet.  Rounds are O(log n); each is a few
+    MapReduce and Beyond", 2014) until the edges form stars around each network's smallest
+    wallet.  Rounds are O(log n); each is a few
     aggregations and joins, never a per-network collection, so one giant network is fine.
     Wallets only seen in self-transfers form networks of one.
     """
     checkpoint_dir(transfers.sparkSession)
     edges = _undirected_pairs(transfers).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(edges)).checkpoint()
-        changed = (nxt.select("u", "v").exceptAll(edges.select("u", "v")).limit(1).count()
-                   + edges.select("u", "v").exceptAll(nxt.select("u", "v")).limit(1).count())
-        edges = nxt
-        if changed == 0:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        if _is_star_forest(edges):
             break
     star = edges.select(F.col("u").alias("account_id"), F.col("v").alias("component_id"))
     nodes = (transfers.select(F.col("payer_id").alias("account_id"))

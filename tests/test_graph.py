@@ -140,3 +140,15 @@ def test_top_payees_cover_heavy_wallets(spark):
     assert heavy <= set(got) or len(got) == 20
     for w, est in got.items():
         assert counts[w] <= est <= counts[w] + 0.001 * total
+
+
+def test_components_on_chain_and_shared_leaf(spark):
+    # Made-up transfers: a 40-wallet chain, a wallet paid by two otherwise separate wallets,
+    # a self-transfer only wallet and a repeated transfer.
+    chain = [(i, 100 + i, 101 + i, i) for i in range(39)]
+    extra = [(50, 300, 310, 0), (51, 305, 310, 5), (52, 400, 400, 9), (50, 300, 310, 0)]
+    got = {r.account_id: (r.component_id, r.component_size)
+           for r in ops.transfer_components(_transfers(spark, chain + extra)).collect()}
+    assert all(got[100 + i] == (100, 40) for i in range(40))
+    assert got[300] == got[305] == got[310] == (300, 3)
+    assert got[400] == (400, 1)
