@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake import schemas
@@ -56,16 +56,18 @@ def document_id(*parts: Column) -> Column:
 def with_ids(docs: DataFrame, batch: Column) -> DataFrame:
     """Give documents without an id a ``_batch`` and a stable ``_id``.
 
-    The id hashes the batch, the whole document and its ordinal among identical documents
-    of the batch, so identical documents stay distinct and a rerun gives the same ids.
+    The id hashes the batch, the whole document and the document's position in the input, so
+    identical documents stay distinct.  The input is first stored with a reliable checkpoint:
+    its partitioning, and with it every position, is then fixed, and a retried task or job
+    assigns the same ids.  No step groups the copies of a document together, so a document
+    repeated millions of times costs nothing extra.
     """
     fields = [c for c in docs.columns if c not in ("_id", "_batch")]
     body = F.to_json(F.struct(*[F.col(c) for c in fields]))
-    ordinal = F.row_number().over(Window.partitionBy("_body").orderBy("_body"))
-    return (docs.withColumn("_batch", batch.cast("bigint"))
-            .withColumn("_body", body)
-            .withColumn("_id", document_id(F.lit("doc"), F.col("_batch"), F.col("_body"), ordinal))
-            .drop("_body"))
+    stored = docs.checkpoint()
+    return (stored.withColumn("_batch", batch.cast("bigint"))
+            .withColumn("_id", document_id(F.lit("doc"), F.col("_batch"), body,
+                                           F.monotonically_increasing_id())))
 
 
 def append(path: str, docs: DataFrame) -> int:
