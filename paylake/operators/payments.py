@@ -134,10 +134,15 @@ SELECT {PAYMENT_COLS_SQL}, {BAND} AS amount_band, {PEAK} AS is_peak_hour, {FEE}
 FROM payments WHERE {VALID}
 """
 
+# The version order of current_versions: latest ingestion, greatest status (null lowest), then
+# the remaining columns, each descending with nulls lowest.
+VERSION_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in
+                              ["ingested_at", "status"] + [c for c in schemas.PAYMENT_COLUMNS
+                                                           if c not in ("txn_id", "ingested_at", "status")])
+
 CURRENT_VERSIONS_SQL = f"""
 SELECT {PAYMENT_COLS_SQL} FROM (
-  SELECT *, row_number() OVER (PARTITION BY txn_id
-                               ORDER BY ingested_at DESC, status DESC NULLS LAST) AS version_rank
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY {VERSION_ORDER_SQL}) AS version_rank
   FROM payments) v
 WHERE version_rank = 1
 """

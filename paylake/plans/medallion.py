@@ -22,6 +22,7 @@ from paylake import schemas
 from paylake.functions import payments as rules
 from paylake.operators import metrics
 from paylake.operators import payments as ops
+from paylake.operators.payments import VERSION_ORDER_SQL
 from paylake.operators.sqlparts import BAND, FEE, PEAK, VALID
 from paylake.session import checkpoint_dir, lake_root
 from paylake.sources import storage, tables
@@ -195,35 +196,50 @@ def daily_dashboard_refresh(spark: SparkSession, tables_dir: str, dates: list[st
 
 # ------------------------------------------------------------------ late and corrected payments
 
+def invalid_versions_path(silver_path: str) -> str:
+    """Companion table of transactions whose current version is invalid (kept out of silver)."""
+    return silver_path.rstrip("/") + "_invalid_current"
+
+
+def _rewrite_dates(spark: SparkSession, content: DataFrame, path: str, touched: DataFrame, schema) -> int:
+    """Replace the given txn_date partitions of ``path`` with ``content`` (already cut from
+    its lineage); a touched date without rows is overwritten with an empty file set."""
+    written = storage.write_counted(content.hint("rebalance", "txn_date"), path, mode="overwrite",
+                                    partition_by=["txn_date"], dynamic=True)
+    emptied = touched.join(content.select("txn_date").distinct(),
+                           touched["txn_date"].eqNullSafe(content["txn_date"]), "left_anti").collect()
+    empty = spark.createDataFrame([], schema).drop("txn_date")
+    for row in emptied:
+        folder = "__HIVE_DEFAULT_PARTITION__" if row.txn_date is None else row.txn_date
+        empty.write.mode("overwrite").parquet(f"{path}/txn_date={folder}")
+    return written
+
+
 def upsert_silver(spark: SparkSession, silver_path: str, batch: DataFrame) -> dict:
     """Merge a delivery of payments into a silver table keyed by txn_id.
 
-    Per txn_id the version ingested last wins (greatest status text on ties); a transaction
-    whose winning version is invalid leaves silver.  Only the txn_date partitions holding an
-    old or a new version of a delivered transaction are rewritten; the rewritten content is
+    Per txn_id the version ingested last wins (greatest status text on ties, then the other
+    columns); a transaction whose winning version is invalid leaves silver.  That invalid
+    current version is kept in a companion table, so an older valid version delivered later
+    cannot bring the transaction back.  Only the txn_date partitions holding an old or a new
+    version of a delivered transaction are rewritten, in both tables; the rewritten content is
     cut from its lineage with a reliable checkpoint before the overwrite, since it is read
     from the same files.  Rerunning a delivery changes nothing.
     """
     checkpoint_dir(spark)
-    incoming = ops.current_versions(batch).checkpoint()
-    stored = storage.read_parquet_or_empty(spark, silver_path, schemas.SILVER)
-    stored = stored.select(*schemas.SILVER.fieldNames())
-    keys = incoming.select("txn_id")
-    # Dates holding an old version of a delivered transaction, and dates of the new versions.
-    old_dates = stored.join(keys, "txn_id", "left_semi").select("txn_date")
+    invalid_path = invalid_versions_path(silver_path)
+    incoming = ops.current_versions(batch.select(*schemas.PAYMENT_COLUMNS)).checkpoint()
+    stored = (storage.read_parquet_or_empty(spark, silver_path, schemas.SILVER).select(*schemas.PAYMENT_COLUMNS)
+              .unionByName(storage.read_parquet_or_empty(spark, invalid_path, schemas.PAYMENTS)
+                           .select(*schemas.PAYMENT_COLUMNS)))
+    old_dates = stored.join(incoming.select("txn_id"), "txn_id", "left_semi").select("txn_date")
     touched = old_dates.unionByName(incoming.select("txn_date")).distinct().checkpoint()
     affected = stored.join(touched, stored["txn_date"].eqNullSafe(touched["txn_date"]), "left_semi")
-    merged = ops.current_versions(affected.select(*schemas.PAYMENT_COLUMNS).unionByName(incoming))
-    rewritten = ops.silver_transform(merged).checkpoint()
-    written = storage.write_counted(rewritten.hint("rebalance", "txn_date"), silver_path, mode="overwrite",
-                                    partition_by=["txn_date"], dynamic=True)
-    # A touched date may lose all its rows: overwrite its folder with an empty file set.
-    emptied = touched.join(rewritten.select("txn_date").distinct(),
-                           touched["txn_date"].eqNullSafe(rewritten["txn_date"]), "left_anti").collect()
-    empty = spark.createDataFrame([], schemas.SILVER).drop("txn_date")
-    for row in emptied:
-        folder = "__HIVE_DEFAULT_PARTITION__" if row.txn_date is None else row.txn_date
-        empty.write.mode("overwrite").parquet(f"{silver_path}/txn_date={folder}")
+    merged = ops.current_versions(affected.unionByName(incoming)).withColumn("_valid", rules.is_valid()).checkpoint()
+    written = _rewrite_dates(spark, ops.silver_transform(merged.filter("_valid")), silver_path, touched,
+                             schemas.SILVER)
+    _rewrite_dates(spark, merged.filter(~F.col("_valid")).select(*schemas.PAYMENT_COLUMNS), invalid_path,
+                   touched, schemas.PAYMENTS)
     return {"rows_rewritten": written, "dates_rewritten": touched.count()}
 
 
@@ -240,6 +256,8 @@ def silver_upsert_late(spark: SparkSession, tables_dir: str, on_time_seconds: in
     on_time = payments.filter(delay <= on_time_seconds * 1_000_000)
     late = payments.filter(~(delay <= on_time_seconds * 1_000_000))
     storage.write_counted(spark.createDataFrame([], schemas.SILVER), path, partition_by=["txn_date"])
+    storage.write_counted(spark.createDataFrame([], schemas.PAYMENTS), invalid_versions_path(path),
+                          partition_by=["txn_date"])
     upsert_silver(spark, path, on_time)
     upsert_silver(spark, path, late)
     return (spark.read.schema(schemas.SILVER).option("basePath", path).parquet(path)
@@ -249,7 +267,7 @@ def silver_upsert_late(spark: SparkSession, tables_dir: str, on_time_seconds: in
 SILVER_UPSERT_LATE_SQL = f"""
 SELECT *, {BAND} AS amount_band, {PEAK} AS is_peak_hour, {FEE} AS fee
 FROM (SELECT {", ".join(schemas.PAYMENT_COLUMNS)} FROM (
-        SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC, status DESC NULLS LAST) AS v
+        SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY {VERSION_ORDER_SQL}) AS v
         FROM payments) x WHERE v = 1) c
 WHERE {VALID}
 """

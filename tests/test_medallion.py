@@ -85,3 +85,20 @@ def test_upsert_removes_transactions_that_became_invalid(spark, tmp_path):
     m.upsert_silver(spark, path, rows(("T1", "2025-01-01", 10.0, "rechazada", "2025-01-03 09:00:00")))
     got = spark.read.schema(schemas.SILVER).parquet(path).select("txn_id").collect()
     assert [r.txn_id for r in got] == ["T2"]
+
+
+def test_upsert_remembers_a_newer_invalid_version(spark, tmp_path):
+    path = str(tmp_path / "silver")
+    # Made-up deliveries: the rejection (ingested last) arrives before an older valid copy.
+    def rows(*items):
+        data = [dict(txn_id=t, txn_date="2025-01-01", txn_time="10:00", amount=10.0, txn_type="recarga",
+                     district="X", status=s, user_id="USR1", is_merchant=False, ts="2025-01-01 15:00:00",
+                     ingested_at=i) for t, s, i in items]
+        return (spark.createDataFrame(data).withColumn("ts", F.to_timestamp("ts"))
+                .withColumn("ingested_at", F.to_timestamp("ingested_at"))
+                .select(*[F.col(f.name).cast(f.dataType) for f in schemas.PAYMENTS.fields]))
+    m.upsert_silver(spark, path, rows(("T1", "rechazada", "2025-01-02 09:00:00")))
+    m.upsert_silver(spark, path, rows(("T1", "completada", "2025-01-01 15:01:00")))
+    assert spark.read.schema(schemas.SILVER).parquet(path).count() == 0
+    m.upsert_silver(spark, path, rows(("T1", "completada", "2025-01-03 09:00:00")))
+    assert [r.status for r in spark.read.schema(schemas.SILVER).parquet(path).collect()] == ["completada"]
