@@ -45,3 +45,16 @@ def parse_interval_micros(text: str) -> int:
     factor = {"microsecond": 1, "millisecond": 1_000, "second": MICROS_PER_SECOND,
               "minute": 60 * MICROS_PER_SECOND, "hour": MICROS_PER_HOUR, "day": MICROS_PER_DAY}[unit]
     return int(float(amount) * factor)
+
+
+def utc_instant(text: str) -> Column:
+    """A literal instant from ISO text read as UTC (an explicit offset is honoured), whatever
+    the session time zone."""
+    import datetime as dt
+
+    value = dt.datetime.fromisoformat(text.strip().replace("Z", "+00:00"))
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (value - epoch) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.functions.time import (MICROS_PER_HOUR, MICROS_PER_SECOND, bucket_index,
-                                    parse_interval_micros, utc_date)
+                                    parse_interval_micros, utc_date, utc_instant)
 from paylake.session import checkpoint_dir
 
 SESSION_TTL = "30 minutes"
@@ -82,7 +82,7 @@ def sessions(events: DataFrame, ttl: str = SESSION_TTL) -> DataFrame:
 
 def open_sessions_as_of(events: DataFrame, as_of: str, ttl: str = SESSION_TTL) -> DataFrame:
     """Sessions still open at ``as_of`` (an ISO instant in UTC), seeing only events up to it."""
-    cut = F.to_timestamp(F.lit(as_of))
+    cut = utc_instant(as_of)
     return (sessions(events.filter(F.col("ts") <= cut), ttl)
             .filter(F.col("expires_at") > cut))
 
