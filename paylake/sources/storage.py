@@ -54,3 +54,18 @@ def read_parquet_or_empty(spark, path: str, schema, merge_schema: bool = False)
         if "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text or "does not exist" in text:
             return spark.createDataFrame([], schema)
         raise
+
+
+def rewrite_partitions(spark, content: DataFrame, path: str, column: str, touched: list, schema) -> int:
+    """Replace the ``column`` partitions listed in ``touched`` with ``content`` (which must be
+    cut from its lineage if it was read from ``path``).  A touched partition without rows is
+    overwritten with an empty file set, so it reads as empty; other partitions stay as they are.
+    """
+    written = write_counted(content, path, mode="overwrite", partition_by=[column], dynamic=True)
+    present = {r[0] for r in content.select(column).distinct().collect()}
+    empty = spark.createDataFrame([], schema).drop(column)
+    for value in touched:
+        if value not in present:
+            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            empty.write.mode("overwrite").parquet(f"{path}/{column}={folder}")
+    return written
