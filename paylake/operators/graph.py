@@ -166,7 +166,8 @@ def longer_payment_cycles(transfers: DataFrame, min_wallets: int = 4, max_wallet
         paths = (step.filter(~closes & ~F.array_contains("accounts", F.col("_to")))
                  .select(F.concat("accounts", F.array("_to")).alias("accounts"),
                          F.concat("transfers", F.array("_id")).alias("transfers"), "t_first",
-                         F.col("_t").alias("t_last"), "start_ts", F.col("_ts").alias("end_ts"), "bk_first"))
+                         F.col("_t").alias("t_last"), "start_ts", F.col("_ts").alias("end_ts"), "bk_first")
+                 .checkpoint())
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
