@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.functions import payments as rules
+from paylake.functions.time import MICROS_PER_SECOND, bucket_index, utc_date
 from paylake.operators.payments import valid_transactions
 from paylake.operators.sqlparts import BAND, FEE, PEAK, VALID, round2
 
@@ -167,6 +168,31 @@ def top_users_by_volume(payments: DataFrame, k: int = TOP_USERS) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "user_id", "txn_count", "total_amount")
 
 
+def peak_payment_rate(payments: DataFrame) -> DataFrame:
+    """Per UTC day of event time: payments (all raw rows), the most payments in one second and
+    in one minute, and when that busiest minute began -- to compare load with the payment
+    core's sizing.  Counting per second and per minute are partial aggregations; the per-day
+    maxima run over those counts, never over raw rows.
+    """
+    per_second = (payments.groupBy(bucket_index("ts", MICROS_PER_SECOND).alias("_s"))
+                  .agg(F.count(F.lit(1)).alias("_n")))
+    def day_of(bucket, width):
+        return F.date_from_unix_date(F.floor(bucket * F.lit(width) / F.lit(86_400 * MICROS_PER_SECOND)).cast("int"))
+
+    seconds = (per_second.groupBy(day_of(F.col("_s"), MICROS_PER_SECOND).alias("day"))
+               .agg(F.sum("_n").alias("payments"), F.max("_n").alias("peak_per_second")))
+    minute_width = 60 * MICROS_PER_SECOND
+    per_minute = (payments.groupBy(bucket_index("ts", minute_width).alias("_m"))
+                  .agg(F.count(F.lit(1)).alias("_n")))
+    minutes = (per_minute.groupBy(day_of(F.col("_m"), minute_width).alias("day"))
+               # Most payments first; among equally busy minutes the earliest (largest negated index).
+               .agg(F.max(F.struct(F.col("_n").alias("n"), (-F.col("_m")).alias("earliness"))).alias("_best"))
+               .select("day", F.col("_best.n").alias("peak_per_minute"),
+                       F.timestamp_micros(-F.col("_best.earliness") * F.lit(minute_width)).alias("busiest_minute")))
+    return seconds.join(minutes, "day").select("day", "payments", "peak_per_second", "peak_per_minute",
+                                                "busiest_minute")
+
+
 _DISTRICT_MEASURES_SQL = f"""count(*) AS txn_count,
        {round2('sum(amount)')} AS total_amount,
        {round2('avg(amount)')} AS avg_ticket,
@@ -261,3 +287,15 @@ FROM (SELECT user_id, count(*) AS txn_count, {round2('sum(amount)')} AS total_am
       FROM payments WHERE {VALID} GROUP BY user_id) u
 ORDER BY total_amount DESC, user_id LIMIT 10
 """
+
+PEAK_PAYMENT_RATE_SQL = """
+WITH s AS (SELECT epoch_us(ts) // 1000000 AS sec, count(*) AS n FROM payments GROUP BY 1),
+     m AS (SELECT epoch_us(ts) // 60000000 AS mi, count(*) AS n FROM payments GROUP BY 1),
+     sd AS (SELECT CAST(to_timestamp(sec * 1.0) AT TIME ZONE 'UTC' AS DATE) AS day, sum(n) AS payments,
+                   max(n) AS peak_per_second FROM s GROUP BY 1),
+     md AS (SELECT CAST(to_timestamp(mi * 60.0) AT TIME ZONE 'UTC' AS DATE) AS day, n, mi,
+                   row_number() OVER (PARTITION BY CAST(to_timestamp(mi * 60.0) AT TIME ZONE 'UTC' AS DATE)
+                                      ORDER BY n DESC, mi) AS r FROM m)
+SELECT sd.day, sd.payments, sd.peak_per_second, md.n AS peak_per_minute, to_timestamp(md.mi * 60.0) AS busiest_minute
+FROM sd JOIN md ON md.day = sd.day AND md.r = 1
+"""

@@ -80,6 +80,18 @@ def sessions(events: DataFrame, ttl: str = SESSION_TTL) -> DataFrame:
             .select("user_id", "session_start", "last_event_ts", "expires_at", "event_count"))
 
 
+def daily_session_conversion(events: DataFrame, ttl: str = SESSION_TTL,
+                             converting_event: str = "payment") -> DataFrame:
+    """Per UTC day of session start: sessions, sessions with at least one payment event and
+    the share that converted -- how often a login leads to paying."""
+    tagged = (assign_sessions(distinct_events(events), ttl)
+              .groupBy("user_id", "session_start")
+              .agg(F.max(F.col("event_type") == converting_event).alias("_paid")))
+    return (tagged.groupBy(utc_date("session_start").alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("_paid")).alias("paying_sessions"))
+            .withColumn("conversion", F.col("paying_sessions") / F.col("sessions")))
+
+
 def open_sessions_as_of(events: DataFrame, as_of: str, ttl: str = SESSION_TTL) -> DataFrame:
     """Sessions still open at ``as_of`` (an ISO instant in UTC), seeing only events up to it."""
     cut = utc_instant(as_of)
@@ -195,3 +207,16 @@ SELECT h AT TIME ZONE 'UTC' AS hour_start,
            AS peak_open
 FROM hours
 """
+
+DAILY_SESSION_CONVERSION_SQL = f"""
+WITH e AS (SELECT user_id, ts, event_type, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev
+           FROM {_DISTINCT_EVENTS} d),
+     s AS (SELECT user_id, ts, event_type,
+                  sum(CASE WHEN prev IS NULL OR ts - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                      OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM e),
+     g AS (SELECT user_id, sid, min(ts) AS start, bool_or(event_type = 'payment') AS paid FROM s GROUP BY 1, 2)
+SELECT CAST(start AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS sessions,
+       count(*) FILTER (WHERE paid) AS paying_sessions,
+       CAST(count(*) FILTER (WHERE paid) AS DOUBLE) / count(*) AS conversion
+FROM g GROUP BY 1
+"""

@@ -116,3 +116,7 @@ def approx_distinct_payers_by_district(spark: SparkSession, tables_dir: str) ->
 
 def approx_amount_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.amount_quantiles_by_type(_payments(spark, tables_dir))
+
+
+def peak_payment_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.peak_payment_rate(_payments(spark, tables_dir))

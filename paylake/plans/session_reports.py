@@ -29,3 +29,7 @@ def concurrent_sessions_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_session_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.session_length_quantiles(tables.app_events(spark, tables_dir))
+
+
+def daily_session_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.daily_session_conversion(tables.app_events(spark, tables_dir))

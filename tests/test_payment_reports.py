@@ -33,6 +33,7 @@ CASES = [
     (reports.district_hour_activity, metrics.DISTRICT_HOUR_ACTIVITY_SQL),
     (reports.user_daily_activity, metrics.USER_DAILY_ACTIVITY_SQL),
     (reports.top_users_by_volume, metrics.TOP_USERS_BY_VOLUME_SQL),
+    (reports.peak_payment_rate, metrics.PEAK_PAYMENT_RATE_SQL),
 ]
 
 

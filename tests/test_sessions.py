@@ -16,6 +16,7 @@ CASES = [
     (jobs.open_sessions_as_of, ops.OPEN_SESSIONS_AS_OF_SQL),
     (jobs.daily_session_stats, ops.DAILY_SESSION_STATS_SQL),
     (jobs.concurrent_sessions_peak, ops.CONCURRENT_SESSIONS_PEAK_SQL),
+    (jobs.daily_session_conversion, ops.DAILY_SESSION_CONVERSION_SQL),
 ]
 
 
