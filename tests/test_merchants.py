@@ -113,3 +113,25 @@ def test_merchant_jobs_laws(spark):
     assert loaded.count() == accepted and loaded.select("_id").distinct().count() == accepted
     upsert = jobs.merchant_feed_upsert(spark, folder)
     assert upsert.count() == upsert.select("tax_id").distinct().count()
+
+
+def test_feed_upsert_and_load_laws(spark):
+    folder = data_dir("sf0.01")
+    path = jobs.collection_path(spark, folder)
+    jobs.merchant_feed_upsert(spark, folder)
+    once = sorted(spark_rows(collection.scan(spark, path).drop("_batch")), key=str)
+    checked = jobs.validate_feed(spark, spark.read.parquet(f"{folder}/merchant_feed.parquet"),
+                                 jobs.quarantine_path(spark, folder))
+    merged = jobs.upsert_by_tax_id(collection.scan(spark, path), jobs.feed_documents(checked)).checkpoint()
+    collection.reload(spark, path, merged.drop("source"))
+    twice = sorted(spark_rows(collection.scan(spark, path).drop("_batch")), key=str)
+    assert once == twice
+    tax_ids = collection.scan(spark, path).filter(F.col("tax_id").isNotNull())
+    assert tax_ids.count() == tax_ids.select("tax_id").distinct().count()
+
+    stored = spark.read.parquet(f"{folder}/merchants.parquet")
+    jobs.merchant_collection_load(spark, folder)
+    after = collection.scan(spark, jobs.collection_path(spark, folder))
+    kept = after.join(stored.select("_id"), "_id", "left_semi")
+    assert sorted(spark_rows(kept.select(*stored.columns)), key=str) == \
+        sorted(spark_rows(collection.conform(stored).select(*stored.columns)), key=str)
