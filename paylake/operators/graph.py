@@ -266,15 +266,20 @@ def fund_trace(transfers: DataFrame, hops: int = TRACE_HOPS, within: str = RING_
 
 
 def account_pagerank(transfers: DataFrame, damping: float = DAMPING, tolerance: float = PAGERANK_TOLERANCE,
-                     max_rounds: int = PAGERANK_MAX_ROUNDS) -> DataFrame:
+                     max_rounds: int = PAGERANK_MAX_ROUNDS, checkpoint_every: int = 10) -> DataFrame:
     """PageRank of wallets on money flow: edge payer -> payee weighted by the total amount
     between them; wallets without outgoing money spread their score over all wallets.
 
-    Scores sum to 1.  Rounds run until no score moves by more than ``tolerance``.  Each round
-    is one join of scores with the normalised edges, one aggregation per payee and one small
-    aggregate (largest change, score held by wallets without outgoing edges) brought to the
-    driver as two numbers.
+    Scores sum to 1.  Rounds run until no score moves by more than ``tolerance``.  A round is
+    one Spark job: a join of scores with the normalised edges, a sum per wallet, and, observed
+    on the same pass, the largest change and the score held by wallets without outgoing edges
+    (two numbers for the driver).  Scores are kept in executor storage between rounds and cut
+    from their lineage with a reliable checkpoint every ``checkpoint_every`` rounds, so a lost
+    executor costs at most that many rounds of recomputation.
     """
+    from pyspark import StorageLevel
+    from pyspark.sql import Observation
+
     spark = transfers.sparkSession
     checkpoint_dir(spark)
     t = transfers_dedup(transfers)
@@ -294,21 +299,39 @@ def account_pagerank(transfers: DataFrame, damping: float = DAMPING, tolerance:
         return spark.createDataFrame([], "account_id bigint, score double")
     rank = nodes.select("id", "dangling", F.lit(1.0 / n).alias("score")).checkpoint()
     dangling_mass = rank.filter("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
-        incoming = (rank.join(links, rank["id"] == links["src"])
-                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow")))
+    cached = None
+    for round_no in range(1, max_rounds + 1):
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (rank.select("id", "dangling", F.col("score").alias("old"))
-               .join(incoming, "id", "left")
-               .select("id", "dangling", "old",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"))
-               .checkpoint())
-        stats = new.agg(F.max(F.abs(F.col("score") - F.col("old"))).alias("change"),
-                        F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0))
-                        .alias("dangling")).first()
+        # The previous scores are read once: each (wallet, out-edge) row yields the wallet's own
+        # row and one contribution to the payee, summed per wallet.  Reading them twice would
+        # double the plan every round until the next checkpoint.
+        parts = (rank.join(links, rank["id"] == links["src"], "left")
+                 .select(F.inline(F.array(
+                     F.struct(F.col("id").alias("node"), F.col("score").alias("old"),
+                              F.col("dangling").alias("dangling"), F.lit(0.0).alias("inflow")),
+                     F.struct(F.col("dst").alias("node"), F.lit(None).cast("double").alias("old"),
+                              F.lit(None).cast("boolean").alias("dangling"),
+                              (F.col("score") * F.col("p")).alias("inflow")))))
+                 .filter(F.col("node").isNotNull()))
+        new = (parts.groupBy("node")
+               .agg(F.max("old").alias("old"), F.max("dangling").alias("dangling"), F.sum("inflow").alias("inflow"))
+               .select(F.col("node").alias("id"), "dangling", "old",
+                       (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("score")))
+        if round_no % checkpoint_every == 0:
+            new = new.checkpoint()
+        else:
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        stats = Observation(f"pagerank_round_{round_no}")
+        new.observe(stats, F.max(F.abs(F.col("score") - F.col("old"))).alias("change"),
+                    F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("dangling")
+                    ).write.format("noop").mode("overwrite").save()
+        if cached is not None:
+            cached.unpersist()
+        cached = new if round_no % checkpoint_every else None
         rank = new.drop("old")
-        dangling_mass = stats["dangling"]
-        if stats["change"] <= tolerance:
+        result = stats.get
+        dangling_mass = result["dangling"]
+        if result["change"] <= tolerance:
             break
     return rank.select(F.col("id").alias("account_id"), "score")
 
