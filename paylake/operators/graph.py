@@ -268,7 +268,8 @@ def fund_trace(transfers: DataFrame, hops: int = TRACE_HOPS, within: str = RING_
 def account_pagerank(transfers: DataFrame, damping: float = DAMPING, tolerance: float = PAGERANK_TOLERANCE,
                      max_rounds: int = PAGERANK_MAX_ROUNDS, checkpoint_every: int = 10) -> DataFrame:
     """PageRank of wallets on money flow: edge payer -> payee weighted by the total amount
-    between them; wallets without outgoing money spread their score over all wallets.
+    between them; wallets without outgoing money spread their score over all wallets.  The
+    graph is the wallets of the transfers between two different wallets.
 
     Scores sum to 1.  Rounds run until no score moves by more than ``tolerance``.  A round is
     one Spark job: a join of scores with the normalised edges, a sum per wallet, and, observed
@@ -282,9 +283,9 @@ def account_pagerank(transfers: DataFrame, damping: float = DAMPING, tolerance:
 
     spark = transfers.sparkSession
     checkpoint_dir(spark)
-    t = transfers_dedup(transfers)
-    weights = (t.filter(F.col("payer_id") != F.col("payee_id"))
-               .groupBy(F.col("payer_id").alias("src"), F.col("payee_id").alias("dst"))
+    # Self-transfers move no money between wallets: they are left out of the graph entirely.
+    t = transfers_dedup(transfers).filter(F.col("payer_id") != F.col("payee_id"))
+    weights = (t.groupBy(F.col("payer_id").alias("src"), F.col("payee_id").alias("dst"))
                .agg(F.sum("amount").cast("double").alias("w")))
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out"))
     links = (weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))

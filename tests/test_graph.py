@@ -107,8 +107,8 @@ def test_pagerank_matches_power_iteration(spark):
     weights = collections.defaultdict(float)
     nodes = set()
     for _, a, b, amount, _ in _edges("sf0.001"):
-        nodes |= {a, b}
         if a != b:
+            nodes |= {a, b}
             weights[(a, b)] += float(amount)
     out = collections.defaultdict(float)
     for (a, _), w in weights.items():
