@@ -65,13 +65,22 @@ def check(feed: DataFrame, fields: T.StructType = schemas.MERCHANT_FIELDS) -> Da
     The reason is the first that applies: ``empty`` (blank text), ``malformed`` (not one JSON
     object) or ``type_conflict`` (a known field holds another type).
     """
-    parsed = feed.withColumn("_doc", F.try_parse_json(F.col("doc")))
-    is_object = F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False))
-    reason = (F.when(F.col("doc").isNull() | (F.trim(F.col("doc")) == ""), F.lit(REASON_EMPTY))
-              .when(~is_object, F.lit(REASON_MALFORMED))
+    # The text is parsed inside a JSON array: a parser stops after the first complete value,
+    # but inside brackets a second object or stray text makes the whole array invalid.
+    stripped = F.regexp_replace(F.col("doc"), r"^\s+|\s+$", "")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("doc"), F.lit("]")))
+    parsed = feed.withColumn("_wrapped", wrapped).withColumn(
+        "_doc", F.variant_get(F.col("_wrapped"), "$[0]", "variant"))
+    one_object = F.coalesce(
+        F.schema_of_variant(F.col("_wrapped")).startswith("ARRAY<OBJECT")
+        & F.variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
+        & stripped.startswith("{") & stripped.endswith("}"), F.lit(False))
+    reason = (F.when(F.col("doc").isNull() | (stripped == ""), F.lit(REASON_EMPTY))
+              .when(~one_object, F.lit(REASON_MALFORMED))
               .when(~conforms(F.col("_doc"), fields), F.lit(REASON_TYPE)))
     return (parsed.withColumn("reason", reason)
-            .withColumn("accepted", F.col("reason").isNull()))
+            .withColumn("accepted", F.col("reason").isNull())
+            .drop("_wrapped"))
 
 
 def validation_report(feed: DataFrame) -> DataFrame:
@@ -95,7 +104,7 @@ def documents(checked: DataFrame, extra_fields: list[str] = (),
               fields: T.StructType = schemas.MERCHANT_FIELDS) -> DataFrame:
     """Typed documents of the accepted rows: the known fields cast to their stored types, then
     each extra field as text.  Feed columns other than ``doc`` are kept in front."""
-    keep = [c for c in checked.columns if c not in ("doc", "_doc", "accepted", "reason")]
+    keep = [c for c in checked.columns if c not in ("doc", "_doc", "_wrapped", "accepted", "reason")]
     typed = F.variant_get(F.col("_doc"), "$", fields.simpleString())
     out = checked.filter("accepted").select(*keep, typed.alias("_typed"), "_doc")
     return out.select(*keep, *[F.col(f"_typed.{f}").alias(f) for f in fields.fieldNames()],

@@ -66,11 +66,14 @@ def test_feed_check_reasons(spark):
             (5, 1, '{"name": "x", "rating": "4.5"}'), (6, 1, '{"name": "x", "rating": 4}'),
             (7, 1, '{\n "name": "x",\n "website": "w"\n}'), (8, 1, '{"menu": [{"dish": "a", "price": "2"}]}'),
             (9, 1, '{"vehicle": {"plate": "A", "seats": 4.5}}'), (10, 1, '{"categories": [], "hours": null}'),
-            (11, 1, '{"table_capacity": 12, "is_active": "true"}')]
+            (11, 1, '{"table_capacity": 12, "is_active": "true"}'), (12, 1, '{"name": "x"} {"name": "y"}'),
+            (13, 1, '{"name": "x"}]'), (14, 1, ' \n\t '), (15, 1, '{"name": "x"} trailing'),
+            (16, 1, '\n{"name": "x"}\n')]
     df = spark.createDataFrame(rows, "feed_id bigint, batch_id bigint, doc string")
     got = {r.feed_id: r.reason for r in feed.validation_report(df.withColumn("received_at", F.current_timestamp())).collect()}
     assert got == {1: "empty", 2: "empty", 3: "malformed", 4: "malformed", 5: "type_conflict", 6: None,
-                   7: None, 8: "type_conflict", 9: "type_conflict", 10: None, 11: "type_conflict"}
+                   7: None, 8: "type_conflict", 9: "type_conflict", 10: None, 11: "type_conflict",
+                   12: "malformed", 13: "malformed", 14: "empty", 15: "malformed", 16: None}
 
 
 def test_collection_round_trip_keeps_nested_values_and_widens(spark, tmp_path):
