@@ -176,12 +176,6 @@ def longer_payment_cycles(transfers: DataFrame, min_wallets: int = 4, max_wallet
 
 # ------------------------------------------------------------------ connected networks
 
-def _undirected_pairs(transfers: DataFrame) -> DataFrame:
-    t = transfers.select(F.col("payer_id").alias("u"), F.col("payee_id").alias("v"))
-    return (t.filter(F.col("u") != F.col("v"))
-            .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
@@ -210,27 +204,38 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return clashes.limit(1).count() == 0
 
 
-def transfer_components(transfers: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected networks of wallets, ignoring direction and time; self-transfers add no link.
+def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Smallest reachable node of every node of an undirected graph: columns ``node``, ``component``.
 
-    Alternates large-star and small-star rounds (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014) until the edges form stars around each network's smallest
-    wallet.  Rounds are O(log n); each is a few
-    aggregations and joins, never a per-network collection, so one giant network is fine.
-    Wallets only seen in self-transfers form networks of one.
+    ``links`` has two bigint columns ``u`` and ``v``; direction, repeats and self-links do not
+    matter (a node seen only in self-links is a component of its own).  Alternates large-star and
+    small-star rounds (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) until
+    the edges form stars around each component's smallest node.  Rounds are O(log n); each is a few
+    aggregations and joins, never a per-component collection, so one giant component is fine.
+    Raises ``RuntimeError`` if ``max_rounds`` rounds do not settle the graph.
     """
-    checkpoint_dir(transfers.sparkSession)
-    edges = _undirected_pairs(transfers).checkpoint()
+    checkpoint_dir(links.sparkSession)
+    edges = (links.filter(F.col("u") != F.col("v"))
+             .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint())
     for _ in range(max_rounds):
         edges = _small_star(_large_star(edges)).checkpoint()
         if _is_star_forest(edges):
             break
-    star = edges.select(F.col("u").alias("account_id"), F.col("v").alias("component_id"))
-    nodes = (transfers.select(F.col("payer_id").alias("account_id"))
-             .unionByName(transfers.select(F.col("payee_id").alias("account_id"))).distinct())
-    labelled = (nodes.join(star, "account_id", "left")
-                .groupBy("account_id")
-                .agg(F.least(F.min("component_id"), F.first("account_id")).alias("component_id")))
+    else:
+        raise RuntimeError(f"the components did not settle in {max_rounds} rounds")
+    star = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    nodes = links.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    return nodes.join(star, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def transfer_components(transfers: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Connected networks of wallets, ignoring direction and time; self-transfers add no link.
+
+    Wallets only seen in self-transfers form networks of one.
+    """
+    links = transfers.select(F.col("payer_id").alias("u"), F.col("payee_id").alias("v"))
+    labelled = connected_components(links, max_rounds).select(
+        F.col("node").alias("account_id"), F.col("component").alias("component_id"))
     sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "component_id").select("account_id", "component_id", "component_size")
 
