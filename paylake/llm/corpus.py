@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows of one Arrow batch handed to Python: whole texts can be long, so batches stay small.
@@ -35,3 +35,21 @@ def map_batches(rows: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], p
             for start in range(0, batch.num_rows, BATCH_ROWS):
                 yield handle(batch.slice(start, BATCH_ROWS))
     return rows.mapInArrow(run, schema)
+
+
+def remainder(id_col: str, parts: int) -> Column:
+    """crc32 of the id as text, modulo ``parts``: which part of the rows an id falls in."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % parts, F.lit(-1))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, usable: Column, max_rows: int) -> DataFrame:
+    """``text, target`` of at most ``max_rows`` labelled documents to fit a classifier on.
+
+    Of more labelled rows, those with the smallest id hashes are taken, so the sample does not depend
+    on how the tables are partitioned.  Only the ids and labels of the sample are sent to the scan.
+    """
+    chosen = (labels.filter(F.col(target).isNotNull() & usable)
+              .select(F.col("doc_id").alias("_id"), F.col(target).cast("int").alias("target"))
+              .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            .join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "target"))
