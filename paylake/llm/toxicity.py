@@ -37,8 +37,9 @@ STEM_LENGTHS = range(3, 11)
 #: A stem is learnt from at least this many toxic documents, and when the logarithm of its odds is this high.
 LEAST_DOCS = 3
 LEAST_ODDS = 2.0
-#: Share of the toxic documents that makes a stem a common one.
+#: Share of the toxic documents, and odds, that make a stem a common one.
 COMMON = 0.02
+COMMON_ODDS = 4.0
 #: Words around a lexicon word in which a "you" counts as near.
 NEAR = 5
 #: The model is fitted on at most this many labelled documents.
@@ -116,7 +117,8 @@ def learn_lexicon(counts: list[tuple[str, int, int]], toxic: int, other: int) ->
     for stem, bad, good in counts:
         odds = log((bad + 0.5) / (toxic + 1)) - log((good + 0.5) / (other + 1))
         if bad >= LEAST_DOCS and odds >= LEAST_ODDS:
-            weights[stem] = 2 if bad >= max(LEAST_DOCS + 2, COMMON * toxic) else 1
+            common = bad >= max(LEAST_DOCS + 2, COMMON * toxic) and odds >= COMMON_ODDS
+            weights[stem] = 2 if common else 1
     return weights | {insult + " ": 2 for insult in INSULTS}
 
 
