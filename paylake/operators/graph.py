@@ -130,48 +130,50 @@ def reciprocal_transfers(transfers: DataFrame, within: str = RING_WINDOW) -> Dat
                     seconds_between("ts1", "ts2").alias("seconds_between")))
 
 
-def longer_payment_cycles(transfers: DataFrame, min_wallets: int = 4, max_wallets: int = 6,
-                          within: str = RING_WINDOW) -> DataFrame:
-    """Rings of ``min_wallets`` to ``max_wallets`` distinct wallets, legs in strictly rising
-    time, closing within ``within`` of the first leg; each ring once, from its earliest leg.
-
-    Paths grow one leg per round by a join on (last wallet, bucket); a path is dropped as soon
-    as it revisits a wallet or runs out of time, so rounds only carry live partial rings.
-    Columns: ring_size, accounts (in ring order), transfers (leg ids), start_ts, end_ts.
+def longer_payment_cycles(transfers: DataFrame, min_wallets: int = 4, within: str = RING_WINDOW,
+                          ids_order_ties: bool = False) -> DataFrame:
+    """Rings of ``min_wallets`` or more distinct wallets, each leg later than the one before, closing
+    within ``within`` of the first leg; each ring once, from its earliest leg.
+
+    With ``ids_order_ties`` the transfer ids tell the order of transfers of the same time; otherwise no
+    two legs of a ring may share their time.  Paths grow one leg per round by a join on (last wallet,
+    time bucket); a path is dropped as soon as it revisits a wallet or runs out of time, and the search
+    ends when no partial ring is left, so rings of any length are found.
+    Columns: ring_size, accounts (in ring order), transfers (leg ids), total_amount, start_ts, end_ts.
     """
     width = parse_interval_micros(within)
     edges = ring_edges(transfers, within)
+    order = F.struct(F.col("tm"), F.col("transfer_id") if ids_order_ties else F.lit(0))
     legs = edges.select(F.col("payer_id").alias("_from"), F.col("payee_id").alias("_to"),
-                        F.col("transfer_id").alias("_id"), F.col("tm").alias("_t"),
-                        F.col("ts").alias("_ts"), F.col("bk").alias("_bk"))
+                        F.col("transfer_id").alias("_id"), F.col("amount").alias("_amount"), F.col("tm").alias("_t"),
+                        order.alias("_at"), F.col("ts").alias("_ts"), F.col("bk").alias("_bk"))
     paths = legs.select(F.array("_from", "_to").alias("accounts"), F.array("_id").alias("transfers"),
-                        F.col("_t").alias("t_first"), F.col("_t").alias("t_last"),
-                        F.col("_ts").alias("start_ts"), F.col("_ts").alias("end_ts"),
-                        F.col("_bk").alias("bk_first"))
-    found = []
-    for legs_so_far in range(1, max_wallets):
-        tail = F.element_at("accounts", -1)
+                        F.col("_amount").cast(MONEY).alias("total_amount"), F.col("_t").alias("t_first"),
+                        F.col("_at").alias("last"), F.col("_ts").alias("start_ts"), F.col("_bk").alias("bk_first"))
+    found = None
+    size = 1
+    while not paths.isEmpty():
+        size += 1
         stepping = paths.withColumn("_jb", F.explode(F.array(F.col("bk_first"), F.col("bk_first") + 1)))
-        step = (stepping.join(legs, (tail == legs["_from"]) & (stepping["_jb"] == legs["_bk"]))
-                .filter((F.col("_t") > F.col("t_last")) & (F.col("_t") < F.col("t_first") + width)))
-        closes = F.col("_to") == F.element_at("accounts", 1)
-        wallets = legs_so_far + 1
-        if wallets >= min_wallets:
-            found.append(step.filter(closes).select(
-                F.lit(wallets).alias("ring_size"), "accounts",
-                F.concat("transfers", F.array("_id")).alias("transfers"), "start_ts",
-                F.col("_ts").alias("end_ts")))
-        if wallets == max_wallets:
-            break
-        paths = (step.filter(~closes & ~F.array_contains("accounts", F.col("_to")))
-                 .select(F.concat("accounts", F.array("_to")).alias("accounts"),
-                         F.concat("transfers", F.array("_id")).alias("transfers"), "t_first",
-                         F.col("_t").alias("t_last"), "start_ts", F.col("_ts").alias("end_ts"), "bk_first")
-                 .checkpoint())
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+        step = (stepping.join(legs, (F.element_at("accounts", -1) == F.col("_from")) & (F.col("_jb") == F.col("_bk")))
+                .filter((F.col("_at") > F.col("last")) & (F.col("_t") < F.col("t_first") + width))
+                .select("accounts", F.concat("transfers", F.array("_id")).alias("transfers"),
+                        (F.col("total_amount") + F.col("_amount")).cast(MONEY).alias("total_amount"), "t_first",
+                        F.col("_at").alias("last"), "start_ts", F.col("_ts").alias("end_ts"), "bk_first", "_to",
+                        (F.col("_to") == F.element_at("accounts", 1)).alias("closes")))
+        step = step.filter(F.col("closes") | ~F.array_contains("accounts", F.col("_to"))).checkpoint()
+        if size >= min_wallets:
+            rings = step.filter("closes").select(F.lit(size).alias("ring_size"), "accounts", "transfers",
+                                                 "total_amount", "start_ts", "end_ts")
+            found = rings if found is None else found.unionByName(rings)
+        paths = step.filter("not closes").select(
+            F.concat("accounts", F.array("_to")).alias("accounts"), "transfers", "total_amount", "t_first", "last",
+            "start_ts", "bk_first")
+    if found is None:
+        schema = ("ring_size int, accounts array<bigint>, transfers array<bigint>, total_amount decimal(18,2), "
+                  "start_ts timestamp, end_ts timestamp")
+        return transfers.sparkSession.createDataFrame([], schema)
+    return found
 
 
 # ------------------------------------------------------------------ connected networks

@@ -18,8 +18,9 @@ DEBIT, CREDIT = "debit", "credit"
 
 
 def transfers_dedup(transfers: DataFrame) -> DataFrame:
-    """One row per transfer id (re-deliveries dropped), all columns."""
-    return transfers.dropDuplicates(["transfer_id"])
+    """One row per transfer, all columns.  Re-deliveries are equal in every column, so whole rows are
+    compared: a hash aggregation, which needs no sort."""
+    return transfers.distinct()
 
 
 def postings(transfers: DataFrame) -> DataFrame:
@@ -253,3 +254,30 @@ UNION ALL
 SELECT 'transfers.payee_id', CAST(payee_id AS VARCHAR), count(*)
 FROM transfers WHERE payee_id NOT IN (SELECT account_id FROM wallets) GROUP BY payee_id
 """
+
+
+def wrongly_credited_wallets(transfers: DataFrame, core_ledger: DataFrame) -> DataFrame:
+    """Wallets whose bookings moved another net amount than their transfers, with the amount that puts
+    each right.  Both sides are summed per wallet in one aggregation, without a join."""
+    def nets(rows: DataFrame, payer: str, payee: str, moved: str, other: str) -> DataFrame:
+        return rows.select(F.inline(F.array(
+            F.struct(F.col(payer).alias("account_id"), (-F.col("amount")).alias(moved)),
+            F.struct(F.col(payee).alias("account_id"), F.col("amount").alias(moved))))).withColumn(other, F.lit(0))
+
+    booked = core_ledger.filter(F.col("entry_state") == BOOKED)
+    both = (nets(transfers_dedup(transfers), "payer_id", "payee_id", "transferred", "booked")
+            .unionByName(nets(booked, "debit_account", "credit_account", "booked", "transferred")))
+    return (both.groupBy("account_id").agg(F.sum("transferred").cast(MONEY).alias("transferred_net"),
+                                           F.sum("booked").cast(MONEY).alias("booked_net"))
+            .withColumn("correction", (F.col("transferred_net") - F.col("booked_net")).cast(MONEY))
+            .filter("correction != 0"))
+
+
+WRONGLY_CREDITED_WALLETS_SQL = """
+WITH moved AS (
+    SELECT payer_id AS a, -amount AS t, 0 AS b FROM (SELECT DISTINCT * FROM transfers)
+    UNION ALL SELECT payee_id, amount, 0 FROM (SELECT DISTINCT * FROM transfers)
+    UNION ALL SELECT debit_account, 0, -amount FROM core_ledger WHERE entry_state = 'booked'
+    UNION ALL SELECT credit_account, 0, amount FROM core_ledger WHERE entry_state = 'booked')
+SELECT a, sum(t), sum(b), sum(t) - sum(b) FROM moved GROUP BY a HAVING sum(t) <> sum(b)
+"""

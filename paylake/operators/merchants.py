@@ -139,7 +139,7 @@ def menu_price_summary(merchants: DataFrame) -> DataFrame:
     return (per_doc.groupBy("district")
             .agg(F.count(F.lit(1)).alias("restaurants"),
                  F.sum("entries").cast("bigint").alias("dishes"),
-                 (F.sum("price_sum") / F.sum("price_count")).alias("avg_price"),
+                 F.try_divide(F.sum("price_sum"), F.sum("price_count")).alias("avg_price"),
                  F.min("lo").alias("min_price"),
                  F.max("hi").alias("max_price")))
 

@@ -299,3 +299,26 @@ WITH s AS (SELECT epoch_us(ts) // 1000000 AS sec, count(*) AS n FROM payments GR
 SELECT sd.day, sd.payments, sd.peak_per_second, md.n AS peak_per_minute, to_timestamp(md.mi * 60.0) AS busiest_minute
 FROM sd JOIN md ON md.day = sd.day AND md.r = 1
 """
+
+
+def weekly_user_retention(payments: DataFrame) -> DataFrame:
+    """Per cohort (users by the UTC week of their first valid payment) and later week: how many of its
+    users made a valid payment.  Weeks start on Monday."""
+    week = F.floor((F.unix_micros("ts") / (86_400 * 1_000_000) + 3) / 7).cast("int")
+    active = payments.filter(rules.is_valid()).select("user_id", week.alias("week")).distinct()
+    first = active.groupBy("user_id").agg(F.min("week").alias("cohort"))
+    per_week = active.join(first, "user_id").groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("active_users"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return per_week.join(sizes, "cohort").select(
+        F.date_from_unix_date(F.col("cohort") * 7 - 3).alias("cohort_week"),
+        (F.col("week") - F.col("cohort")).alias("weeks_since"), "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+WEEKLY_USER_RETENTION_SQL = f"""
+WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', ts) AS DATE) AS week FROM payments WHERE {VALID}),
+     first AS (SELECT user_id, min(week) AS cohort FROM active GROUP BY 1),
+     sizes AS (SELECT cohort, count(*) AS cohort_users FROM first GROUP BY 1)
+SELECT cohort, CAST((week - cohort) / 7 AS INT), any_value(cohort_users), count(*), count(*) / any_value(cohort_users)
+FROM active JOIN first USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, week
+"""

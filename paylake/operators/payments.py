@@ -75,6 +75,29 @@ def current_versions(payments: DataFrame) -> DataFrame:
             .select(*schemas.PAYMENT_COLUMNS))
 
 
+def version_history(payments: DataFrame) -> DataFrame:
+    """Every version of each payment, all columns, with ``version_no``, ``valid_from`` and ``valid_to``.
+
+    Rows of one transaction that arrived at the same instant are one version: the greatest status text
+    wins, then the greatest amount (null lowest), then the remaining columns.
+    """
+    rest = [c for c in schemas.PAYMENT_COLUMNS if c not in ("txn_id", "ingested_at", "status", "amount")]
+    versions = (payments.groupBy("txn_id", "ingested_at").agg(F.max(F.struct("status", "amount", *rest)).alias("v"))
+                .select("txn_id", "ingested_at", "v.*"))
+    in_order = Window.partitionBy("txn_id").orderBy("ingested_at")
+    return versions.select(*schemas.PAYMENT_COLUMNS, F.row_number().over(in_order).alias("version_no"),
+                           F.col("ingested_at").alias("valid_from"), F.lead("ingested_at").over(in_order).alias("valid_to"))
+
+
+VERSION_HISTORY_SQL = """
+WITH versions AS (
+    SELECT txn_id, ingested_at, status, amount FROM payments
+    QUALIFY row_number() OVER (PARTITION BY txn_id, ingested_at ORDER BY status DESC NULLS LAST, amount DESC NULLS LAST) = 1)
+SELECT txn_id, row_number() OVER w, status, amount, ingested_at, lead(ingested_at) OVER w
+FROM versions WINDOW w AS (PARTITION BY txn_id ORDER BY ingested_at)
+"""
+
+
 def recent_transactions(payments: DataFrame, n: int = 50) -> DataFrame:
     """Each user's ``n`` newest transactions in their current version, any status.
 

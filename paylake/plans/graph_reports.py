@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylake.operators import graph
 from paylake.sources import tables
@@ -24,6 +25,15 @@ def longer_payment_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.longer_payment_cycles(tables.transfers(spark, tables_dir))
 
 
+def instant_payment_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rings of four or more wallets in the instant channel, whose commit numbers order equal times."""
+    committed = tables.read_table(spark, tables_dir, "instant_transfers").withColumnRenamed("commit_no", "transfer_id")
+    rings = graph.longer_payment_cycles(committed, ids_order_ties=True)
+    return rings.select(F.array_join(F.col("transfers").cast("array<string>"), "-").alias("legs"),
+                        F.array_join(F.col("accounts").cast("array<string>"), "-").alias("wallets"),
+                        F.col("ring_size").alias("wallet_count"), "total_amount", "start_ts", "end_ts")
+
+
 def transfer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.transfer_components(tables.transfers(spark, tables_dir))
 

@@ -41,3 +41,7 @@ def wallet_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.orphan_references(tables.payments(spark, tables_dir), tables.transfers(spark, tables_dir),
                                     tables.wallets(spark, tables_dir))
+
+
+def wrongly_credited_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.wrongly_credited_wallets(tables.transfers(spark, tables_dir), tables.core_ledger(spark, tables_dir))

@@ -167,15 +167,28 @@ def quarantine_invalid_payments_job(spark: SparkSession, tables_dir: str) -> Dat
     return spark.read.parquet(layers.quarantine)
 
 
+def payment_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every version of each payment with the span in which it was current; returns the spans."""
+    path = layers_for(spark, tables_dir).silver.rstrip("/") + "_versions"
+    storage.write_counted(ops.version_history(tables.payments(spark, tables_dir)), path)
+    return spark.read.parquet(path).select("txn_id", "version_no", "status", "amount", "valid_from", "valid_to")
+
+
 # ------------------------------------------------------------------ daily dashboard
 
 def refresh_daily_dashboard(payments: DataFrame, path: str, dates: list[str] | None = None,
                             k: int = metrics.TOP_DAILY_DISTRICTS) -> int:
     """Recompute the top-``k`` districts of the given dates (all when None) and rewrite only
-    those dates' partitions of the dashboard table; other dates stay untouched."""
+    those dates' partitions of the dashboard table; other dates stay untouched.  A date without valid
+    payments loses its old rows."""
     source = payments if dates is None else payments.filter(F.col("txn_date").isin(list(dates)))
     ranked = metrics.daily_top_districts(source, k)
-    return storage.write_counted(ranked, path, mode="overwrite", partition_by=["txn_date"], dynamic=True)
+    if dates is None:
+        return storage.write_counted(ranked, path, mode="overwrite", partition_by=["txn_date"])
+    spark = payments.sparkSession
+    checkpoint_dir(spark)
+    asked = spark.createDataFrame([(d,) for d in dates], "txn_date string")
+    return _rewrite_dates(spark, ranked.checkpoint(), path, asked, ranked.schema)
 
 
 def read_daily_dashboard(spark: SparkSession, path: str) -> DataFrame:
@@ -210,7 +223,7 @@ def _rewrite_dates(spark: SparkSession, content: DataFrame, path: str, touched:
                            touched["txn_date"].eqNullSafe(content["txn_date"]), "left_anti").collect()
     empty = spark.createDataFrame([], schema).drop("txn_date")
     for row in emptied:
-        folder = "__HIVE_DEFAULT_PARTITION__" if row.txn_date is None else row.txn_date
+        folder = "__HIVE_DEFAULT_PARTITION__" if row.txn_date is None else storage.folder_name(row.txn_date)
         empty.write.mode("overwrite").parquet(f"{path}/txn_date={folder}")
     return written
 

@@ -123,7 +123,7 @@ def feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_documents(checked: DataFrame) -> DataFrame:
     """Accepted feed documents as collection documents: ``_batch`` is the feed batch and
     ``_id`` hashes the feed row, so a retried load gives the same ids."""
-    docs = feed.documents(checked, feed.unknown_field_names(checked))
+    docs = feed.documents(checked, feed.unknown_fields(checked))
     return (docs.withColumn("_batch", F.col("batch_id"))
             .withColumn("_id", collection.document_id(F.lit("feed"), F.col("batch_id"), F.col("feed_id"))))
 
@@ -212,7 +212,7 @@ def upsert_by_tax_id(docs: DataFrame, feed_docs: DataFrame) -> DataFrame:
 
     Per tax id the current document is the accepted feed document with the highest
     (batch_id, feed_id), else the stored document with the highest (_batch, _id).  Documents
-    without a tax id are kept unchanged.  Adds ``source`` ('feed' or 'collection').  The pick
+    without a tax id are all kept.  Adds ``source`` ('feed' or 'collection').  The pick
     is a max over a ranking struct, reduced map-side before the shuffle by tax id.
     """
     stored = collection.conform(docs)
@@ -238,8 +238,8 @@ def upsert_by_tax_id(docs: DataFrame, feed_docs: DataFrame) -> DataFrame:
                     F.max("_rank").alias("_best"))
                .select(*[F.col("tax_id") if c == "tax_id" else F.col(f"d.{c}").alias(c) for c in cols],
                        F.when(F.col("_best.from_feed") == 1, "feed").otherwise("collection").alias("source")))
-    untouched = (candidates.filter(F.col("tax_id").isNull() & (F.col("_rank.from_feed") == 0))
-                 .select(*cols, F.lit("collection").alias("source")))
+    untouched = (candidates.filter(F.col("tax_id").isNull())
+                 .select(*cols, F.when(F.col("_rank.from_feed") == 1, "feed").otherwise("collection").alias("source")))
     return winners.unionByName(untouched)
 
 

@@ -120,3 +120,7 @@ def approx_amount_quantiles_by_type(spark: SparkSession, tables_dir: str) -> Dat
 
 def peak_payment_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.peak_payment_rate(_payments(spark, tables_dir))
+
+
+def weekly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.weekly_user_retention(_payments(spark, tables_dir))

@@ -1,37 +1,27 @@
-"""The gold reports as Spark SQL over a named view of silver.
-
-Analysts query silver through a session-scoped view; these statements are the same reports as
-:mod:`paylake.operators.metrics` and compile to the same plans (partial aggregation, one
-shuffle, top-k without a full sort).
-"""
+"""Reports asked in SQL of silver, which is registered under a name for the session."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SILVER_VIEW = "transactions"
-
-TOP_DISTRICTS_SPARK_SQL = """
-SELECT district,
-       COUNT(*) AS txn_count,
-       ROUND(SUM(amount), 2) AS total_amount,
-       ROUND(AVG(amount), 2) AS avg_ticket,
-       COUNT_IF(is_merchant) AS merchant_txn_count
-FROM {view}
-WHERE status = 'completada' AND amount > 0
-GROUP BY district
-ORDER BY txn_count DESC, district ASC NULLS LAST
-LIMIT {k}
-"""
-
-FEES_BY_HOUR_SPARK_SQL = """
-SELECT SUBSTRING(txn_time, 1, 2) AS hour_of_day,
-       COUNT(*) AS txn_count,
-       ROUND(SUM(fee), 2) AS fee_revenue
-FROM {view}
-WHERE status = 'completada' AND amount > 0 AND fee > 0
-GROUP BY SUBSTRING(txn_time, 1, 2)
-ORDER BY fee_revenue DESC, hour_of_day ASC NULLS LAST
+from paylake.operators import payments as ops
+from paylake.sources import tables
+
+SILVER_VIEW = "silver_payments"
+
+MONTHLY_DISTRICT_GROWTH = """
+WITH monthly AS (
+    SELECT left(txn_date, 7) AS month, district, count(*) AS txn_count, sum(amount) AS total
+    FROM {view}
+    GROUP BY ALL
+), compared AS (
+    SELECT *, CASE WHEN month IS NOT NULL
+                   THEN lag(total) OVER (PARTITION BY district, month IS NULL ORDER BY month) END AS previous
+    FROM monthly
+)
+SELECT month, district, txn_count, round(total, 2) AS volume, round(previous, 2) AS previous_volume,
+       try_divide(round(total, 2), round(previous, 2)) AS growth_factor
+FROM compared
 """
 
 
@@ -41,9 +31,7 @@ def register_silver(silver: DataFrame, name: str = SILVER_VIEW) -> str:
     return name
 
 
-def top_districts_sql(spark: SparkSession, view: str = SILVER_VIEW, k: int = 5) -> DataFrame:
-    return spark.sql(TOP_DISTRICTS_SPARK_SQL.format(view=view, k=int(k)))
-
-
-def fees_by_hour_sql(spark: SparkSession, view: str = SILVER_VIEW) -> DataFrame:
-    return spark.sql(FEES_BY_HOUR_SPARK_SQL.format(view=view))
+def monthly_district_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each district's valid volume by month, beside its latest earlier month."""
+    view = register_silver(ops.silver_transform(tables.payments(spark, tables_dir)))
+    return spark.sql(MONTHLY_DISTRICT_GROWTH.format(view=view))

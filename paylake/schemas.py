@@ -124,7 +124,16 @@ MERCHANT_FEED = T.StructType([
     T.StructField("doc", T.StringType()),
 ])
 
+INSTANT_TRANSFERS = T.StructType([
+    T.StructField("commit_no", T.LongType()),
+    T.StructField("payer_id", T.LongType()),
+    T.StructField("payee_id", T.LongType()),
+    T.StructField("amount", T.DecimalType(18, 2)),
+    T.StructField("ts", T.TimestampType()),
+])
+
 TABLES = {
+    "instant_transfers": INSTANT_TRANSFERS,
     "payments": PAYMENTS,
     "transfers": TRANSFERS,
     "core_ledger": CORE_LEDGER,

@@ -27,6 +27,7 @@ def build_session(master: str | None = None, app_name: str = "paylake",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -51,9 +52,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """``spark.checkpoint.dir`` as configured, or a folder under the warehouse when unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder that all machines share: ``spark.checkpoint.dir``, or the context's checkpoint folder.
+
+    Only a local run may do without: its folder lies under the SQL warehouse."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = _warehouse(spark) + "/_checkpoints"
     return configured.rstrip("/")
 

@@ -1,7 +1,7 @@
 """The merchant collection stored as Parquet files, one partition folder per load batch.
 
-* A load writes its batch with dynamic partition overwrite, so retrying a load rewrites the
-  same batch instead of adding copies, and other batches are never touched.
+* A load only adds files: documents whose id is already stored are left out, so retrying a load
+  adds no copies and no stored document is ever touched.
 * Batches may carry different field sets; a scan merges them by name under the declared
   schema, keeping any extra fields after the declared ones.  Absent fields read as null.
 * Document ids are hashes of the batch and the document's origin, so they survive task and
@@ -71,9 +71,10 @@ def with_ids(docs: DataFrame, batch: Column) -> DataFrame:
 
 
 def append(path: str, docs: DataFrame) -> int:
-    """Store documents that carry ``_id`` and ``_batch``; rewrites only their batches."""
+    """Add documents that carry ``_id`` and ``_batch``, but for those whose id is stored already."""
     ordered = docs.select("_id", "_batch", *[c for c in docs.columns if c not in ("_id", "_batch")])
-    return storage.write_counted(ordered, path, mode="overwrite", partition_by=["_batch"], dynamic=True)
+    stored = scan(docs.sparkSession, path).select("_id")
+    return storage.write_counted(ordered.join(stored, "_id", "left_anti"), path, mode="append", partition_by=["_batch"])
 
 
 def reset(spark: SparkSession, path: str) -> None:

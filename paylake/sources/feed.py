@@ -71,9 +71,11 @@ def check(feed: DataFrame, fields: T.StructType = schemas.MERCHANT_FIELDS) -> Da
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("doc"), F.lit("]")))
     parsed = feed.withColumn("_wrapped", wrapped).withColumn(
         "_doc", F.variant_get(F.col("_wrapped"), "$[0]", "variant"))
+    # A text such as ``{..}],[{..}`` passes inside brackets but not as the value of a field.
+    as_field = F.try_parse_json(F.concat(F.lit('{"d":'), F.col("doc"), F.lit("}")))
     one_object = F.coalesce(
         F.schema_of_variant(F.col("_wrapped")).startswith("ARRAY<OBJECT")
-        & F.variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
+        & F.variant_get(F.col("_wrapped"), "$[1]", "variant").isNull() & as_field.isNotNull()
         & stripped.startswith("{") & stripped.endswith("}"), F.lit(False))
     reason = (F.when(F.col("doc").isNull() | (stripped == ""), F.lit(REASON_EMPTY))
               .when(~one_object, F.lit(REASON_MALFORMED))
@@ -88,24 +90,50 @@ def validation_report(feed: DataFrame) -> DataFrame:
     return check(feed).select("feed_id", "batch_id", "accepted", "reason")
 
 
-def unknown_field_names(checked: DataFrame, fields: T.StructType = schemas.MERCHANT_FIELDS) -> list[str]:
-    """Names of top-level fields, not in ``fields``, that accepted documents carry.
+def _path(name: str) -> str:
+    """JSON path of a top-level field, whatever characters its name has."""
+    return f"$['{name}']" if "'" not in name else f'$["{name}"]'
 
-    The result is a list of field names -- schema, not data -- and is small by nature.
-    """
-    known = set(fields.fieldNames()) | {"_id", "_batch"}
-    names = (checked.filter("accepted")
-             .select(F.explode(F.json_object_keys(F.col("doc"))).alias("k"))
-             .distinct().collect())
-    return sorted(r.k for r in names if r.k not in known and re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", r.k))
+
+def _stored_type(kind: str | None) -> str:
+    """Spark type that keeps values of a JSON type; values of mixed types are kept as text."""
+    if kind is None or "VARIANT" in kind or "VOID" in kind:
+        return "string"
+    return re.sub(r"DECIMAL\(\d+,\d+\)|FLOAT", "double", kind.replace("OBJECT<", "STRUCT<")).lower()
 
 
-def documents(checked: DataFrame, extra_fields: list[str] = (),
+def unknown_fields(checked: DataFrame, fields: T.StructType = schemas.MERCHANT_FIELDS) -> dict[str, tuple[str, str]]:
+    """Top-level fields, not in ``fields``, of accepted documents: name -> (column name, Spark type).
+
+    The column is called as the field is.  Only a name that Spark could not tell from another column
+    changes: one that differs from another in case alone gets the suffix ``_2`` (``_3``, ...), and
+    dots and backquotes become ``_``.  The result is schema, not data, and is small by nature.
+    """
+    accepted = checked.filter("accepted")
+    found = accepted.select(F.explode(F.json_object_keys(F.col("doc"))).alias("k")).distinct().collect()
+    known = {*fields.fieldNames(), "_id", "_batch"}
+    names = sorted({r.k for r in found} - known)
+    if not names:
+        return {}
+    kinds = accepted.agg(*[F.schema_of_variant_agg(F.variant_get("_doc", _path(n), "variant")) for n in names]).first()
+    taken, out = {n.lower() for n in known} | {c.lower() for c in checked.columns}, {}
+    for name, kind in zip(names, kinds):
+        column = plain = name.replace(".", "_").replace("`", "_") or "_"
+        number = 2
+        while column.lower() in taken:
+            column, number = f"{plain}_{number}", number + 1
+        taken.add(column.lower())
+        out[name] = (column, _stored_type(kind))
+    return out
+
+
+def documents(checked: DataFrame, extra_fields: dict[str, tuple[str, str]] | None = None,
               fields: T.StructType = schemas.MERCHANT_FIELDS) -> DataFrame:
-    """Typed documents of the accepted rows: the known fields cast to their stored types, then
-    each extra field as text.  Feed columns other than ``doc`` are kept in front."""
+    """Typed documents of the accepted rows: the known fields cast to their stored types, then each
+    extra field under its column name and type.  Feed columns other than ``doc`` are kept in front."""
     keep = [c for c in checked.columns if c not in ("doc", "_doc", "_wrapped", "accepted", "reason")]
     typed = F.variant_get(F.col("_doc"), "$", fields.simpleString())
     out = checked.filter("accepted").select(*keep, typed.alias("_typed"), "_doc")
     return out.select(*keep, *[F.col(f"_typed.{f}").alias(f) for f in fields.fieldNames()],
-                      *[F.variant_get(F.col("_doc"), f"$['{x}']", "string").alias(x) for x in extra_fields])
+                      *[F.try_variant_get(F.col("_doc"), _path(name), kind).alias(column)
+                        for name, (column, kind) in (extra_fields or {}).items()])

@@ -27,6 +27,11 @@ def refuse_self_overwrite(df: DataFrame, target: str) -> None:
             raise ValueError(f"refusing to overwrite {target}: it is an input of the data written")
 
 
+def folder_name(value) -> str:
+    """A partition value as Spark writes it in folder names: special characters as ``%XX``."""
+    return "".join(f"%{ord(c):02X}" if c in '"#%\'*/:=?\\\x7f{[]^' or ord(c) < 32 else c for c in str(value))
+
+
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None,
                   dynamic: bool = False) -> int:
     """Write ``df`` as Parquet and return the number of rows written, counted during the write."""
@@ -48,7 +53,11 @@ def read_parquet_or_empty(spark, path: str, schema, merge_schema: bool = False)
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
     try:
-        return reader.parquet(path)
+        if not merge_schema:
+            reader = reader.schema(schema)  # a partition column keeps its declared type
+        found = reader.parquet(path)
+        found.limit(0).count()
+        return found
     except Exception as exc:  # missing path or folder without data files
         text = str(exc)
         if "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text or "does not exist" in text:
@@ -66,6 +75,6 @@ def rewrite_partitions(spark, content: DataFrame, path: str, column: str, touche
     empty = spark.createDataFrame([], schema).drop(column)
     for value in touched:
         if value not in present:
-            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else folder_name(value)
             empty.write.mode("overwrite").parquet(f"{path}/{column}={folder}")
     return written

@@ -54,9 +54,10 @@ def test_ring_time_bounds(spark):
 def test_longer_rings_are_found_once(spark):
     rows = [(1, 1, 2, 0), (2, 2, 3, 30), (3, 3, 4, 60), (4, 4, 1, 90),
             (5, 5, 6, 0), (6, 6, 7, 10), (7, 7, 8, 20), (8, 8, 9, 30), (9, 9, 5, 40),
-            (10, 1, 2, 400), (11, 2, 3, 410), (12, 3, 1, 420)]
+            (10, 1, 2, 400), (11, 2, 3, 410), (12, 3, 1, 420),
+            *[(20 + k, 20 + k, 20 + (k + 1) % 7, 500 + k) for k in range(7)]]
     got = sorted((r.ring_size, tuple(r.transfers)) for r in ops.longer_payment_cycles(_transfers(spark, rows)).collect())
-    assert got == [(4, (1, 2, 3, 4)), (5, (5, 6, 7, 8, 9))]
+    assert got == [(4, (1, 2, 3, 4)), (5, (5, 6, 7, 8, 9)), (7, tuple(range(20, 27)))]
 
 
 def test_components_match_union_find(spark):

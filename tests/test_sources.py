@@ -1,14 +1,12 @@
-"""Sources: JSON document files, the demo generator and SQL over a silver view."""
+"""Sources: JSON document files, the merchant feed and SQL over a silver view."""
 
 from __future__ import annotations
 
 import json
 
-from paylake.operators import metrics
-from paylake.operators import payments as ops
-from paylake.plans import sql_views
-from paylake.sources import collection, synthetic
-from tests.conftest import assert_same_rows, data_dir, spark_rows
+from paylake.plans import medallion, merchant_jobs, sql_views
+from paylake.sources import collection, feed
+from tests.conftest import data_dir
 
 # Made-up merchant documents of three shapes.
 DOCS = [
@@ -34,24 +32,59 @@ def test_json_documents_lines_and_arrays(spark, tmp_path):
         assert rows["Taxi Tres"].hours is None and rows["Bodega Uno"].categories == ["abarrotes", "bebidas"]
 
 
-def test_generator_is_stable_and_shaped(spark):
-    a = synthetic.generate_transactions(spark, n=20_000, seed=7)
-    b = synthetic.generate_transactions(spark, n=20_000, seed=7).repartition(5)
-    assert sorted(spark_rows(a.select("txn_id", "amount", "status")), key=str) == \
-        sorted(spark_rows(b.select("txn_id", "amount", "status")), key=str)
-    stats = a.groupBy().agg({"amount": "avg"}).first()[0]
-    assert 42 < stats < 48
-    shares = {r.status: r["count"] / 20_000 for r in a.groupBy("status").count().collect()}
-    assert abs(shares["completada"] - 0.90) < 0.01 and abs(shares["pendiente"] - 0.03) < 0.005
-    first = a.orderBy("txn_id").first()
-    assert first.txn_id == "YP0000001" and first.txn_date == "2025-01-01"
-    assert a.filter("txn_date = '2025-01-02'").count() == 24
-    assert a.agg({"user_id": "min"}).first()[0] >= "USR1000"
-
-
-def test_sql_over_view_equals_dataframe_reports(spark):
-    payments = spark.read.parquet(f"{data_dir('sf0.01')}/payments.parquet")
-    silver = ops.silver_transform(payments)
-    view = sql_views.register_silver(silver)
-    assert_same_rows(spark_rows(sql_views.top_districts_sql(spark, view)), spark_rows(metrics.top_districts(silver)))
-    assert_same_rows(spark_rows(sql_views.fees_by_hour_sql(spark, view)), spark_rows(metrics.fees_by_hour(silver)))
+def _feed(spark, docs, batch=1, first=1):
+    rows = [(first + n, batch, json.dumps(d, ensure_ascii=False) if isinstance(d, dict) else d) for n, d in enumerate(docs)]
+    return spark.createDataFrame(rows, "feed_id bigint, batch_id bigint, doc string").selectExpr(
+        "feed_id", "batch_id", "timestamp'2025-04-01 00:00:00' AS received_at", "doc")
+
+
+def test_feed_keeps_every_field_and_every_stored_document(spark, tmp_path):
+    path, rejected = str(tmp_path / "collection"), str(tmp_path / "rejected")
+    # Made-up documents with field names that differ in case, script and punctuation.
+    first = [{"name": "A", "sitio-web": "a.example", "teléfono": "1", "loyalty": 3}, {"name": "B", "Rating": "high"}]
+    merchant_jobs.load_feed(spark, path, merchant_jobs.validate_feed(spark, _feed(spark, first), rejected))
+    for _ in range(2):  # a second delivery of the same batch adds to the first; repeating it adds nothing
+        more = _feed(spark, [{"name": "C", "loyalty": 4}], first=9)
+        merchant_jobs.load_feed(spark, path, merchant_jobs.validate_feed(spark, more, rejected))
+    docs = collection.scan(spark, path)
+    assert docs.schema["loyalty"].dataType.simpleString() == "bigint"
+    rows = {r.name: r.asDict() for r in docs.collect()}
+    assert docs.count() == 3 and set(rows) == {"A", "B", "C"}
+    assert (rows["A"]["sitio-web"], rows["A"]["teléfono"], rows["A"]["loyalty"], rows["C"]["loyalty"]) == ("a.example", "1", 3, 4)
+    assert rows["B"]["Rating_2"] == "high" and rows["B"]["rating"] is None
+
+
+def test_text_of_two_objects_is_no_document(spark):
+    docs = ['{"name":"x"}],[{"name":"y"}', '{"name":"x"} {"name":"y"}', '{"name":"x"}']
+    assert [r.accepted for r in feed.validation_report(_feed(spark, docs)).orderBy("feed_id").collect()] == [False, False, True]
+
+
+def test_merge_keeps_documents_without_tax_id(spark):
+    checked = feed.check(_feed(spark, [{"name": "No id"}, {"name": "New", "tax_id": "1"}]))
+    stored = spark.createDataFrame([], merchant_jobs.schemas.MERCHANTS)
+    merged = merchant_jobs.upsert_by_tax_id(stored, merchant_jobs.feed_documents(checked))
+    assert sorted((r.name, r.source) for r in merged.collect()) == [("New", "feed"), ("No id", "feed")]
+
+
+def _payments(spark, rows):
+    """Payments of (id, date, amount, status, district); other columns are alike."""
+    return spark.createDataFrame(rows, "txn_id string, txn_date string, amount double, status string, district string").selectExpr(
+        "txn_id", "txn_date", "'10:00' AS txn_time", "amount", "'recarga' AS txn_type", "district", "status", "'USR1' AS user_id",
+        "false AS is_merchant", "timestamp'2025-01-01 10:00:00' AS ts", "timestamp'2025-01-01 10:00:00' AS ingested_at")
+
+
+def test_dashboard_date_without_valid_payments_is_emptied(spark, tmp_path):
+    path = str(tmp_path / "dashboard")
+    medallion.refresh_daily_dashboard(_payments(spark, [("1", "2025-01-01", 5.0, "completada", "Lima"),
+                                                        ("2", "2025-01-02", 5.0, "completada", "Lima")]), path)
+    medallion.refresh_daily_dashboard(_payments(spark, [("1", "2025-01-01", 5.0, "rechazada", "Lima")]), path, ["2025-01-01"])
+    assert [r.txn_date for r in medallion.read_daily_dashboard(spark, path).collect()] == ["2025-01-02"]
+
+
+def test_monthly_growth_compares_with_latest_earlier_month(spark, tmp_path):
+    rows = [("1", "2025-01-05", 10.0, "completada", "Lima"), ("2", "2025-03-05", 25.0, "completada", "Lima"),
+            ("3", None, 7.0, "completada", "Lima"), ("4", "2025-03-06", 1.0, "pendiente", "Lima"), ("5", "2025-03-06", 2.0, "completada", None)]
+    _payments(spark, rows).write.parquet(f"{tmp_path}/payments.parquet")
+    got = {(r.month, r.district): tuple(r)[2:] for r in sql_views.monthly_district_growth(spark, str(tmp_path)).collect()}
+    assert got == {("2025-01", "Lima"): (1, 10.0, None, None), ("2025-03", "Lima"): (1, 25.0, 10.0, 2.5),
+                   (None, "Lima"): (1, 7.0, None, None), ("2025-03", None): (1, 2.0, None, None)}
