@@ -53,13 +53,12 @@ class PermutationIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, nearest: int):
         # Copies of a vector tie, and ties go to smaller ids: only the first copies can be returned.
-        by_id = np.argsort(ids, kind="stable")
-        _, kind = np.unique(vectors[by_id], axis=0, return_inverse=True)
-        kind = kind.ravel()
-        by_kind = np.argsort(kind, kind="stable")
-        starts = np.searchsorted(kind[by_kind], np.arange(kind.max() + 1))
-        copy = np.arange(len(ids)) - starts[kind[by_kind]]
-        kept = by_id[np.sort(by_kind[copy <= nearest])]
+        kind = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
+        order = np.lexsort((ids, kind))
+        repeated = np.append(False, (np.diff(kind[order]) == 0) & (np.diff(ids[order]) == 0))
+        order = order[~repeated]
+        copy = np.arange(len(order)) - np.searchsorted(kind[order], kind[order])
+        kept = np.sort(order[copy <= nearest])
         self.ids, self.vectors = ids[kept], vectors[kept]
         self.pivots = pivots(vectors.shape[1])
         self.posted = min(POSTED, len(self.pivots) // 2)
