@@ -73,7 +73,7 @@ def with_ids(docs: DataFrame, batch: Column) -> DataFrame:
 def append(path: str, docs: DataFrame) -> int:
     """Add documents that carry ``_id`` and ``_batch``, but for those whose id is stored already."""
     ordered = docs.select("_id", "_batch", *[c for c in docs.columns if c not in ("_id", "_batch")])
-    stored = scan(docs.sparkSession, path).select("_id")
+    stored = storage.read_parquet_or_empty(docs.sparkSession, path, "_id string")
     return storage.write_counted(ordered.join(stored, "_id", "left_anti"), path, mode="append", partition_by=["_batch"])
 
 
