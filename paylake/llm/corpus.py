@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rows of one Arrow batch handed to Python: whole texts can be long, so batches stay small.
+#: Rows and bytes of the parts in which an Arrow batch is worked on: words take far more memory as
+#: Python objects than as text, and some texts are long.
 BATCH_ROWS = 1000
+BATCH_BYTES = 4 << 20
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,6 +24,16 @@ def text_rows(docs: DataFrame, *keep: str, text: str = "text") -> DataFrame:
     return docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("text"))
 
 
+def small_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch, in order, within ``BATCH_ROWS`` and ``BATCH_BYTES``; a longer row stands alone."""
+    if batch.num_rows > 1 and (batch.num_rows > BATCH_ROWS or batch.nbytes > BATCH_BYTES):
+        half = batch.num_rows // 2
+        yield from small_parts(batch.slice(0, half))
+        yield from small_parts(batch.slice(half))
+    elif batch.num_rows:
+        yield batch
+
+
 def map_batches(rows: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """Run a batch function over every Arrow batch of ``rows``.
@@ -32,8 +44,7 @@ def map_batches(rows: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         handle = make()
         for batch in batches:
-            for start in range(0, batch.num_rows, BATCH_ROWS):
-                yield handle(batch.slice(start, BATCH_ROWS))
+            yield from map(handle, small_parts(batch))
     return rows.mapInArrow(run, schema)
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm.corpus import labelled_sample, map_batches, remainder, table, text_rows
+from paylake.llm.corpus import labelled_sample, map_batches, remainder, small_parts, table, text_rows
 
 FORMS = 512
 STEMS = 4096
@@ -32,7 +32,7 @@ MAX_LABELLED = 20_000
 THRESHOLD = 0.3
 FOLDS = 5
 #: Words that a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 _RUN = re.compile(r"(.)\1+")
 _KINDS = str.maketrans("0123456789", "9" * 10)
@@ -94,8 +94,8 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     def sums(batches):
         words = Words()
         beside = np.zeros((FORMS + STEMS) * FORMS)
-        for batch in batches:
-            forms, stems, counts = words.read(batch.column(0).to_pylist())
+        for part in (part for batch in batches for part in small_parts(batch)):
+            forms, stems, counts = words.read(part.column(0).to_pylist())
             text = np.repeat(np.arange(len(counts)), counts)
             near = text[1:] == text[:-1]
             for own in (forms, stems):

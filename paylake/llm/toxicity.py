@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm.boosting import BoostedTrees, Isotonic
-from paylake.llm.corpus import labelled_sample, map_batches, remainder, table, text_rows
+from paylake.llm.corpus import labelled_sample, map_batches, remainder, small_parts, table, text_rows
 
 #: Common insults in English.
 INSULTS = ("clown disgusting dumb fool garbage idiot imbecile jerk loser moron pathetic scum stupid trash ugly "
@@ -46,7 +46,7 @@ NEAR = 5
 MAX_LABELLED = 20_000
 THRESHOLD = 0.7
 FOLDS, HELD_OUT = 3, 1
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def stems(word: str) -> list[str]:
@@ -95,8 +95,8 @@ def count_stems(sample: DataFrame) -> list[tuple[str, int, int, int, int]]:
     """
     def count(batches):
         seen = Counter()
-        for batch in batches:
-            for text, target, half in zip(*(c.to_pylist() for c in batch.columns)):
+        for part in (part for batch in batches for part in small_parts(batch)):
+            for text, target, half in zip(*(c.to_pylist() for c in part.columns)):
                 words = set(map(plain, text.split()))
                 seen.update((s, half * 2 + 1 - target) for s in set(chain.from_iterable(map(stems, words))))
         table_ = pa.table({"stem": pa.array([s for s, _ in seen], pa.string()),
