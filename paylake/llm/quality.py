@@ -1,7 +1,7 @@
 """Score documents for quality: random-indexing word vectors and a small neural network.
 
 A word is known by two things, each hashed to a fixed number of buckets: its form (case, digits and
-the marks around it, and whether it repeats the word before it) and its stem.  Random indexing
+marks where it starts and ends, and whether it repeats the word before it) and its stem.  Random indexing
 (Sahlgren, "An Introduction to Random Indexing", 2005) gives every form a fixed sparse vector of
 random signs; a bucket's vector is the sum of the vectors of the forms found beside it anywhere in
 the corpus.  A document is the mean of its words' vectors, and a two-layer network turns it into a
@@ -10,8 +10,7 @@ probability whose temperature is fitted on rows that the network has not seen.
 
 from __future__ import annotations
 
-import re
-from itertools import repeat
+from itertools import chain, repeat
 from zlib import crc32
 
 import numpy as np
@@ -34,8 +33,21 @@ FOLDS = 5
 #: Words that a task remembers before it starts anew.
 REMEMBERED = 300_000
 
-_RUN = re.compile(r"(.)\1+")
-_KINDS = str.maketrans("0123456789", "9" * 10)
+
+class _Table(dict):
+    """A translation table that works out each character once."""
+
+    def __init__(self, of):
+        super().__init__()
+        self.of = of
+
+    def __missing__(self, code: int) -> str:
+        self[code] = out = self.of(chr(code))
+        return out
+
+
+SHAPES = _Table(lambda c: "X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c)
+LETTERS = _Table(lambda c: c.lower() if c.isalpha() else "")
 
 
 def form_vectors() -> np.ndarray:
@@ -56,10 +68,9 @@ class Words(dict):
         self.stems: list[int] = []
 
     def __missing__(self, word: str) -> int:
-        shape = "".join("X" if c.isupper() else "x" if c.isalpha() else c for c in word.translate(_KINDS))
-        letters = "".join(filter(str.isalpha, word.lower()))
-        self.forms.append(crc32(_RUN.sub(r"\1", shape).encode()) % (FORMS // 2))
-        self.stems.append(FORMS + crc32(letters[:4].encode()) % STEMS)
+        shape = word[:1].translate(SHAPES) + word[-3:].translate(SHAPES)
+        self.forms.append(crc32(shape.encode()) % (FORMS // 2))
+        self.stems.append(FORMS + crc32(word[:6].translate(LETTERS)[:4].encode()) % STEMS)
         self[word] = number = len(self.forms) - 1
         return number
 
@@ -74,7 +85,7 @@ class Words(dict):
             self.stems.clear()
         split = [t.split() for t in texts]
         counts = np.array([len(w) for w in split], dtype=np.int64)
-        numbers = np.fromiter((self[w] for words in split for w in words), dtype=np.int64, count=counts.sum())
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=counts.sum())
         text = np.repeat(np.arange(len(texts)), counts)
         forms, stems = np.array(self.forms, dtype=np.int64), np.array(self.stems, dtype=np.int64)
         if not len(numbers):
@@ -98,10 +109,10 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
             forms, stems, counts = words.read(part.column(0).to_pylist())
             text = np.repeat(np.arange(len(counts)), counts)
             near = text[1:] == text[:-1]
-            for own in (forms, stems):
-                for a, b in ((own[:-1], forms[1:]), (own[1:], forms[:-1])):
-                    places, times = np.unique(a[near] * FORMS + b[near], return_counts=True)
-                    beside[places] += times
+            left, right = forms[:-1][near], forms[1:][near]
+            beside += np.bincount(np.concatenate([
+                left * FORMS + right, right * FORMS + left,
+                stems[:-1][near] * FORMS + right, stems[1:][near] * FORMS + left]), minlength=len(beside))
         vectors = beside.reshape(-1, FORMS) @ form_vectors()
         used = np.flatnonzero(np.abs(vectors).sum(axis=1))
         yield pa.RecordBatch.from_arrays(
