@@ -238,7 +238,10 @@ def upsert_by_tax_id(docs: DataFrame, feed_docs: DataFrame) -> DataFrame:
                     F.max("_rank").alias("_best"))
                .select(*[F.col("tax_id") if c == "tax_id" else F.col(f"d.{c}").alias(c) for c in cols],
                        F.when(F.col("_best.from_feed") == 1, "feed").otherwise("collection").alias("source")))
-    untouched = (candidates.filter(F.col("tax_id").isNull())
+    # A document without a tax id that an earlier run of this merge stored is not added again.
+    loaded = stored.select(F.col("_id").alias("_stored"))
+    fresh = candidates.join(loaded, (F.col("_id") == F.col("_stored")) & (F.col("_rank.from_feed") == 1), "left_anti")
+    untouched = (fresh.filter(F.col("tax_id").isNull())
                  .select(*cols, F.when(F.col("_rank.from_feed") == 1, "feed").otherwise("collection").alias("source")))
     return winners.unionByName(untouched)
 
