@@ -9,7 +9,9 @@ joined on (wallet, bucket) after listing each row under the buckets it may meet,
 a busy wallet from being paired with its whole history: the rows sharing a join key are those
 of one wallet in one bucket.  Before any ring join, :func:`ring_candidate_edges` drops edges
 that cannot lie on a ring because the payee pays nobody, or the payer is paid by nobody,
-near that time; a collector wallet that only receives thus leaves the join entirely.
+near that time; a collector wallet that only receives thus leaves the join entirely.  Rings of
+three are built from their quietest wallet (:func:`ring_corners`), which keeps the work small at
+wallets that both receive and pay all the time.
 
 Iterative algorithms (components, PageRank, tracing) run one Spark job per round and cut the
 lineage every round with a reliable ``checkpoint()`` into the session's checkpoint folder.
@@ -76,20 +78,49 @@ def ring_edges(transfers: DataFrame, within: str = RING_WINDOW) -> DataFrame:
     return ring_candidate_edges(base).checkpoint()
 
 
+def _by_activity(edges: DataFrame) -> DataFrame:
+    """Edges listed under every window ``w`` (buckets ``w`` and ``w + 1``) they lie in, with ``quiet_payer``:
+    whether the payer has fewer transfers in that window than the payee (ties: the smaller id)."""
+    posted = edges.withColumn("w", F.explode(F.array(F.col("bk") - 1, F.col("bk"))))
+    activity = (posted.select("w", F.explode(F.array("payer_id", "payee_id")).alias("node"))
+                .groupBy("w", "node").agg(F.count(F.lit(1)).alias("n")))
+    for side in ("payer", "payee"):
+        ranks = activity.select("w", F.col("node").alias(f"{side}_id"),
+                                F.struct("n", F.col("node").alias("id")).alias(f"{side}_rank"))
+        posted = posted.join(ranks, ["w", f"{side}_id"])
+    return posted.withColumn("quiet_payer", F.col("payer_rank") < F.col("payee_rank")).drop("payer_rank", "payee_rank")
+
+
+def _window_leg(posted: DataFrame, src: str, dst: str, name: str) -> DataFrame:
+    return posted.select("w", F.col("payer_id").alias(src), F.col("payee_id").alias(dst),
+                         F.struct("tm", "transfer_id", "payer_id", "payee_id", "amount", "ts", "bk").alias(name))
+
+
+def ring_corners(posted: DataFrame, width: int) -> DataFrame:
+    """Transfers p -> x and x -> q that meet at ``x``, the quietest of the three wallets in the window.
+
+    Every ring of three has exactly one such corner, so the transfers into a busy wallet are never
+    paired with those out of it, however many there are.
+    """
+    into = _window_leg(posted.filter(~F.col("quiet_payer")), "p", "x", "leg_in")
+    out = _window_leg(posted.filter("quiet_payer"), "x", "q", "leg_out")
+    return (into.join(out, ["w", "x"])
+            .filter((F.col("p") != F.col("q")) & (F.abs(F.col("leg_in.tm") - F.col("leg_out.tm")) < width)))
+
+
 def _rings3(transfers: DataFrame, within: str) -> DataFrame:
     width = parse_interval_micros(within)
-    edges = ring_edges(transfers, within)
-    first = _leg(edges, 1, "a", "b").withColumn("_jb", F.explode(F.array(F.col("bk1"), F.col("bk1") + 1)))
-    second = _leg(edges, 2, "b2", "c")
-    third = _leg(edges, 3, "c3", "a3")
-    paths = (first.join(second, (first["b"] == second["b2"]) & (first["_jb"] == second["bk2"]))
-             .filter((F.col("t2") > F.col("t1")) & (F.col("t2") < F.col("t1") + width)
-                     & (F.col("a") != F.col("c")))
-             .drop("_jb", "b2")
-             .withColumn("_jb", F.explode(F.array(F.col("bk1"), F.col("bk1") + 1))))
-    return (paths.join(third, (paths["c"] == third["c3"]) & (paths["a"] == third["a3"])
-                       & (paths["_jb"] == third["bk3"]))
-            .filter((F.col("t3") > F.col("t2")) & (F.col("t3") < F.col("t1") + width)))
+    posted = _by_activity(ring_edges(transfers, within)).checkpoint()
+    closed = (ring_corners(posted, width).join(_window_leg(posted, "q", "p", "leg_back"), ["w", "q", "p"])
+              .select("w", F.array_sort(F.array("leg_in", "leg_out", "leg_back")).alias("legs")))
+    first, second, third = (F.col("legs")[n] for n in range(3))
+    # The window of the first leg reports the ring; the next-earlier one may see it too.
+    rings = closed.filter((first["bk"] == F.col("w")) & (first["payee_id"] == second["payer_id"])
+                          & (first["tm"] < second["tm"]) & (second["tm"] < third["tm"])
+                          & (third["tm"] < first["tm"] + width))
+    return rings.select(*[leg[field].alias(name) for n, leg in enumerate((first, second, third))
+                          for field, name in (("payer_id", "abc"[n]), ("transfer_id", f"id{n + 1}"),
+                                              ("amount", f"amt{n + 1}"), ("ts", f"ts{n + 1}"))])
 
 
 def payment_cycles(transfers: DataFrame, within: str = RING_WINDOW) -> DataFrame:

@@ -51,6 +51,19 @@ def test_ring_time_bounds(spark):
     assert got == [(1, 2, 3, 1, 2, 3)]
 
 
+def test_busy_wallet_is_not_paired_with_itself(spark):
+    # Wallet 1 takes 400 transfers and makes 400 within five minutes; all its partners are active too.
+    n = 400
+    rows = [(k, 1000 + k, 1, k % 200) for k in range(n)] + [(n + k, 1, 3000 + k, k % 200) for k in range(n)]
+    rows += [(2 * n + k, 2, 1000 + k, 0) for k in range(n)] + [(3 * n + k, 3000 + k, 2, 200) for k in range(n)]
+    rows += [(9001, 3007, 1005, 250), (9002, 1005, 1, 260)]  # 1005 pays 1 before and after
+    transfers = _transfers(spark, rows)
+    got = ops.payment_cycles(transfers).select("transfer_1", "transfer_2", "transfer_3").collect()
+    assert sorted(map(tuple, got)) == [(5, n + 7, 9001), (n + 7, 9001, 9002)]
+    corners = ops.ring_corners(ops._by_activity(ops.ring_edges(transfers)), 300_000_000)
+    assert corners.count() < 4 * len(rows)
+
+
 def test_longer_rings_are_found_once(spark):
     rows = [(1, 1, 2, 0), (2, 2, 3, 30), (3, 3, 4, 60), (4, 4, 1, 90),
             (5, 5, 6, 0), (6, 6, 7, 10), (7, 7, 8, 20), (8, 8, 9, 30), (9, 9, 5, 40),
