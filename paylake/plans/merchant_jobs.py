@@ -103,12 +103,13 @@ def district_merchant_payment_overlap(spark: SparkSession, tables_dir: str) -> D
 
 def validate_feed(spark: SparkSession, feed_rows: DataFrame, quarantine_dir: str) -> DataFrame:
     """Check feed rows, store the rejected ones with their reason and return the checked rows
-    (cut from their lineage so that later steps do not parse the JSON again)."""
+    (cut from their lineage so that later steps do not parse the JSON again).  A batch delivered
+    again replaces its old rejects, also when it has none now."""
     checked = feed.check(feed_rows).checkpoint()
     rejected = checked.filter(~F.col("accepted")).select("feed_id", "batch_id", "received_at", "doc",
                                                          "reason")
-    storage.write_counted(rejected, quarantine_dir, mode="overwrite", partition_by=["batch_id"],
-                          dynamic=True)
+    batches = [r.batch_id for r in checked.select("batch_id").distinct().collect()]
+    storage.rewrite_partitions(spark, rejected, quarantine_dir, "batch_id", batches, rejected.schema)
     return checked
 
 
@@ -135,6 +136,23 @@ def load_feed(spark: SparkSession, path: str, checked: DataFrame) -> DataFrame:
     return docs.select("feed_id", "_id", F.upper("merchant_type").alias("merchant_type_upper"))
 
 
+def load_json_files(spark: SparkSession, files: str, path: str, quarantine_dir: str, arrays: bool = True) -> DataFrame:
+    """Append the documents of JSON files to the collection at ``path`` as a new batch.
+
+    Every field is kept, known or not, with the type its values have.  Documents that are no
+    JSON object, or hold a known field of another type, go to ``quarantine_dir`` with the reason.
+    Returns the stored documents.
+    """
+    batch = collection.scan(spark, path).agg(F.coalesce(F.max("_batch") + 1, F.lit(1))).first()[0]
+    checked = feed.check(collection.read_json_documents(spark, files, arrays)).checkpoint()
+    rejected = checked.filter(~F.col("accepted")).select("_source_file", "doc", "reason", F.lit(batch).alias("_batch"))
+    storage.rewrite_partitions(spark, rejected, quarantine_dir, "_batch", [batch], rejected.schema)
+    docs = feed.documents(checked, feed.unknown_fields(checked)).drop("_source_file")
+    new = collection.with_ids(docs, F.lit(batch))
+    collection.append(path, new)
+    return new
+
+
 def _fresh_collection(spark: SparkSession, tables_dir: str) -> str:
     """Reload the working collection from the stored merchants, so a job starts from them."""
     checkpoint_dir(spark)

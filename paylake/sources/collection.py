@@ -19,18 +19,20 @@ from paylake.sources import storage
 ID_HEX_DIGITS = 24
 
 
-def read_json_documents(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Merchant documents from JSON files under the declared field schema.
+def read_json_documents(spark: SparkSession, files: str, arrays: bool = False) -> DataFrame:
+    """The documents of JSON files as text: ``_source_file`` and ``doc``, one row a document.
 
     JSON Lines (one document per line) is the form to use at scale: each file splits across
-    tasks.  A pretty-printed array of documents needs ``multiline=True``; such a file is read
-    whole by one task.  Fields a document lacks are null; unknown fields are ignored here (the
-    feed loader keeps them).
+    tasks.  A file that holds one array of documents over several lines needs ``arrays=True`` and is
+    read whole by one task.  Text that is no such array comes back as one row, so that the
+    checks of :mod:`paylake.sources.feed` can set it aside.
     """
-    reader = spark.read.schema(schemas.MERCHANT_FIELDS)
-    if multiline:
-        reader = reader.option("multiLine", "true")
-    return reader.json(path)
+    text = spark.read.text(files, wholetext=arrays).select(F.col("_metadata.file_path").alias("_source_file"),
+                                                           F.col("value").alias("doc"))
+    if not arrays:
+        return text.filter(F.trim("doc") != "")
+    elements = F.try_variant_get(F.try_parse_json("doc"), "$", "array<variant>")
+    return text.select("_source_file", F.explode(F.coalesce(F.transform(elements, lambda e: F.to_json(e)), F.array("doc"))).alias("doc"))
 
 
 def conform(df: DataFrame) -> DataFrame:

@@ -19,17 +19,35 @@ DOCS = [
 ]
 
 
-def test_json_documents_lines_and_arrays(spark, tmp_path):
-    lines = tmp_path / "docs.jsonl"
-    lines.write_text("\n".join(json.dumps(d, ensure_ascii=False) for d in DOCS))
-    pretty = tmp_path / "docs.json"
-    pretty.write_text(json.dumps(DOCS, indent=2, ensure_ascii=False))
-    for df in (collection.read_json_documents(spark, str(lines)),
-               collection.read_json_documents(spark, str(pretty), multiline=True)):
-        rows = {r.name: r for r in df.collect()}
-        assert set(rows) == {"Bodega Uno", "Cevichería Dos", "Taxi Tres"}
-        assert rows["Cevichería Dos"].menu[1].price == 32.5 and rows["Taxi Tres"].vehicle.seats == 4
-        assert rows["Taxi Tres"].hours is None and rows["Bodega Uno"].categories == ["abarrotes", "bebidas"]
+def test_json_files_of_lines_and_arrays(spark, tmp_path):
+    (tmp_path / "docs.jsonl").write_text("\n".join(json.dumps(d, ensure_ascii=False) for d in DOCS))
+    # Made-up odd documents: an unknown field, an empty list, a wrong type, and no document at all.
+    odd = [{"name": "Cuatro ", "loyalty": 3, "categories": []}, {"name": "Cinco", "rating": "high"}, None]
+    (tmp_path / "arrays").mkdir()
+    (tmp_path / "arrays" / "docs.json").write_text(json.dumps(DOCS + odd, indent=2, ensure_ascii=False))
+    (tmp_path / "arrays" / "broken.json").write_text('[{"name": "Seis"},')
+    (tmp_path / "arrays" / "none.json").write_text("[]")
+    path, rejected = str(tmp_path / "collection"), str(tmp_path / "rejected")
+    merchant_jobs.load_json_files(spark, str(tmp_path / "docs.jsonl"), path, rejected, arrays=False)
+    new = merchant_jobs.load_json_files(spark, str(tmp_path / "arrays"), path, rejected)
+    assert new.count() == 4
+    docs = collection.scan(spark, path)
+    assert docs.count() == docs.select("_id").distinct().count() == 7
+    assert docs.schema["loyalty"].dataType.simpleString() == "bigint"
+    rows = {r.name: r for r in docs.filter("_batch = 2").collect()}
+    assert set(rows) == {"Bodega Uno", "Cevichería Dos", "Taxi Tres", "Cuatro "}
+    assert rows["Cevichería Dos"].menu[1].price == 32.5 and rows["Taxi Tres"].vehicle.seats == 4
+    assert rows["Taxi Tres"].hours is None and rows["Bodega Uno"].categories == ["abarrotes", "bebidas"]
+    assert rows["Cuatro "].categories == [] and rows["Cuatro "].loyalty == 3
+    reasons = sorted(r.reason for r in spark.read.parquet(rejected).collect())
+    assert reasons == ["malformed", "malformed", "type_conflict"]
+
+
+def test_corrected_batch_leaves_no_old_rejects(spark, tmp_path):
+    rejected = str(tmp_path / "rejected")
+    merchant_jobs.validate_feed(spark, _feed(spark, ["{"]), rejected)
+    merchant_jobs.validate_feed(spark, _feed(spark, [{"name": "A"}]), rejected)
+    assert spark.read.schema("doc string").parquet(rejected).isEmpty()
 
 
 def _feed(spark, docs, batch=1, first=1):
