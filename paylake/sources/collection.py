@@ -4,6 +4,8 @@
   adds no copies and no stored document is ever touched.
 * Batches may carry different field sets; a scan merges them by name under the declared
   schema, keeping any extra fields after the declared ones.  Absent fields read as null.
+* Emptying or reloading the collection writes a new version beside the old one and switches to it at
+  the end, so a job that stops halfway loses no document.
 * Document ids are hashes of the batch and the document's origin, so they survive task and
   job retries.
 """
@@ -46,7 +48,10 @@ def conform(df: DataFrame) -> DataFrame:
 
 def scan(spark: SparkSession, path: str) -> DataFrame:
     """All stored documents of every batch; an empty or unwritten collection has no rows."""
-    return conform(storage.read_parquet_or_empty(spark, path, schemas.MERCHANTS, merge_schema=True))
+    folder = storage.current_version(spark, path)
+    if folder is None:
+        return spark.createDataFrame([], schemas.MERCHANTS)
+    return conform(storage.read_parquet_or_empty(spark, folder, schemas.MERCHANTS, merge_schema=True))
 
 
 def document_id(*parts: Column) -> Column:
@@ -74,26 +79,26 @@ def with_ids(docs: DataFrame, batch: Column) -> DataFrame:
 
 def append(path: str, docs: DataFrame) -> int:
     """Add documents that carry ``_id`` and ``_batch``, but for those whose id is stored already."""
+    spark = docs.sparkSession
+    if storage.current_version(spark, path) is None:
+        reset(spark, path)
+    folder = storage.current_version(spark, path)
     ordered = docs.select("_id", "_batch", *[c for c in docs.columns if c not in ("_id", "_batch")])
-    stored = storage.read_parquet_or_empty(docs.sparkSession, path, "_id string")
-    return storage.write_counted(ordered.join(stored, "_id", "left_anti"), path, mode="append", partition_by=["_batch"])
+    stored = storage.read_parquet_or_empty(spark, folder, "_id string")
+    return storage.write_counted(ordered.join(stored, "_id", "left_anti"), folder, mode="append", partition_by=["_batch"])
 
 
 def reset(spark: SparkSession, path: str) -> None:
     """Empty the collection; a scan afterwards returns the declared schema and no rows."""
-    storage.write_counted(spark.createDataFrame([], schemas.MERCHANTS), path, mode="overwrite",
-                          partition_by=["_batch"])
+    storage.write_version(spark.createDataFrame([], schemas.MERCHANTS), path, partition_by=["_batch"])
 
 
 def reload(spark: SparkSession, path: str, seeds: DataFrame) -> int:
-    """Empty the collection and store the seed documents again; reruns leave the same data.
+    """Store the seed documents in place of all others; reruns leave the same data.
 
-    Seeds are cut from their source with a reliable checkpoint first, so a collection can be
-    reloaded from itself.
+    The seeds may come from the collection itself.
     """
-    seeds = conform(seeds).checkpoint()
-    reset(spark, path)
-    return append(path, seeds)
+    return storage.write_version(conform(seeds), path, partition_by=["_batch"])
 
 
 def count_documents(docs: DataFrame) -> DataFrame:

@@ -78,3 +78,24 @@ def rewrite_partitions(spark, content: DataFrame, path: str, column: str, touche
             folder = "__HIVE_DEFAULT_PARTITION__" if value is None else folder_name(value)
             empty.write.mode("overwrite").parquet(f"{path}/{column}={folder}")
     return written
+
+
+def current_version(spark, path: str) -> str | None:
+    """Folder of the version that readers of a versioned table see; None before the first."""
+    last = read_parquet_or_empty(spark, f"{path}/versions", "version bigint").agg(F.max("version")).first()[0]
+    return None if last is None else f"{path}/version-{last}"
+
+
+def write_version(df: DataFrame, path: str, partition_by=None) -> int:
+    """Write a versioned table anew and return its number of rows.
+
+    The rows go to a folder of their own; readers switch to it by one small file that is written
+    last.  A job that stops before that leaves the old version in use, and ``df`` may read it.
+    Older versions stay until someone deletes their folders.
+    """
+    spark = df.sparkSession
+    now = current_version(spark, path)
+    number = 1 if now is None else int(now.rsplit("-", 1)[1]) + 1
+    written = write_counted(df, f"{path}/version-{number}", partition_by=partition_by)
+    spark.range(number, number + 1, 1, 1).select(F.col("id").alias("version")).write.mode("append").parquet(f"{path}/versions")
+    return written

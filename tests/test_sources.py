@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from paylake.plans import medallion, merchant_jobs, sql_views
 from paylake.sources import collection, feed
 from tests.conftest import data_dir
@@ -72,6 +75,18 @@ def test_feed_keeps_every_field_and_every_stored_document(spark, tmp_path):
     assert rows["B"]["Rating_2"] == "high" and rows["B"]["rating"] is None
 
 
+def test_stopped_reload_keeps_the_collection(spark, tmp_path):
+    path = str(tmp_path / "collection")
+    docs = spark.createDataFrame([("a", 1, "A"), ("b", 1, "B")], "_id string, _batch bigint, name string")
+    collection.reload(spark, path, docs)
+    fails = docs.withColumn("name", F.when(F.col("_id") == "b", F.raise_error(F.lit("stopped"))).otherwise("C"))
+    with pytest.raises(Exception, match="stopped"):
+        collection.reload(spark, path, fails)
+    assert sorted(r.name for r in collection.scan(spark, path).collect()) == ["A", "B"]
+    collection.reload(spark, path, collection.scan(spark, path).filter("_id = 'b'"))  # from itself
+    assert [r.name for r in collection.scan(spark, path).collect()] == ["B"]
+
+
 def test_text_of_two_objects_is_no_document(spark):
     docs = ['{"name":"x"}],[{"name":"y"}', '{"name":"x"} {"name":"y"}', '{"name":"x"}']
     assert [r.accepted for r in feed.validation_report(_feed(spark, docs)).orderBy("feed_id").collect()] == [False, False, True]
