@@ -132,7 +132,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, words, id_col).checkpoint()
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    linked = connected_components(close_pairs(distinct.select("print"), max_bits))
+    linked = connected_components(close_pairs(distinct.select("print"), max_bits).checkpoint())
     groups = (distinct.join(linked.withColumnRenamed("node", "print"), "print", "left")
               .select("print", "first_id", F.coalesce("component", "print").alias("component")))
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
