@@ -138,3 +138,34 @@ def test_feed_upsert_and_load_laws(spark):
     kept = after.join(stored.select("_id"), "_id", "left_semi")
     assert sorted(spark_rows(kept.select(*stored.columns)), key=str) == \
         sorted(spark_rows(collection.conform(stored).select(*stored.columns)), key=str)
+
+
+def _documents(spark, rows):
+    """Made-up stored documents of (id, batch, tax id, name)."""
+    return collection.conform(spark.createDataFrame(rows, "_id string, _batch bigint, tax_id string, name string"))
+
+
+def test_find_first_takes_the_lowest_batch_and_id(spark):
+    docs = _documents(spark, [("c", 1, "1", "Luz"), ("b", 1, "2", "Luz"), ("a", 2, "3", "Luz"), ("0", 1, "4", "luz"), ("1", 1, "5", "Luz ")])
+    assert [r["_id"] for r in ops.find_first(docs, "Luz").collect()] == ["b"]
+    assert ops.find_first(docs, "LUZ").isEmpty()
+
+
+def test_upsert_takes_the_last_feed_document_then_the_last_stored_one(spark):
+    stored = _documents(spark, [("a", 1, "1", "old"), ("b", 2, "1", "new"), ("c", 2, "2", "stored"), ("d", 1, None, "no id")])
+    docs = [(7, 10, "early"), (3, 11, "late"), (9, 11, "last")]  # made-up feed rows: feed id, batch, name
+    rows = [(i, b, f'{{"tax_id": "2", "name": "{n}"}}') for i, b, n in docs] + [(99, 12, '{"tax_id": "2", "name": 5}')]
+    incoming = spark.createDataFrame(rows, "feed_id bigint, batch_id bigint, doc string")
+    merged = jobs.upsert_by_tax_id(stored, jobs.feed_documents(feed.check(incoming)))
+    got = sorted((str(r.tax_id), r.source, r.name) for r in merged.collect())
+    assert got == [("1", "collection", "new"), ("2", "feed", "last"), ("None", "collection", "no id")]
+
+
+def test_fields_of_a_widened_collection(spark, tmp_path):
+    path = str(tmp_path / "collection")
+    collection.append(path, _documents(spark, [("a", 1, "1", "A"), ("b", 1, None, "B")]))
+    incoming = spark.createDataFrame([(1, 2, '{"name": "C", "loyalty": 3, "tags": ["x"]}')], "feed_id bigint, batch_id bigint, doc string")
+    jobs.load_feed(spark, path, feed.check(incoming))  # a made-up document with two new fields
+    got = {r.field_name: (r.data_type, r.non_null) for r in jobs.describe_fields(collection.scan(spark, path)).collect()}
+    assert (got["name"], got["tax_id"], got["rating"]) == (("string", 3), ("string", 1), ("double", 0))
+    assert (got["loyalty"], got["tags"]) == (("bigint", 1), ("array<string>", 1))
