@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paylake import schemas
 from paylake.functions import payments as rules
@@ -176,6 +177,20 @@ def payment_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ daily dashboard
 
+def _rewrite_dates(spark: SparkSession, content: DataFrame, path: str, touched: DataFrame, schema) -> int:
+    """Replace the given txn_date partitions of ``path`` with ``content`` (already cut from
+    its lineage); a touched date without rows is overwritten with an empty file set."""
+    written = storage.write_counted(content.hint("rebalance", "txn_date"), path, mode="overwrite",
+                                    partition_by=["txn_date"], dynamic=True)
+    emptied = touched.join(content.select("txn_date").distinct(),
+                           touched["txn_date"].eqNullSafe(content["txn_date"]), "left_anti").collect()
+    empty = spark.createDataFrame([], schema).drop("txn_date")
+    for row in emptied:
+        folder = "__HIVE_DEFAULT_PARTITION__" if row.txn_date is None else storage.folder_name(row.txn_date)
+        empty.write.mode("overwrite").parquet(f"{path}/txn_date={folder}")
+    return written
+
+
 def refresh_daily_dashboard(payments: DataFrame, path: str, dates: list[str] | None = None,
                             k: int = metrics.TOP_DAILY_DISTRICTS) -> int:
     """Recompute the top-``k`` districts of the given dates (all when None) and rewrite only
@@ -209,51 +224,59 @@ def daily_dashboard_refresh(spark: SparkSession, tables_dir: str, dates: list[st
 
 # ------------------------------------------------------------------ late and corrected payments
 
-def invalid_versions_path(silver_path: str) -> str:
-    """Companion table of transactions whose current version is invalid (kept out of silver)."""
-    return silver_path.rstrip("/") + "_invalid_current"
+STORED_VERSIONS = T.StructType([*schemas.SILVER.fields, T.StructField("_valid", T.BooleanType()),
+                                T.StructField("_delivery", T.LongType())])
 
 
-def _rewrite_dates(spark: SparkSession, content: DataFrame, path: str, touched: DataFrame, schema) -> int:
-    """Replace the given txn_date partitions of ``path`` with ``content`` (already cut from
-    its lineage); a touched date without rows is overwritten with an empty file set."""
-    written = storage.write_counted(content.hint("rebalance", "txn_date"), path, mode="overwrite",
-                                    partition_by=["txn_date"], dynamic=True)
-    emptied = touched.join(content.select("txn_date").distinct(),
-                           touched["txn_date"].eqNullSafe(content["txn_date"]), "left_anti").collect()
-    empty = spark.createDataFrame([], schema).drop("txn_date")
-    for row in emptied:
-        folder = "__HIVE_DEFAULT_PARTITION__" if row.txn_date is None else storage.folder_name(row.txn_date)
-        empty.write.mode("overwrite").parquet(f"{path}/txn_date={folder}")
-    return written
+def _deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Which delivery wrote which dates anew."""
+    return storage.read_parquet_or_empty(spark, f"{path}/deliveries", "txn_date string, _delivery bigint")
+
+
+def _stored_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Each date's rows as its last delivery wrote them, invalid current versions included."""
+    done = _deliveries(spark, path)
+    finished = done.agg(F.max("_delivery")).first()[0] or 0
+    last = done.groupBy(F.col("txn_date").alias("_date")).agg(F.max("_delivery").alias("_last"))
+    rows = storage.read_parquet_or_empty(spark, f"{path}/rows", STORED_VERSIONS).filter(F.col("_delivery") <= finished)
+    return rows.join(last, F.col("txn_date").eqNullSafe(F.col("_date")) & (F.col("_delivery") == F.col("_last")), "left_semi")
+
 
+def _switch_dates(spark: SparkSession, path: str, dates: DataFrame, delivery: int) -> None:
+    """Make readers take these dates from a delivery; one small file, so all dates switch at once."""
+    (dates.select("txn_date", F.lit(delivery).cast("bigint").alias("_delivery")).coalesce(1)
+     .write.mode("append").parquet(f"{path}/deliveries"))
 
-def upsert_silver(spark: SparkSession, silver_path: str, batch: DataFrame) -> dict:
+
+def read_merged_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The silver rows of a table that :func:`upsert_silver` maintains."""
+    return _stored_versions(spark, path).filter("_valid").select(*schemas.SILVER.fieldNames())
+
+
+def upsert_silver(spark: SparkSession, path: str, batch: DataFrame) -> dict:
     """Merge a delivery of payments into a silver table keyed by txn_id.
 
     Per txn_id the version ingested last wins (greatest status text on ties, then the other
     columns); a transaction whose winning version is invalid leaves silver.  That invalid
-    current version is kept in a companion table, so an older valid version delivered later
-    cannot bring the transaction back.  Only the txn_date partitions holding an old or a new
-    version of a delivered transaction are rewritten, in both tables; the rewritten content is
-    cut from its lineage with a reliable checkpoint before the overwrite, since it is read
-    from the same files.  Rerunning a delivery changes nothing.
+    current version is stored too, so an older valid version delivered later cannot bring the
+    transaction back.  Only the dates holding an old or a new version of a delivered transaction are
+    written anew, in a folder of the delivery's own; readers switch to it at the end.  A job that
+    stops before that changes nothing, and rerunning a delivery changes nothing.
     """
     checkpoint_dir(spark)
-    invalid_path = invalid_versions_path(silver_path)
     incoming = ops.current_versions(batch.select(*schemas.PAYMENT_COLUMNS)).checkpoint()
-    stored = (storage.read_parquet_or_empty(spark, silver_path, schemas.SILVER).select(*schemas.PAYMENT_COLUMNS)
-              .unionByName(storage.read_parquet_or_empty(spark, invalid_path, schemas.PAYMENTS)
-                           .select(*schemas.PAYMENT_COLUMNS)))
+    stored = _stored_versions(spark, path).select(*schemas.PAYMENT_COLUMNS)
     old_dates = stored.join(incoming.select("txn_id"), "txn_id", "left_semi").select("txn_date")
     touched = old_dates.unionByName(incoming.select("txn_date")).distinct().checkpoint()
     affected = stored.join(touched, stored["txn_date"].eqNullSafe(touched["txn_date"]), "left_semi")
     merged = ops.current_versions(affected.unionByName(incoming)).withColumn("_valid", rules.is_valid()).checkpoint()
-    written = _rewrite_dates(spark, ops.silver_transform(merged.filter("_valid")), silver_path, touched,
-                             schemas.SILVER)
-    _rewrite_dates(spark, merged.filter(~F.col("_valid")).select(*schemas.PAYMENT_COLUMNS), invalid_path,
-                   touched, schemas.PAYMENTS)
-    return {"rows_rewritten": written, "dates_rewritten": touched.count()}
+    content = (ops.silver_transform(merged.filter("_valid")).withColumn("_valid", F.lit(True))
+               .unionByName(merged.filter("not _valid"), allowMissingColumns=True))
+    delivery = (_deliveries(spark, path).agg(F.max("_delivery")).first()[0] or 0) + 1
+    (content.select(*schemas.SILVER.fieldNames(), "_valid").hint("rebalance", "txn_date")
+     .write.mode("overwrite").partitionBy("_valid", "txn_date").parquet(f"{path}/rows/_delivery={delivery}"))
+    _switch_dates(spark, path, touched, delivery)
+    return {"delivery": delivery, "dates_rewritten": touched.count()}
 
 
 def silver_upsert_late(spark: SparkSession, tables_dir: str, on_time_seconds: int = 3600) -> DataFrame:
@@ -263,18 +286,16 @@ def silver_upsert_late(spark: SparkSession, tables_dir: str, on_time_seconds: in
     Rows ingested within ``on_time_seconds`` of their event time form the first delivery and
     the rest the second, as a daily load followed by a late-data load would see them.
     """
-    path = layers_for(spark, tables_dir, "upsert").silver
+    path = layers_for(spark, tables_dir, "merged").silver
     payments = tables.payments(spark, tables_dir)
     delay = F.unix_micros("ingested_at") - F.unix_micros("ts")
-    on_time = payments.filter(delay <= on_time_seconds * 1_000_000)
-    late = payments.filter(~(delay <= on_time_seconds * 1_000_000))
-    storage.write_counted(spark.createDataFrame([], schemas.SILVER), path, partition_by=["txn_date"])
-    storage.write_counted(spark.createDataFrame([], schemas.PAYMENTS), invalid_versions_path(path),
-                          partition_by=["txn_date"])
-    upsert_silver(spark, path, on_time)
-    upsert_silver(spark, path, late)
-    return (spark.read.schema(schemas.SILVER).option("basePath", path).parquet(path)
-            .select(*schemas.SILVER.fieldNames()))
+    on_time = F.coalesce(delay <= on_time_seconds * 1_000_000, F.lit(False))
+    earlier = _deliveries(spark, path)
+    if not earlier.isEmpty():  # start from an empty table: a delivery without rows for every date
+        _switch_dates(spark, path, earlier.select("txn_date").distinct(), earlier.agg(F.max("_delivery")).first()[0] + 1)
+    upsert_silver(spark, path, payments.filter(on_time))
+    upsert_silver(spark, path, payments.filter(~on_time))
+    return read_merged_silver(spark, path)
 
 
 SILVER_UPSERT_LATE_SQL = f"""

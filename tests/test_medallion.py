@@ -61,10 +61,10 @@ def test_dashboard_refresh_rewrites_only_given_dates(spark, folder):
 def test_silver_upsert_matches_current_valid_versions_and_is_stable(spark, folder):
     got = m.silver_upsert_late(spark, folder)
     assert_same_rows(spark_rows(got), duckdb_rows(m.SILVER_UPSERT_LATE_SQL, folder))
-    path = m.layers_for(spark, folder, "upsert").silver
-    before = sorted(spark_rows(spark.read.schema(schemas.SILVER).parquet(path)), key=str)
+    path = m.layers_for(spark, folder, "merged").silver
+    before = sorted(spark_rows(m.read_merged_silver(spark, path)), key=str)
     m.upsert_silver(spark, path, spark.read.parquet(f"{folder}/payments.parquet"))
-    after = sorted(spark_rows(spark.read.schema(schemas.SILVER).parquet(path)), key=str)
+    after = sorted(spark_rows(m.read_merged_silver(spark, path)), key=str)
     assert before == after
 
 
@@ -83,7 +83,7 @@ def test_upsert_removes_transactions_that_became_invalid(spark, tmp_path):
     m.upsert_silver(spark, path, rows(("T1", "2025-01-01", 10.0, "completada", "2025-01-01 17:31:00"),
                                       ("T2", "2025-01-02", 5.0, "completada", "2025-01-02 17:31:00")))
     m.upsert_silver(spark, path, rows(("T1", "2025-01-01", 10.0, "rechazada", "2025-01-03 09:00:00")))
-    got = spark.read.schema(schemas.SILVER).parquet(path).select("txn_id").collect()
+    got = m.read_merged_silver(spark, path).select("txn_id").collect()
     assert [r.txn_id for r in got] == ["T2"]
 
 
@@ -99,6 +99,12 @@ def test_upsert_remembers_a_newer_invalid_version(spark, tmp_path):
                 .select(*[F.col(f.name).cast(f.dataType) for f in schemas.PAYMENTS.fields]))
     m.upsert_silver(spark, path, rows(("T1", "rechazada", "2025-01-02 09:00:00")))
     m.upsert_silver(spark, path, rows(("T1", "completada", "2025-01-01 15:01:00")))
-    assert spark.read.schema(schemas.SILVER).parquet(path).count() == 0
+    assert m.read_merged_silver(spark, path).count() == 0
     m.upsert_silver(spark, path, rows(("T1", "completada", "2025-01-03 09:00:00")))
-    assert [r.status for r in spark.read.schema(schemas.SILVER).parquet(path).collect()] == ["completada"]
+    assert [r.status for r in m.read_merged_silver(spark, path).collect()] == ["completada"]
+    # A made-up delivery that stopped before its dates were switched: nobody reads it.
+    stopped = f"{path}/rows/_delivery=4/_valid=true/txn_date=2025-01-01"
+    m.read_merged_silver(spark, path).drop("txn_date").withColumn("txn_id", F.lit("lost")).write.parquet(stopped)
+    assert [r.txn_id for r in m.read_merged_silver(spark, path).collect()] == ["T1"]
+    m.upsert_silver(spark, path, rows(("T2", "completada", "2025-01-03 09:00:00")))
+    assert sorted(r.txn_id for r in m.read_merged_silver(spark, path).collect()) == ["T1", "T2"]
