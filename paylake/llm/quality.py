@@ -1,7 +1,7 @@
 """Score documents for quality: random-indexing word vectors and a small neural network.
 
 A word is known by two things, each hashed to a fixed number of buckets: its form (case, digits and
-marks where it starts and ends, and whether it repeats the word before it) and its stem.  Random indexing
+marks of the whole word, and whether it repeats the word before it) and its stem.  Random indexing
 (Sahlgren, "An Introduction to Random Indexing", 2005) gives every form a fixed sparse vector of
 random signs; a bucket's vector is the sum of the vectors of the forms found beside it anywhere in
 the corpus.  A document is the mean of its words' vectors, and a two-layer network turns it into a
@@ -10,6 +10,7 @@ probability whose temperature is fitted on rows that the network has not seen.
 
 from __future__ import annotations
 
+import re
 from itertools import chain, repeat
 from zlib import crc32
 
@@ -48,6 +49,7 @@ class _Table(dict):
 
 SHAPES = _Table(lambda c: "X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c)
 LETTERS = _Table(lambda c: c.lower() if c.isalpha() else "")
+RUN = re.compile(r"(.)\1+", re.DOTALL)
 
 
 def form_vectors() -> np.ndarray:
@@ -68,9 +70,9 @@ class Words(dict):
         self.stems: list[int] = []
 
     def __missing__(self, word: str) -> int:
-        shape = word[:1].translate(SHAPES) + word[-3:].translate(SHAPES)
+        shape = RUN.sub(r"\1", word.translate(SHAPES))
         self.forms.append(crc32(shape.encode()) % (FORMS // 2))
-        self.stems.append(FORMS + crc32(word[:6].translate(LETTERS)[:4].encode()) % STEMS)
+        self.stems.append(FORMS + crc32(word.translate(LETTERS)[:4].encode()) % STEMS)
         self[word] = number = len(self.forms) - 1
         return number
 

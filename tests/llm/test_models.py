@@ -43,6 +43,16 @@ def test_quality_is_told_on_held_out_rows(spark):
     assert quality.quality_scores(docs.limit(0), labels).count() == 0
 
 
+def test_damage_inside_words_lowers_quality(spark):
+    # Deliberately corrupted text, made up for the test: marks in the middle of long words.
+    docs, labels = _corpus(spark, lambda rng, words: [w * 3 if k % 2 else w * 2 + "%%%" + w * 2 for k, w in enumerate(words)], "bad")
+    docs = docs.withColumn("text", F.when(F.col("text").contains("%%%"), F.col("text"))
+                           .otherwise(F.regexp_replace("text", "([a-z]+)", "$1$1$1")))
+    rows = quality.quality_scores(docs, labels.select("doc_id", (1 - F.col("bad")).alias("quality"))).collect()
+    held = [r for r in rows if r.held_out and r.doc_id < 600]
+    assert np.mean([r.predicted == (r.doc_id % 3 > 0) for r in held]) > 0.97
+
+
 def test_toxicity_learns_new_insults(spark):
     def spoil(rng, words):
         for _ in range(max(2, len(words) // 20)):
