@@ -24,9 +24,12 @@ KINDS = [
 BASE_KINDS = ("assign", "access", "hex")
 #: A credential held by more owners than this is a copied example.
 MAX_OWNERS = 3
-#: What a random string of 20 or more characters has at least.
+#: A random string of 20 or more characters has many different ones, and either digits or places where
+#: small letters, capitals and digits meet.  A capital that starts a word is no such place.
+LEAST_DISTINCT = 8
 LEAST_DIGITS = 4
-LEAST_DISTINCT = 10
+LEAST_CHANGES = 2
+CHANGE = "(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
 
 SPAN = "array<struct<start: int, rank: int, kind: string, stop: int, value: string>>"
 
@@ -57,8 +60,9 @@ def _spans(rank: int, kind: str, pattern: str, group: int, least: int) -> Column
 
 def _looks_random(value: Column) -> Column:
     letters = F.split(value, "")
-    return ((F.length(F.regexp_replace(value, "[^0-9]", "")) >= LEAST_DIGITS) & value.rlike("[A-Za-z]")
-            & (F.size(F.array_distinct(letters)) >= LEAST_DISTINCT))
+    mixed = ((F.length(F.regexp_replace(value, "[^0-9]", "")) >= LEAST_DIGITS)
+             | (F.regexp_count(value, F.lit(CHANGE)) >= LEAST_CHANGES))
+    return mixed & value.rlike("[A-Za-z]") & (F.size(F.array_distinct(letters)) >= LEAST_DISTINCT)
 
 
 def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
