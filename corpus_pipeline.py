@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm.corpus import table
-from paylake.llm.quality import quality_scores
+from paylake.llm.quality import THRESHOLD, score_quality, training_texts
 from paylake.llm.secrets import mask_secrets
 from paylake.llm.sentencepiece_bpe import encode_decode, read_model
 from paylake.llm.simhash import near_duplicates
@@ -26,27 +26,43 @@ from paylake.llm.winnowing import benchmark_hits
 from paylake.session import checkpoint_dir
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``, a missing id included."""
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept"]), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_key`` of id and text: rows may share an id or lack one."""
+    return docs.withColumn("_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+
+
+def _only(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is in the ``_key`` column of ``keys``."""
+    return keyed.join(keys, "_key", "left_semi")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scores = quality_scores(docs, table(spark, tables_dir, "labels"))
-    return _only(docs, scores.filter("predicted = 1").select(F.col("doc_id").alias("_kept")))
+    keyed = _keyed(docs)
+    sample = training_texts(docs, table(spark, tables_dir, "labels"))
+    scores = score_quality(keyed.select(F.col("_key").alias("doc_id"), "text"), docs, sample)
+    return _only(keyed, scores.filter(F.col("score") >= THRESHOLD).select(F.col("doc_id").alias("_key"))).drop("_key")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
-    groups = near_duplicates(docs)
-    return _only(docs, groups.filter("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")))
+    """Of each group of near-duplicates, one row: of the smallest id, or without an id if all lack one."""
+    keyed = _keyed(docs)
+    groups = near_duplicates(keyed, id_col="_key").select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    rows = keyed.groupBy("_key", "doc_id").agg(F.count("*").alias("copies"))
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_key", "copies"))
+    kept = (rows.join(groups, "_key").groupBy("component_id").agg(smallest.alias("kept"))
+            .select("kept._key", "kept.copies").checkpoint())
+    # Only rows that are there several times are shuffled with their texts.
+    single = _only(keyed, kept.filter("copies = 1"))
+    repeated = _only(keyed, kept.filter("copies > 1")).dropDuplicates(["_key"])
+    return single.unionByName(repeated).drop("_key")
 
 
 def leave_out_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that share no window of words with a benchmark item."""
-    hits = benchmark_hits(docs, table(spark, tables_dir, "benchmark"))
-    return _only(docs, hits.filter(F.size("hits") == 0).select(F.col("doc_id").alias("_kept")))
+    keyed = _keyed(docs)
+    hits = benchmark_hits(keyed, table(spark, tables_dir, "benchmark"), id_col="_key")
+    return _only(keyed, hits.filter(F.size("hits") == 0).select(F.col("doc_id").alias("_key"))).drop("_key")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

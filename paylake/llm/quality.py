@@ -234,13 +234,17 @@ def score_quality(docs: DataFrame, corpus: DataFrame, sample: DataFrame) -> Data
                        "doc_id bigint, score double")
 
 
+def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, target`` of the labelled documents to learn from, those held out excepted."""
+    return labelled_sample(docs, labels, "quality", remainder("doc_id", FOLDS) != 0, MAX_LABELLED)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every document.
 
     A fifth of the ids, by their crc32, is held out: their labels are never learnt from.
     """
-    sample = labelled_sample(docs, labels, "quality", remainder("doc_id", FOLDS) != 0, MAX_LABELLED)
-    scored = score_quality(docs, docs, sample)
+    scored = score_quality(docs, docs, training_texts(docs, labels))
     return scored.select("doc_id", (remainder("doc_id", FOLDS) == 0).alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
