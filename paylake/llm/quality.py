@@ -166,9 +166,9 @@ class Network:
         logits = self._layers((x - self.shift) / self.scale)[1] / self.temperature
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
-    def fit(self, x: np.ndarray, y: np.ndarray, epochs: int = 60, batch: int = 128, rate: float = 0.005,
+    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 2800, batch: int = 128, rate: float = 0.005,
             decay: float = 1e-4) -> Network:
-        """Adam on nine tenths of the rows; the rest calibrate the temperature."""
+        """Adam on nine tenths of the rows, as many steps for few as for many; the rest calibrate the temperature."""
         if not len(y) or y.min() == y.max():  # nothing to tell apart: always the one label seen
             self.weights[2][:], self.weights[3][:] = 0, 4 * (2 * y.mean() - 1) if len(y) else 0
             return self
@@ -178,20 +178,22 @@ class Network:
         order = rng.permutation(len(y))
         rest, order = order[:len(y) // 10], order[len(y) // 10:]
         first, second = [[np.zeros_like(w) for w in self.weights] for _ in repeat(None, 2)]
-        step = 0
-        for _ in range(max(epochs, 2000 * batch // len(y)) if len(y) < 5000 else epochs // 3):
-            rng.shuffle(order)
-            for rows in np.array_split(order, max(1, len(order) // batch)):
-                step += 1
-                hidden, logits = self._layers(x[rows])
-                error = (1 / (1 + np.exp(-np.clip(logits, -50, 50))) - y[rows]) / len(rows)
-                back = np.outer(error, self.weights[2]) * (hidden > 0)
-                slopes = [x[rows].T @ back, back.sum(axis=0), hidden.T @ error, np.array([error.sum()])]
-                for w, g, m, v in zip(self.weights, slopes, first, second):
-                    g = g + decay * w
-                    m += 0.1 * (g - m)
-                    v += 0.001 * (g * g - v)
-                    w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+        batches = iter(())
+        for step in range(1, steps + 1):
+            rows = next(batches, None)
+            if rows is None:
+                rng.shuffle(order)
+                batches = iter(np.array_split(order, max(1, len(order) // batch)))
+                rows = next(batches)
+            hidden, logits = self._layers(x[rows])
+            error = (1 / (1 + np.exp(-np.clip(logits, -50, 50))) - y[rows]) / len(rows)
+            back = np.outer(error, self.weights[2]) * (hidden > 0)
+            slopes = [x[rows].T @ back, back.sum(axis=0), hidden.T @ error, np.array([error.sum()])]
+            for w, g, m, v in zip(self.weights, slopes, first, second):
+                g = g + decay * w
+                m += 0.1 * (g - m)
+                v += 0.001 * (g * g - v)
+                w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
         if len(rest):
             self.temperature = self._fit_temperature(self._layers(x[rest])[1], y[rest])
         return self

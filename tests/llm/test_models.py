@@ -53,6 +53,19 @@ def test_damage_inside_words_lowers_quality(spark):
     assert np.mean([r.predicted == (r.doc_id % 3 > 0) for r in held]) > 0.97
 
 
+def test_training_is_as_long_for_few_rows_as_for_many():
+    class Counted(quality.Network):
+        calls = 0
+
+        def _layers(self, x):
+            self.calls += 1
+            return super()._layers(x)
+
+    x = np.random.default_rng(3).normal(size=(20_000, 4))
+    y = (x[:, 0] > 0).astype(float)
+    assert len({Counted(4).fit(x[:n], y[:n]).calls for n in (600, 4999, 5000, 20_000)}) == 1
+
+
 def test_toxicity_learns_new_insults(spark):
     def spoil(rng, words):
         for _ in range(max(2, len(words) // 20)):
