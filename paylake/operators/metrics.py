@@ -322,3 +322,27 @@ WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', ts) AS DATE) AS
 SELECT cohort, CAST((week - cohort) / 7 AS INT), any_value(cohort_users), count(*), count(*) / any_value(cohort_users)
 FROM active JOIN first USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, week
 """
+
+
+def dashboard_subtotals(payments: DataFrame) -> DataFrame:
+    """Valid payments by date, district and type, with every subtotal and the grand total.
+
+    ``summed_over`` names the dimensions that a row adds up, joined by commas; they are null there.
+    Payments are added up once per combination before the subtotals are built from those few rows.
+    """
+    dimensions = ["txn_date", "district", "txn_type"]
+    groups = (rules.enrich(payments.filter(rules.valid_filter())).groupBy(*dimensions)
+              .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"), F.sum("fee").alias("fee")))
+    summed = F.concat_ws(",", *[F.when(F.grouping(d) == 1, F.lit(d)) for d in dimensions])
+    return (groups.cube(*dimensions)
+            .agg(summed.alias("summed_over"), F.sum("rows").alias("txn_count"), rules.money(F.sum("amount")).alias("total_amount"),
+                 rules.money(F.sum("fee")).alias("fee_revenue"))
+            .select("summed_over", *dimensions, "txn_count", "total_amount", "fee_revenue"))
+
+
+DASHBOARD_SUBTOTALS_SQL = f"""
+SELECT concat_ws(',', CASE WHEN grouping(txn_date) = 1 THEN 'txn_date' END, CASE WHEN grouping(district) = 1 THEN 'district' END,
+                 CASE WHEN grouping(txn_type) = 1 THEN 'txn_type' END) AS summed_over,
+       txn_date, district, txn_type, count(*) AS txn_count, {round2("sum(amount)")} AS total_amount, {round2(f"sum({FEE})")} AS fee_revenue
+FROM payments WHERE {VALID} GROUP BY CUBE (txn_date, district, txn_type)
+"""

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions.time import (MICROS_PER_HOUR, MICROS_PER_SECOND, bucket_index,
                                     parse_interval_micros, utc_date, utc_instant)
+from paylake.operators.running import latest_before
 from paylake.session import checkpoint_dir
 
 SESSION_TTL = "30 minutes"
@@ -220,3 +221,70 @@ SELECT CAST(start AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS sessions,
        CAST(count(*) FILTER (WHERE paid) AS DOUBLE) / count(*) AS conversion
 FROM g GROUP BY 1
 """
+
+
+# ------------------------------------------------------------------ payments and paths
+
+PATH = ("login", "qr_scan", "payment")
+
+
+def payments_outside_sessions(payments: DataFrame, events: DataFrame, ttl: str = SESSION_TTL) -> DataFrame:
+    """Payments made while their user had no open session: ``txn_id, user_id, ts, last_event_ts``.
+
+    A session is open until ``ttl`` after its last event, both ends included, so a payment lies in one
+    exactly if the user's latest event is no older than that.  Events and payments are put in one order
+    per user and hour instead of being compared with each other.
+    """
+    seen = events.select("user_id", "ts").distinct().select("user_id", "ts", F.col("ts").alias("event_ts"), F.lit(0).alias("kind"))
+    paid = payments.select("txn_id", "user_id", "ts").distinct().withColumn("kind", F.lit(1))
+    rows = paid.unionByName(seen, allowMissingColumns=True).withColumn("hour", bucket_index("ts", BUCKET_MICROS))
+    found = latest_before(rows, "user_id", "hour", ["ts", "kind"], ["event_ts"]).filter("kind = 1")
+    age = F.unix_micros("ts") - F.unix_micros("previous_event_ts")
+    return (found.filter(F.col("previous_event_ts").isNull() | (age > parse_interval_micros(ttl)))
+            .select("txn_id", "user_id", "ts", F.col("previous_event_ts").alias("last_event_ts")))
+
+
+def session_paths(events: DataFrame, path: tuple[str, ...] = PATH, ttl: str = SESSION_TTL) -> DataFrame:
+    """Per UTC day on which sessions start, how many there are and how many reach each step of ``path``.
+
+    A step counts once it follows all earlier ones; other events may lie between.  Columns: ``day``,
+    ``sessions`` and ``reached_<n>`` for the n-th step.  Every step needs only the place where each session
+    reached the one before, so no session is ever gathered in one task.
+    """
+    checkpoint_dir(events.sparkSession)
+    session = ["user_id", "session_start"]
+    ordered = (assign_sessions(distinct_events(events), ttl)
+               .select(*session, "event_type", F.struct("ts", "event_id").alias("place")).checkpoint())
+    depth = ordered.select(*session).distinct().withColumn("steps", F.lit(0))
+    reached = None
+    for steps, kind in enumerate(path, 1):
+        rows = ordered.filter(F.col("event_type") == kind)
+        if reached is not None:
+            rows = rows.join(reached, session).filter(F.col("place") > F.col("reached"))
+        reached = rows.groupBy(*session).agg(F.min("place").alias("reached"))
+        depth = depth.unionByName(reached.select(*session, F.lit(steps).alias("steps")))
+    deepest = depth.groupBy(*session).agg(F.max("steps").alias("steps"))
+    return (deepest.groupBy(utc_date("session_start").alias("day"))
+            .agg(F.count("*").alias("sessions"), *[F.count_if(F.col("steps") >= n).alias(f"reached_{n}") for n in range(1, len(path) + 1)]))
+
+
+PAYMENTS_OUTSIDE_SESSIONS_SQL = """
+WITH p AS (SELECT DISTINCT txn_id, user_id, ts FROM payments), e AS (SELECT DISTINCT user_id, ts AS event_ts FROM app_events)
+SELECT txn_id, p.user_id, ts, event_ts AS last_event_ts
+FROM p ASOF LEFT JOIN e ON p.user_id = e.user_id AND p.ts >= e.event_ts
+WHERE event_ts IS NULL OR ts - event_ts > INTERVAL 30 MINUTE
+"""
+
+SESSION_PATHS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) event_id, user_id, ts, event_type FROM app_events),
+marked AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTE, true) AS starts FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)),
+s AS (SELECT *, sum(starts::int) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS session FROM marked),
+joined AS (
+    SELECT user_id, session, min(ts) AS start,
+           regexp_replace(string_agg(CASE event_type WHEN 'login' THEN 'l' WHEN 'qr_scan' THEN 'q' WHEN 'payment' THEN 'p' ELSE '' END,
+                                     '' ORDER BY ts, event_id), '^[^l]*', '') AS path
+    FROM s GROUP BY user_id, session)
+SELECT CAST(start AS DATE) AS day, count(*) AS sessions, count(*) FILTER (WHERE path LIKE 'l%') AS reached_login,
+       count(*) FILTER (WHERE path LIKE 'l%q%') AS reached_scan, count(*) FILTER (WHERE path LIKE 'l%q%p%') AS reached_payment
+FROM joined GROUP BY day
+"""

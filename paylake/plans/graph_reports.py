@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.operators import graph
+from paylake.operators import graph, groups
 from paylake.sources import tables
 
 
@@ -48,3 +48,17 @@ def account_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_payees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.approx_top_payees(tables.transfers(spark, tables_dir))
+
+
+def _all_transfers(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [tables.transfers(spark, tables_dir), tables.read_table(spark, tables_dir, "instant_transfers")]
+
+
+def return_money_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the wallets between which money can circulate, over both transfer channels."""
+    return groups.return_money_groups(*_all_transfers(spark, tables_dir))
+
+
+def dense_transfer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely every wallet trades with others, over both transfer channels."""
+    return groups.dense_transfer_groups(*_all_transfers(spark, tables_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylake.operators import ledger
+from paylake.operators import ledger, lots
 from paylake.sources import tables
 
 
@@ -45,3 +45,8 @@ def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wrongly_credited_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.wrongly_credited_wallets(tables.transfers(spark, tables_dir), tables.core_ledger(spark, tables_dir))
+
+
+def money_lots_spent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which payments spent which received transfers, oldest money first."""
+    return lots.money_lots_spent(tables.transfers(spark, tables_dir), tables.wallets(spark, tables_dir))

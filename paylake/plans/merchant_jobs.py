@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paylake import schemas
 from paylake.operators import merchants as ops
+from paylake.operators import similar_names
 from paylake.session import checkpoint_dir, lake_root
 from paylake.sources import collection, feed, storage, tables
 
@@ -274,3 +275,8 @@ def merchant_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     collection.reload(spark, path, merged.drop("source"))
     return (merged.filter(F.col("tax_id").isNotNull())
             .select("tax_id", "source", "name", "merchant_type", "rating", "monthly_amount"))
+
+
+def same_merchant_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles to review for merging: similar names in one district without a common tax id."""
+    return similar_names.same_merchant_profiles(tables.merchants(spark, tables_dir))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylake.operators import approx, metrics
 from paylake.operators import payments as ops
-from paylake.sources import tables
+from paylake.session import lake_root
+from paylake.sources import storage, tables
 
 
 def _payments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,3 +125,14 @@ def peak_payment_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.weekly_user_retention(_payments(spark, tables_dir))
+
+
+def dashboard_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.dashboard_subtotals(_payments(spark, tables_dir))
+
+
+def payers_of_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one summary of payers per day, then estimate the payers of every period from these alone."""
+    path = f"{lake_root(spark, tables_dir)}/gold/daily_payers"
+    storage.write_counted(approx.daily_payer_summaries(_payments(spark, tables_dir)), path)
+    return approx.payers_of_periods(spark.read.parquet(path))

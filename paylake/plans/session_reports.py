@@ -33,3 +33,14 @@ def approx_session_length_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 
 def daily_session_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_session_conversion(tables.app_events(spark, tables_dir))
+
+
+def payments_outside_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments without an open login session, a sign of a stolen or replayed login."""
+    return ops.payments_outside_sessions(tables.payments(spark, tables_dir), tables.app_events(spark, tables_dir))
+
+
+def session_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how far login sessions get on the way from login over QR scan to payment."""
+    steps = dict(zip(["reached_1", "reached_2", "reached_3"], ["reached_login", "reached_scan", "reached_payment"]))
+    return ops.session_paths(tables.app_events(spark, tables_dir)).withColumnsRenamed(steps)

@@ -14,7 +14,7 @@ import pytest
 from paylake.session import build_session
 
 TABLE_NAMES = ["payments", "transfers", "core_ledger", "wallets", "app_events", "merchants",
-               "merchant_feed"]
+               "merchant_feed", "instant_transfers"]
 
 
 def data_dir(scale: str) -> str:
