@@ -1,12 +1,14 @@
 """Groups of wallets in the transfer graph: where money can return to its sender, and who trades closely.
 
 Both are found by passing small values along the links until nothing changes.  Each round is a join
-and an aggregation over all links at once and is stored as a reliable checkpoint, so neither a large
+and an aggregation over all links at once and is stored in the shared checkpoint folder, so neither a large
 group nor a wallet with many partners has to fit in one task.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +18,23 @@ from paylake.session import checkpoint_dir
 MAX_ROUNDS = 1_000
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows from a table in the session's checkpoint folder.
+
+    Unlike a checkpoint, a table tells its true size.  Sizes estimated from earlier rounds multiply with
+    every join, which soon slows down planning.
+    """
+    spark = rows.sparkSession
+    path = f"{checkpoint_dir(spark)}/rounds-{uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _settled(step, rows: DataFrame, progress, what: str) -> DataFrame:
     """Apply ``step`` until ``progress(rows)``, one number, stays the same."""
     before = progress(rows)
     for _ in range(MAX_ROUNDS):
-        rows = step(rows).checkpoint()
+        rows = _stored(step(rows))
         now = progress(rows)
         if now == before:
             return rows
@@ -36,9 +50,16 @@ def _on_both(links: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
 
 
 def _trimmed(links: DataFrame) -> DataFrame:
-    """Leave out links that start at a node nobody leads to or end at one that leads nowhere."""
-    on = links.select("part", F.col("src").alias("node")).intersect(links.select("part", F.col("dst").alias("node")))
-    return _on_both(links, on, "left_semi")
+    """Leave out links that start where none ends or end where none starts, while a tenth of them goes."""
+    before = links.count()
+    while before:
+        on = links.select("part", F.col("src").alias("node")).intersect(links.select("part", F.col("dst").alias("node")))
+        links = _stored(_on_both(links, on, "left_semi"))
+        now = links.count()
+        if now > 0.9 * before:
+            break
+        before = now
+    return links
 
 
 def _least_source(links: DataFrame) -> DataFrame:
@@ -46,39 +67,51 @@ def _least_source(links: DataFrame) -> DataFrame:
     def step(known: DataFrame) -> DataFrame:
         along = (links.join(known.select("part", F.col("node").alias("src"), "least"), ["part", "src"])
                  .select("part", F.col("dst").alias("node"), "least"))
-        nearer = known.unionByName(along).groupBy("part", "node").agg(F.min("least").alias("least")).checkpoint()
+        nearer = _stored(known.unionByName(along).groupBy("part", "node").agg(F.min("least").alias("least")))
         # What leads to a node's source leads to the node: long chains settle in few rounds.
         sources = nearer.select("part", F.col("node").alias("least"), F.col("least").alias("further"))
         return nearer.join(sources, ["part", "least"], "left").select("part", "node", F.coalesce("further", "least").alias("least"))
 
-    nodes = links.select("part", F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("least", F.col("node")).checkpoint()
-    return _settled(step, nodes, lambda known: known.agg(F.sum(F.col("least").cast("decimal(38,0)"))).first()[0], "the sources")
+    nodes = links.select("part", F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("least", F.col("node"))
+    return _settled(step, _stored(nodes), lambda known: known.agg(F.sum(F.col("least").cast("decimal(38,0)"))).first()[0], "the sources")
 
 
 def cyclic_groups(links: DataFrame) -> DataFrame:
-    """Strongly connected groups of two or more nodes: ``part, node, group_id`` (the group's smallest node).
+    """Strongly connected groups of two or more nodes: ``part, node, group_id, group_size``.
+
+    ``links`` has ``part, src, dst``, the nodes as bigint; each part is a graph of its own, and a group's id
+    is its smallest node.  Every node learns the smallest node that leads to it, and among nodes that
+    share it, the smallest it leads to; where both agree, the node is in that node's group.  Such
+    groups are taken out and the rest is searched again (forward-backward colouring, Orzan, "On
+    Distributed Verification and Verified Distribution", 2004).
 
-    ``links`` has ``part, src, dst``; each part is a graph of its own.  Every node learns the smallest
-    node that leads to it, and among nodes that share it, the smallest it leads to; where both agree,
-    the node is in that node's group.  Such groups are taken out and the rest is searched again
-    (forward-backward colouring, Orzan, "On Distributed Verification and Verified Distribution", 2004).
+    Nodes are compared by a hash that no two share (xxhash64 maps 64-bit integers one to one), so that
+    chains of ascending numbers take no longer than others.
     """
-    checkpoint_dir(links.sparkSession)
-    left = links.filter(F.col("src") != F.col("dst")).select("part", "src", "dst").distinct().checkpoint()
-    found = left.select("part", F.col("src").alias("node"), F.col("src").alias("group_id")).limit(0)
+    ends = [F.xxhash64(F.col(end).cast("bigint")).alias(end) for end in ("src", "dst")]
+    named = _stored(links.filter(F.col("src") != F.col("dst")).select("part", "src", "dst").distinct())
+    left = _stored(named.select("part", *ends))
+    found = None
     for _ in range(MAX_ROUNDS):
-        left = _settled(_trimmed, left, DataFrame.count, "the trimming")
+        left = _trimmed(left)
         if left.isEmpty():
-            return found
+            break
         forward = _least_source(left)
-        ends = [forward.select("part", F.col("node").alias(end), F.col("least").alias(f"{end}_least")) for end in ("src", "dst")]
-        left = (left.join(ends[0], ["part", "src"]).join(ends[1], ["part", "dst"]).filter("src_least = dst_least")
-                .select("part", "src", "dst").checkpoint())
+        for end in ("src", "dst"):
+            left = left.join(forward.select("part", F.col("node").alias(end), F.col("least").alias(f"{end}_least")), ["part", end])
+        left = _stored(left.filter("src_least = dst_least").select("part", "src", "dst"))
         backward = _least_source(left.select("part", F.col("dst").alias("src"), F.col("src").alias("dst")))
-        grouped = forward.join(backward, ["part", "node", "least"]).select("part", "node", F.col("least").alias("group_id")).checkpoint()
-        found = found.unionByName(grouped)
-        left = _on_both(left, grouped, "left_anti").checkpoint()
-    raise RuntimeError(f"groups were left after {MAX_ROUNDS} rounds")
+        grouped = _stored(forward.join(backward, ["part", "node", "least"]))
+        found = grouped if found is None else found.unionByName(grouped)
+        left = _stored(_on_both(left, grouped, "left_anti"))
+    else:
+        raise RuntimeError(f"groups were left after {MAX_ROUNDS} rounds")
+    if found is None:
+        return named.select("part", F.col("src").alias("node"), F.col("src").alias("group_id"), F.lit(0).cast("bigint").alias("group_size")).limit(0)
+    names = named.select("part", F.explode(F.array("src", "dst")).alias("name")).distinct().withColumn("node", F.xxhash64(F.col("name").cast("bigint")))
+    members = _stored(found.join(names, ["part", "node"]).select("part", "least", F.col("name").alias("node")))
+    groups = members.groupBy("part", "least").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    return members.join(groups.filter("group_size > 1"), ["part", "least"]).select("part", "node", "group_id", "group_size")
 
 
 def return_money_groups(*transfers: DataFrame) -> DataFrame:
@@ -90,10 +123,7 @@ def return_money_groups(*transfers: DataFrame) -> DataFrame:
     links = [t.select(utc_date("ts").alias("part"), F.col("payer_id").alias("src"), F.col("payee_id").alias("dst")) for t in transfers]
     for more in links[1:]:
         links[0] = links[0].unionByName(more)
-    groups = cyclic_groups(links[0])
-    sizes = groups.groupBy("part", "group_id").agg(F.count("*").alias("group_size"))
-    return (groups.join(sizes.filter("group_size > 1"), ["part", "group_id"])
-            .select(F.col("part").alias("day"), F.col("node").alias("account_id"), "group_id", "group_size"))
+    return cyclic_groups(links[0]).select(F.col("part").alias("day"), F.col("node").alias("account_id"), "group_id", "group_size")
 
 
 def dense_transfer_groups(*transfers: DataFrame) -> DataFrame:
@@ -105,14 +135,13 @@ def dense_transfer_groups(*transfers: DataFrame) -> DataFrame:
     agree (Montresor et al., "Distributed k-Core Decomposition", 2013).  A wallet's partners are counted
     by their value first, so a collector with very many is a few hundred rows.
     """
-    checkpoint_dir(transfers[0].sparkSession)
     pairs = [t.filter("payer_id <> payee_id").select(F.inline(F.array(
         F.struct(F.col("payer_id").alias("account_id"), F.col("payee_id").alias("partner")),
         F.struct(F.col("payee_id").alias("account_id"), F.col("payer_id").alias("partner"))))) for t in transfers]
     for more in pairs[1:]:
         pairs[0] = pairs[0].unionByName(more)
-    links = pairs[0].distinct().checkpoint()
-    partners = links.groupBy("account_id").agg(F.count("*").alias("partners")).checkpoint()
+    links = _stored(pairs[0].distinct())
+    partners = _stored(links.groupBy("account_id").agg(F.count("*").alias("partners")))
     at_least = Window.partitionBy("account_id").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def step(known: DataFrame) -> DataFrame:

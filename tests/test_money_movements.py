@@ -116,7 +116,7 @@ def test_groups_of_random_graphs(spark):
     found = groups.cyclic_groups(spark.createDataFrame(sorted(links), "part int, src bigint, dst bigint"))
     got = collections.Counter((r.part, r.group_id) for r in found.collect())
     want = collections.Counter((part, least) for part, _, least, _ in _plain_groups({x for x in links if x[1] != x[2]}))
-    assert {k: n for k, n in got.items() if n > 1} == want
+    assert got == want
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
