@@ -88,7 +88,7 @@ def build_silver(spark: SparkSession, layers: Layers) -> dict:
                              F.count_if(rules.is_valid()).alias("silver_rows"))
     # Rebalancing on the partition column lets AQE cut large dates into files of the advisory
     # size and merge small ones, instead of every task writing a file for every date it saw.
-    (ops.silver_transform(counted).hint("rebalance", "txn_date")
+    (ops.silver_transform(counted).withColumn("txn_date", storage.to_partition("txn_date")).hint("rebalance", "txn_date")
      .write.mode("overwrite").partitionBy("txn_date").parquet(layers.silver))
     counts = obs.get
     result = {"bronze_rows": int(counts["bronze_rows"]), "silver_rows": int(counts["silver_rows"])}
@@ -100,7 +100,7 @@ def build_silver(spark: SparkSession, layers: Layers) -> dict:
 def read_silver(spark: SparkSession, layers: Layers) -> DataFrame:
     """Silver as stored; txn_date comes back from the partition folders as text."""
     return (spark.read.schema(schemas.SILVER).option("basePath", layers.silver).parquet(layers.silver)
-            .select(*schemas.SILVER.fieldNames()))
+            .withColumn("txn_date", storage.from_partition("txn_date")).select(*schemas.SILVER.fieldNames()))
 
 
 def build_gold(spark: SparkSession, layers: Layers, k: int = metrics.TOP_DISTRICTS) -> dict:
@@ -180,6 +180,8 @@ def payment_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _rewrite_dates(spark: SparkSession, content: DataFrame, path: str, touched: DataFrame, schema) -> int:
     """Replace the given txn_date partitions of ``path`` with ``content`` (already cut from
     its lineage); a touched date without rows is overwritten with an empty file set."""
+    content = content.withColumn("txn_date", storage.to_partition("txn_date"))
+    touched = touched.select(storage.to_partition("txn_date"))
     written = storage.write_counted(content.hint("rebalance", "txn_date"), path, mode="overwrite",
                                     partition_by=["txn_date"], dynamic=True)
     emptied = touched.join(content.select("txn_date").distinct(),
@@ -199,7 +201,8 @@ def refresh_daily_dashboard(payments: DataFrame, path: str, dates: list[str] | N
     source = payments if dates is None else payments.filter(F.col("txn_date").isin(list(dates)))
     ranked = metrics.daily_top_districts(source, k)
     if dates is None:
-        return storage.write_counted(ranked, path, mode="overwrite", partition_by=["txn_date"])
+        dated = ranked.withColumn("txn_date", storage.to_partition("txn_date"))
+        return storage.write_counted(dated, path, mode="overwrite", partition_by=["txn_date"])
     spark = payments.sparkSession
     checkpoint_dir(spark)
     asked = spark.createDataFrame([(d,) for d in dates], "txn_date string")
@@ -210,7 +213,7 @@ def read_daily_dashboard(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.option("basePath", path).schema(
         "district string, rank int, txn_count bigint, total_amount double, avg_ticket double, "
         "merchant_txn_count bigint, txn_date string").parquet(path)
-        .select("txn_date", "district", "rank", "txn_count", "total_amount", "avg_ticket", "merchant_txn_count"))
+        .select(storage.from_partition("txn_date"), "district", "rank", "txn_count", "total_amount", "avg_ticket", "merchant_txn_count"))
 
 
 def daily_dashboard_refresh(spark: SparkSession, tables_dir: str, dates: list[str] | None = None,
@@ -238,7 +241,8 @@ def _stored_versions(spark: SparkSession, path: str) -> DataFrame:
     done = _deliveries(spark, path)
     finished = done.agg(F.max("_delivery")).first()[0] or 0
     last = done.groupBy(F.col("txn_date").alias("_date")).agg(F.max("_delivery").alias("_last"))
-    rows = storage.read_parquet_or_empty(spark, f"{path}/rows", STORED_VERSIONS).filter(F.col("_delivery") <= finished)
+    rows = (storage.read_parquet_or_empty(spark, f"{path}/rows", STORED_VERSIONS).filter(F.col("_delivery") <= finished)
+            .withColumn("txn_date", storage.from_partition("txn_date")))
     return rows.join(last, F.col("txn_date").eqNullSafe(F.col("_date")) & (F.col("_delivery") == F.col("_last")), "left_semi")
 
 
@@ -273,7 +277,8 @@ def upsert_silver(spark: SparkSession, path: str, batch: DataFrame) -> dict:
     content = (ops.silver_transform(merged.filter("_valid")).withColumn("_valid", F.lit(True))
                .unionByName(merged.filter("not _valid"), allowMissingColumns=True))
     delivery = (_deliveries(spark, path).agg(F.max("_delivery")).first()[0] or 0) + 1
-    (content.select(*schemas.SILVER.fieldNames(), "_valid").hint("rebalance", "txn_date")
+    (content.select(*schemas.SILVER.fieldNames(), "_valid").withColumn("txn_date", storage.to_partition("txn_date"))
+     .hint("rebalance", "txn_date")
      .write.mode("overwrite").partitionBy("_valid", "txn_date").parquet(f"{path}/rows/_delivery={delivery}"))
     _switch_dates(spark, path, touched, delivery)
     return {"delivery": delivery, "dates_rewritten": touched.count()}

@@ -19,22 +19,39 @@ from paylake import schemas
 from paylake.sources import storage
 
 ID_HEX_DIGITS = 24
+#: Spark parses JSON text of up to 128 MiB, less what its own form of the document adds.
+MAX_WHOLE_FILE = 100 << 20
 
 
 def read_json_documents(spark: SparkSession, files: str, arrays: bool = False) -> DataFrame:
     """The documents of JSON files as text: ``_source_file`` and ``doc``, one row a document.
 
-    JSON Lines (one document per line) is the form to use at scale: each file splits across
-    tasks.  A file that holds one array of documents over several lines needs ``arrays=True`` and is
-    read whole by one task.  Text that is no such array comes back as one row, so that the
-    checks of :mod:`paylake.sources.feed` can set it aside.
+    Files with one document per line are the form to use at scale: each splits across tasks.  With
+    ``arrays=True`` a file may hold an array of documents.  If every document has a line of its own,
+    such a file splits as well; otherwise one task reads it whole, and one above ``MAX_WHOLE_FILE``
+    bytes raises an error.  Text that is no such array comes back as one row, so that the checks of
+    :mod:`paylake.sources.feed` can set it aside.
     """
-    text = spark.read.text(files, wholetext=arrays).select(F.col("_metadata.file_path").alias("_source_file"),
-                                                           F.col("value").alias("doc"))
+    def read(paths, whole: bool) -> DataFrame:
+        return spark.read.text(paths, wholetext=whole).select(F.col("_metadata.file_path").alias("_source_file"), F.col("value").alias("doc"))
+
     if not arrays:
-        return text.filter(F.trim("doc") != "")
-    elements = F.try_variant_get(F.try_parse_json("doc"), "$", "array<variant>")
-    return text.select("_source_file", F.explode(F.coalesce(F.transform(elements, lambda e: F.to_json(e)), F.array("doc"))).alias("doc"))
+        return read(files, False).filter(F.trim("doc") != "")
+    # Brackets and commas of the array stand at the ends of its lines.
+    lines = read(files, False).select("_source_file", F.regexp_replace(F.regexp_replace("doc", r"^\s*\[?\s*", ""), r"\s*[,\]]?\s*$", "").alias("doc"),
+                                      F.col("doc").rlike(r"^\s*\[").alias("opens"), F.col("doc").rlike(r"\]\s*$").alias("closes"))
+    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json("doc")).startswith("OBJECT"), F.lit(False))
+    by_line = (F.count_if((F.col("doc") != "") & ~is_object) == 0) & (F.count_if("opens") == F.count_if("closes"))
+    # Names of files, not their content: only those that have to be read whole.
+    others = [r[0] for r in lines.groupBy("_source_file").agg(by_line.alias("by_line")).filter("NOT by_line").collect()]
+    lines = lines.filter("doc <> ''").select("_source_file", "doc")
+    if not others:
+        return lines
+    parsed = F.try_parse_json(F.when(F.octet_length("doc") <= MAX_WHOLE_FILE, F.col("doc")).otherwise(F.raise_error(F.concat(
+        F.lit("put each document on a line of its own; too large to read whole: "), "_source_file"))))
+    elements = F.transform(F.try_variant_get(parsed, "$", "array<variant>"), lambda e: F.to_json(e))
+    whole = read(others, True).select("_source_file", F.explode(F.coalesce(elements, F.array("doc"))).alias("doc"))
+    return lines.filter(~F.col("_source_file").isin(others)).unionByName(whole)
 
 
 def conform(df: DataFrame) -> DataFrame:

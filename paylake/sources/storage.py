@@ -7,7 +7,7 @@ write itself with an ``Observation`` instead of a second scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,19 @@ def folder_name(value) -> str:
     return "".join(f"%{ord(c):02X}" if c in '"#%\'*/:=?\\\x7f{[]^' or ord(c) < 32 else c for c in str(value))
 
 
+#: Stands for the empty text in the names of partition folders, where Spark would read it as null.
+EMPTY_TEXT = "(empty text)"
+
+
+def to_partition(column: str) -> Column:
+    """A text as a partition value; :func:`from_partition` gives it back, the empty text included."""
+    return F.when(F.col(column) == "", EMPTY_TEXT).otherwise(F.col(column)).alias(column)
+
+
+def from_partition(column: str) -> Column:
+    return F.when(F.col(column) == EMPTY_TEXT, "").otherwise(F.col(column)).alias(column)
+
+
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None,
                   dynamic: bool = False) -> int:
     """Write ``df`` as Parquet and return the number of rows written, counted during the write."""

@@ -108,3 +108,22 @@ def test_upsert_remembers_a_newer_invalid_version(spark, tmp_path):
     assert [r.txn_id for r in m.read_merged_silver(spark, path).collect()] == ["T1"]
     m.upsert_silver(spark, path, rows(("T2", "completada", "2025-01-03 09:00:00")))
     assert sorted(r.txn_id for r in m.read_merged_silver(spark, path).collect()) == ["T1", "T2"]
+
+
+def test_payments_with_an_empty_date_are_kept(spark, tmp_path):
+    # Made-up payments whose date is missing, empty or given.
+    raw = spark.createDataFrame([("T1", None), ("T2", ""), ("T3", "2025-01-01")], "txn_id string, txn_date string").selectExpr(
+        "txn_id", "txn_date", "'10:00' AS txn_time", "10.0D AS amount", "'recarga' AS txn_type", "'X' AS district", "'completada' AS status",
+        "'USR1' AS user_id", "false AS is_merchant", "timestamp'2025-01-01' AS ts", "timestamp'2025-01-01' AS ingested_at")
+    layers = m.Layers(str(tmp_path / "layers"))
+    m.load_bronze(raw, layers)
+    m.build_silver(spark, layers)
+    merged, dashboard = str(tmp_path / "merged"), str(tmp_path / "dashboard")
+    m.upsert_silver(spark, merged, raw)
+    m.upsert_silver(spark, merged, raw.filter("txn_id = 'T2'").withColumn("ingested_at", F.expr("ingested_at + INTERVAL 1 HOUR")))
+    m.refresh_daily_dashboard(raw, dashboard)
+    m.refresh_daily_dashboard(raw, dashboard, ["", "2025-01-01"])
+    stored = {"silver": m.read_silver(spark, layers), "merged": m.read_merged_silver(spark, merged), "dashboard": m.read_daily_dashboard(spark, dashboard)}
+    dates = {name: sorted((r.txn_date for r in found.select("txn_date").collect()), key=str) for name, found in stored.items()}
+    every = ["", "2025-01-01", None]
+    assert dates == {"silver": every, "merged": every, "dashboard": every[:2]}  # the dashboard leaves out payments without a date

@@ -121,3 +121,16 @@ def test_monthly_growth_compares_with_latest_earlier_month(spark, tmp_path):
     got = {(r.month, r.district): tuple(r)[2:] for r in sql_views.monthly_district_growth(spark, str(tmp_path)).collect()}
     assert got == {("2025-01", "Lima"): (1, 10.0, None, None), ("2025-03", "Lima"): (1, 25.0, 10.0, 2.5),
                    (None, "Lima"): (1, 7.0, None, None), ("2025-03", None): (1, 2.0, None, None)}
+
+
+def test_arrays_with_a_document_a_line_are_never_read_whole(spark, tmp_path, monkeypatch):
+    docs = [{"name": f"Tienda {k}", "menu": [{"dish": "[a]", "price": 1.5}]} for k in range(500)]
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "a.json").write_text("[\n" + ",\n".join(json.dumps(d) for d in docs) + "\n]\n")
+    (tmp_path / "lines" / "b.json").write_text("[" + json.dumps(docs[0]) + "]")
+    monkeypatch.setattr(collection, "MAX_WHOLE_FILE", 1000)
+    got = collection.read_json_documents(spark, str(tmp_path / "lines"), arrays=True).collect()
+    assert sorted(r.doc for r in got) == sorted(json.dumps(d) for d in [*docs, docs[0]])
+    (tmp_path / "lines" / "c.json").write_text(json.dumps(docs, indent=1))
+    with pytest.raises(Exception, match="too large to read whole"):
+        collection.read_json_documents(spark, str(tmp_path / "lines"), arrays=True).collect()
