@@ -5,32 +5,25 @@ leaves of a last tree.  Up to ``FAN_OUT`` neighbouring nodes have one parent, wh
 their digests.
 
 Digests travel by time-forward processing (Chiang et al., "External-Memory Graph Algorithms", 1995).
-Nodes carry labels that put children before their parents.  Whoever knows a digest sends it to the
-parent's label; a priority queue hands messages out in order of label, so a node has all its
-children's digests when its turn comes.  A sweep in reversed order then sends proofs down: a child's
-proof is its siblings followed by the proof of its parent.
-
-A queue for all nodes outgrows any machine's memory.  Trees are therefore cut into blocks of
-``BLOCK_LEVELS`` levels.  Between blocks, Spark's sorted shuffle is the queue: it keeps the messages on
-disk and delivers them by block.  Within a block, which has ``BLOCK`` leaves at most, it is a heap.
+Nodes carry labels, their level, tree and place, that put children before their parents.  Whoever
+knows a digest sends it to the parent's label, and a priority queue hands messages out in order of
+label, so a node has all its children's digests when its turn comes.  A sweep in reversed order then
+sends proofs down: a child's proof is its siblings followed by the proof of its parent.
+
+The queue has to hold messages for all rows of a dataset, so Spark's shuffle is that queue: it keeps
+the messages on disk and brings those of one label together.  As nodes of a level do not depend on
+each other, one delivery serves a whole level, and no node ever receives more than ``FAN_OUT`` messages.
 """
 
 from __future__ import annotations
 
-from hashlib import sha256
-from heapq import heapify, heappop, heappush
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paylake.llm.corpus import table
 from paylake.session import checkpoint_dir
 
 FAN_OUT = 16
-BLOCK_LEVELS = 3
-BLOCK = FAN_OUT ** BLOCK_LEVELS
 #: Fields of a document that its digest covers, in this order.
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: Of the query's documents, those whose id has a crc32 that this divides are tampered with.
@@ -38,62 +31,7 @@ TAMPERED_EVERY = 5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Left and right siblings, joined, on every level of the way to the root.
-PROOF = T.ArrayType(T.StructType([T.StructField("left", T.StringType()), T.StructField("right", T.StringType())]))
-ARROW_PROOF = pa.list_(pa.struct([("left", pa.string()), ("right", pa.string())]))
-
-
-def digest(text: str) -> str:
-    return sha256(text.encode()).hexdigest()
-
-
-def levels_above(nodes: int) -> int:
-    """Levels above ``nodes`` nodes until one remains, but at most those of a block."""
-    levels = 0
-    while nodes > 1 and levels < BLOCK_LEVELS:
-        nodes, levels = -(-nodes // FAN_OUT), levels + 1
-    return levels
-
-
-class Block:
-    """The part of a tree that lies ``levels`` levels above neighbouring nodes, its leaves.
-
-    A node's label is its last leaf and its level: labels in ascending order visit every node after
-    all nodes below it.
-    """
-
-    def __init__(self, leaves: list[str], levels: int):
-        self.leaves, self.levels = leaves, levels
-        #: Last leaf and digest of the children of every node, by its label and in order of label.
-        self.received: dict[tuple[int, int], list[tuple[int, str]]] = {}
-        self.top = self._send_up()
-
-    def _parent(self, last_leaf: int, level: int) -> tuple[int, int]:
-        width = FAN_OUT ** (level + 1)
-        return min((last_leaf // width + 1) * width, len(self.leaves)) - 1, level + 1
-
-    def _send_up(self) -> str:
-        """Deliver every digest to the node's parent; returns that of the top node."""
-        queue = [(self._parent(at, 0), at, leaf) for at, leaf in enumerate(self.leaves)]
-        heapify(queue)
-        own, nodes = self.leaves[0], sum(-(-len(queue) // FAN_OUT ** level) for level in range(1, self.levels + 1))
-        while len(self.received) < nodes:
-            node = queue[0][0]
-            children = self.received[node] = []
-            while queue and queue[0][0] == node:
-                children.append(heappop(queue)[1:])
-            own = digest("".join(d for _, d in children))
-            heappush(queue, (self._parent(*node), node[0], own))
-        return own
-
-    def proofs(self, above: list[tuple[str, str]]) -> list[list[tuple[str, str]]]:
-        """The proof of every leaf, given that of the top node: the sweep in reversed order."""
-        sent = {(len(self.leaves) - 1, self.levels): above}
-        for node in reversed(self.received):
-            proof = sent.pop(node)
-            digests = [d for _, d in self.received[node]]
-            for at, (last_leaf, _) in enumerate(self.received[node]):
-                sent[last_leaf, node[1] - 1] = [("".join(digests[:at]), "".join(digests[at + 1:])), *proof]
-        return [sent[at, 0] for at in range(len(self.leaves))]
+PROOF = "array<struct<left: string, right: string>>"
 
 
 # ------------------------------------------------------------------ trees over tables
@@ -114,40 +52,37 @@ def numbered(nodes: DataFrame, *order: str) -> DataFrame:
             .drop("_part", "_row", "_shift"))
 
 
-def _block_of(nodes: pa.Table) -> Block:
-    return Block(nodes["leaf"].to_pylist(), levels_above(nodes["size"][0].as_py()))
+def _joined(children: Column) -> Column:
+    return F.array_join(F.transform(children, lambda child: child["leaf"]), "")
 
 
-def _top(nodes: pa.Table) -> pa.Table:
-    nodes = nodes.sort_by("at")
-    first = {name: nodes[name][0].as_py() for name in ("tree", "at", "size")}
-    return pa.table({"tree": [first["tree"]], "at": [first["at"] // BLOCK], "size": [-(-first["size"] // BLOCK)],
-                     "leaf": [_block_of(nodes).top]})
+def _send_up(nodes: DataFrame) -> DataFrame:
+    """The parents of ``nodes``, with the ``children`` they heard from in order; a lone node is its own parent."""
+    sent = F.struct("at", *[c for c in nodes.columns if c not in ("tree", "at", "size")])
+    heard = (nodes.groupBy("tree", F.floor(F.col("at") / FAN_OUT).alias("parent"))
+             .agg(F.array_sort(F.collect_list(sent)).alias("children"), F.first("size").alias("below")))
+    own = F.when(F.col("below") > 1, F.sha2(_joined(F.col("children")), 256)).otherwise(F.col("children")[0]["leaf"])
+    return heard.select("tree", F.col("parent").alias("at"), F.ceil(F.col("below") / FAN_OUT).alias("size"), own.alias("leaf"),
+                        "children", "below")
 
 
 def _raised(nodes: DataFrame) -> list[DataFrame]:
-    """``nodes``, the tops of their blocks, the tops of those, and so on to one node per tree."""
-    found = [nodes]
-    while len(found) == 1 or (found[-1].agg(F.max("size")).first()[0] or 0) > 1:
-        blocks = found[-1].select("tree", "at", "size", "leaf").groupBy("tree", F.floor(F.col("at") / BLOCK))
-        found.append(blocks.applyInArrow(_top, "tree string, at bigint, size bigint, leaf string").checkpoint())
-    return found
-
-
-def _handed_down(levels: list[DataFrame], proofs: DataFrame) -> DataFrame:
-    """The lowest nodes with ``proof`` and ``subroot``, given those of the trees' roots (``tree, at, proof, subroot``)."""
-    def hand_down(nodes: pa.Table, tops: pa.Table) -> pa.Table:
-        nodes = nodes.drop_columns(["block"]).sort_by("at")
-        above = [(step["left"], step["right"]) for step in tops["proof"][0].as_py()]
-        found = [[{"left": left, "right": right} for left, right in proof] for proof in _block_of(nodes).proofs(above)]
-        return (nodes.append_column("proof", pa.array(found, ARROW_PROOF))
-                .append_column("subroot", pa.array([tops["subroot"][0].as_py()] * len(nodes), pa.string())))
-
-    for nodes in reversed(levels[:-1]):
-        schema = T.StructType([*nodes.schema, T.StructField("proof", PROOF), T.StructField("subroot", T.StringType())])
-        blocks = nodes.withColumn("block", F.floor(F.col("at") / BLOCK)).groupBy("tree", "block")
-        above = proofs.select("tree", "at", "proof", "subroot").groupBy("tree", "at")
-        proofs = blocks.cogroup(above).applyInArrow(hand_down, schema)
+    """The levels above ``nodes``, the last with one node for each tree."""
+    levels = [_send_up(nodes).checkpoint()]
+    while (levels[-1].agg(F.max("size")).first()[0] or 0) > 1:
+        levels.append(_send_up(levels[-1].select("tree", "at", "size", "leaf")).checkpoint())
+    return levels
+
+
+def _send_down(levels: list[DataFrame], proofs: DataFrame) -> DataFrame:
+    """The nodes below all levels with ``proof`` and ``subroot``, given those of the roots (``tree, at, proof, subroot``)."""
+    for level in reversed(levels):
+        heard = level.select("tree", "at", "children", "below").join(proofs.select("tree", "at", "proof", "subroot"), ["tree", "at"])
+        step = F.struct(_joined(F.slice("children", 1, F.col("pos"))).alias("left"),
+                        _joined(F.slice("children", F.col("pos") + 2, F.lit(FAN_OUT))).alias("right"))
+        proofs = (heard.select("tree", "children", "below", "proof", "subroot", F.posexplode("children").alias("pos", "child"))
+                  .select("tree", "child.*", F.when(F.col("below") > 1, F.concat(F.array(step), "proof")).otherwise(F.col("proof")).alias("proof"),
+                          "subroot"))
     return proofs
 
 
@@ -155,19 +90,19 @@ def merkle_proofs(leaves: DataFrame, *order: str) -> DataFrame:
     """``leaves`` with ``subroot``, ``root`` and ``proof``.
 
     ``leaves`` has a digest ``leaf``, a text ``tree`` that is never missing, and the columns that
-    ``order`` names; all its columns are kept, beside the node's place ``at`` and the tree's ``size``.
-    Trees are ordered by their text.  ``proof`` lists, from the leaf to the root, the siblings left and
-    right of the node on that level.  An empty table gives an empty result.
+    ``order`` names; all its columns are kept, beside the node's place ``at``.  Trees are ordered by
+    their text.  ``proof`` lists, from the leaf to the root, the siblings left and right of the node on
+    that level.  An empty table gives an empty result.
     """
     checkpoint_dir(leaves.sparkSession)
     levels = _raised(numbered(leaves, *order))
-    subroots = numbered(levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "leaf"), "name").checkpoint()
-    top = _raised(subroots)
+    subroots = levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "leaf")
+    top = _raised(numbered(subroots, "name"))
     root = top[-1].first()
     ends = top[-1].select("tree", "at", F.array().cast(PROOF).alias("proof"), F.lit("").alias("subroot"))
-    starts = _handed_down(top, ends).select(F.col("name").alias("tree"), F.lit(0).cast("bigint").alias("at"), "proof",
-                                            F.col("leaf").alias("subroot"))
-    return _handed_down(levels, starts).withColumn("root", F.lit(root and root["leaf"]).cast("string"))
+    starts = _send_down(top, ends).select(F.col("name").alias("tree"), F.lit(0).cast("bigint").alias("at"), "proof",
+                                          F.col("leaf").alias("subroot")).checkpoint()
+    return _send_down(levels, starts).withColumn("root", F.lit(root and root["leaf"]).cast("string"))
 
 
 # ------------------------------------------------------------------ documents
