@@ -24,6 +24,17 @@ KINDS = [
 BASE_KINDS = ("assign", "access", "hex")
 #: A credential held by more owners than this is a copied example.
 MAX_OWNERS = 3
+#: Pairs of letters that make up most of the words of English, Spanish, German and French.
+WORD_PAIRS = """ab ac ad ag ai al am an ap ar as at ay be ca ce ch ck co ct da de di do ea ec ed ee ei el em en er es et ev ew ey
+fi fo ge gh ha he hi ho ic id ie il im in io ir is it iv ke la ld le li ll lo ma me mi mo na nc nd ne ng ni no ns nt of ol om on
+oo op or os ot ou ow pa pe pl po pr qu ra re ri ro rs rt ry sa sc se sh si so sp ss st su ta te th ti to tr ty ue ui ul un ur us ut
+ve vi wa wh""".split()
+#: Names, paths and file names are made of words: this share of their pairs of letters is listed above.  Of the
+#: pairs of a random string, a fifth are.
+WORDLIKE = 0.65
+#: Random strings have letters all along, unlike dates and numbers with a few.
+LEAST_LETTERS = 0.25
+UUID = "(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 #: A random string of 20 or more characters has many different ones, and either digits or places where
 #: small letters, capitals and digits meet.  A capital that starts a word is no such place.
 LEAST_DISTINCT = 8
@@ -58,11 +69,24 @@ def _spans(rank: int, kind: str, pattern: str, group: int, least: int) -> Column
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
 
 
+def _word_pairs() -> str:
+    """Pattern of a letter that a listed pair starts with; a capital after a small letter starts a new word."""
+    after: dict[str, str] = {}
+    for first, second in WORD_PAIRS:
+        after[first] = after.get(first, "") + second
+    return "|".join(f"{a}(?=[{b}])|{a.upper()}(?=[{b}{b.upper()}])" for a, b in after.items())
+
+
 def _looks_random(value: Column) -> Column:
-    letters = F.split(value, "")
-    mixed = ((F.length(F.regexp_replace(value, "[^0-9]", "")) >= LEAST_DIGITS)
-             | (F.regexp_count(value, F.lit(CHANGE)) >= LEAST_CHANGES))
-    return mixed & value.rlike("[A-Za-z]") & (F.size(F.array_distinct(letters)) >= LEAST_DISTINCT)
+    """True for strings that are no words, names, paths, dates or UUIDs."""
+    rest = F.regexp_replace(value, UUID, "")
+    letters = F.split(rest, "")
+    mixed = ((F.length(F.regexp_replace(rest, "[^0-9]", "")) >= LEAST_DIGITS)
+             | (F.regexp_count(rest, F.lit(CHANGE)) >= LEAST_CHANGES))
+    pairs = F.regexp_count(rest, F.lit("[a-z](?=[a-z])|[A-Z](?=[A-Za-z])"))
+    return (mixed & (F.length(rest) >= KINDS[-1][3]) & (F.size(F.array_distinct(letters)) >= LEAST_DISTINCT)
+            & (F.regexp_count(rest, F.lit("[A-Za-z]")) >= LEAST_LETTERS * F.length(rest))
+            & (F.regexp_count(rest, F.lit(_word_pairs())) < WORDLIKE * F.greatest(pairs, F.lit(1))))
 
 
 def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
