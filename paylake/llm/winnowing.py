@@ -76,7 +76,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
 
     ``hits`` holds the places (from 1) of words inside any occurrence of a benchmark window and
     ``items`` the ids, as text and sorted, of the items whose windows occur.  Missing and empty texts
-    have no words and no hits; items without words never match; repeated rows each get a row.
+    have no words and no hits; items without words never match; those without
+    an id do, but are not listed; repeated rows each get a row.
 
     Only fingerprints are compared across the whole corpus.  Texts are joined with the keys of those
     that share one, and only their matching windows are compared as words.
@@ -114,12 +115,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
              .select("doc_id", "row", F.size("tokens").alias("n_words"),
                      F.explode_outer(candidates).alias("at"))
              .select("doc_id", "row", "n_words", "at.place", "at.size", "at.window"))
-    items = windows.select("size", "window", "item_id")
+    items = windows.select("size", "window", "item_id", F.lit(True).alias("known"))
     covered = F.sequence(F.col("place"), F.col("place") + F.col("size") - 1)
     return (found.join(_sized(items, n_windows), ["size", "window"], "left")
             .groupBy("row").agg(
                 F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
-                F.array_distinct(F.flatten(F.collect_set(F.when(F.col("item_id").isNotNull(), covered)))).alias("hits"),
+                F.array_distinct(F.flatten(F.collect_set(F.when(F.col("known"), covered)))).alias("hits"),
                 F.array_sort(F.collect_set("item_id")).alias("items"))
             .drop("row"))
 
