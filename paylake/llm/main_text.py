@@ -62,9 +62,9 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag in SILENT:
-            self.silent.append(tag)
+            self.silent.append((tag, len(self.open)))
         elif tag in TAG_GROUPS:
-            self.silent.clear()  # a part of the page starts: what stood open was never closed
+            self.silent = [s for s in self.silent if s[0] not in ("head", "title")]  # the page's body starts
             self._close_before(tag)
             self.tags.append(tag)
             self.parents.append(self.open[-1])
@@ -98,13 +98,15 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag in SILENT:
-            if tag in self.silent:
-                del self.silent[self.silent.index(tag):]
+            at = next((k for k, (name, _) in enumerate(self.silent) if name == tag), len(self.silent))
+            del self.silent[at:]
         elif tag in TAG_GROUPS:
             self.fresh = True
             for at in range(len(self.open) - 1, 0, -1):
                 if self.tags[self.open[at]] == tag:
                     del self.open[at:]
+                    # An element ends with the block that it stands in, closed or not.
+                    self.silent = [s for s in self.silent if s[1] <= len(self.open)]
                     break
         elif tag == "a":
             self.links = max(0, self.links - 1)

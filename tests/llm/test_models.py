@@ -128,6 +128,19 @@ def test_main_text_of_a_page(spark, trees):
     assert sorted(r.text for r in got) == ["", "", "", expected, expected]
 
 
+@pytest.mark.parametrize("tag", ["noscript", "template", "button", "textarea", "iframe"])
+def test_silent_elements_stay_silent(trees, tag):
+    words = "Some sentences of an article, long enough to be one. They go on, as sentences do."
+    html = f"<body><article><h1>Title</h1><p>{words}</p><div><{tag}><p>{words} Not shown.</p></{tag}></div><p>{words}</p></article></body>"
+    assert main_text.main_texts([html], trees) == [f"Title\n\n{words}\n\n{words}"]
+
+
+def test_elements_left_open_do_not_silence_the_page(trees):
+    words = "Some sentences of an article, long enough to be one. They go on, as sentences do."
+    html = f"<head><title>T</title><body><article><h1>Title</h1><div><button>Buy</div><p>{words}</p><p>{words}</p></article>"
+    assert main_text.main_texts([html], trees) == [f"Title\n\n{words}\n\n{words}"]
+
+
 def test_labels_of_a_path_enter_the_main_text_once():
     # A chain of nodes: the fourth seems to be main text again, but its parent surely is not.
     kept = main_text.decode([-1, 0, 1, 2], np.array([0.1, 0.9, 0.05, 0.6]))
