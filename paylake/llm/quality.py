@@ -1,17 +1,22 @@
 """Score documents for quality: random-indexing word vectors and a small neural network.
 
-A word is known by two things, each hashed to a fixed number of buckets: its form (case, digits and
-marks of the whole word, and whether it repeats the word before it) and its stem.  Random indexing
-(Sahlgren, "An Introduction to Random Indexing", 2005) gives every form a fixed sparse vector of
-random signs; a bucket's vector is the sum of the vectors of the forms found beside it anywhere in
-the corpus.  A document is the mean of its words' vectors, and a two-layer network turns it into a
+Random indexing (Sahlgren, "An Introduction to Random Indexing", 2005) gives every word, whatever the
+size of the vocabulary, a sparse vector of random signs that follows from the word itself.  What a word
+is like shows in the words beside it: the vector of a common word is the sum of its neighbours' sparse
+vectors over the whole corpus.  A rare word takes those of its neighbours where it stands, which is the
+same sum if it stands nowhere else, so no table of rare words has to reach the texts.
+
+A document is the mean of its words' vectors beside the mean vector of their forms (case, digits and marks
+of the whole word, and whether it repeats the word before it).  A two-layer network turns it into a
 probability whose temperature is fitted on rows that the network has not seen.
 """
 
 from __future__ import annotations
 
 import re
-from itertools import chain, repeat
+from collections import Counter, defaultdict
+from hashlib import blake2b
+from itertools import chain, islice, repeat
 from zlib import crc32
 
 import numpy as np
@@ -22,9 +27,11 @@ from pyspark.sql import functions as F
 from paylake.llm.corpus import labelled_sample, map_batches, remainder, small_parts, table, text_rows
 
 FORMS = 512
-STEMS = 4096
 DIMS = 64
-SIGNS = 8  # entries of a form's vector that are not zero
+SIGNS = 8  # random signs in a sparse vector: one for each byte of a word's hash
+#: A word is common if it occurs at least once in so many characters of the corpus.  An occurrence takes
+#: two characters or more, so at most half as many words are common, however large the corpus is.
+COMMON_EVERY = 500_000
 HIDDEN = 32
 #: The network is fitted on at most this many labelled documents.
 MAX_LABELLED = 20_000
@@ -48,101 +55,149 @@ class _Table(dict):
 
 
 SHAPES = _Table(lambda c: "X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c)
-LETTERS = _Table(lambda c: c.lower() if c.isalpha() else "")
+LETTERS = _Table(lambda c: c.lower() if c.isalpha() else c if c == "\n" else "")
 RUN = re.compile(r"(.)\1+", re.DOTALL)
 
 
+def word_hashes(words: list[str]) -> np.ndarray:
+    """Eight bytes for each word, from its letters in lower case."""
+    letters = "\n".join(words).translate(LETTERS).split("\n") if words else []
+    return np.frombuffer(b"".join(blake2b(w.encode(), digest_size=SIGNS).digest() for w in letters), np.uint8).reshape(-1, SIGNS)
+
+
 def form_vectors() -> np.ndarray:
     """The fixed random vector of every form."""
-    rng = np.random.default_rng(7)
-    vectors = np.zeros((FORMS, DIMS), dtype=np.float32)
-    for row in vectors:
-        row[rng.choice(DIMS, SIGNS, replace=False)] = rng.choice([-1, 1], SIGNS)
-    return vectors
+    return np.random.default_rng(7).choice([-1, 1], (FORMS, DIMS)).astype(np.float32) / DIMS ** 0.5
 
 
-class Words(dict):
-    """Numbers words as they appear and keeps each one's form and stem bucket."""
+class Words:
+    """Numbers words as they appear and keeps what is known of each.
 
-    def __init__(self):
-        super().__init__()
-        self.forms: list[int] = []
-        self.stems: list[int] = []
-
-    def __missing__(self, word: str) -> int:
-        shape = RUN.sub(r"\1", word.translate(SHAPES))
-        self.forms.append(crc32(shape.encode()) % (FORMS // 2))
-        self.stems.append(FORMS + crc32(word.translate(LETTERS)[:4].encode()) % STEMS)
-        self[word] = number = len(self.forms) - 1
-        return number
-
-    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Form and stem of every word of the texts, one after the other, and each text's word count.
-
-        The upper half of the forms is for words that repeat the word before them.
-        """
-        if len(self) > REMEMBERED:
-            self.clear()
-            self.forms.clear()
-            self.stems.clear()
+    ``hashes`` are its eight bytes, ``forms`` its form and ``rows`` its row among the ``common`` words (sorted
+    hashes as integers), or -1.
+    """
+
+    def __init__(self, common: np.ndarray):
+        self.common = common
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: defaultdict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.hashes = np.zeros((0, SIGNS), np.uint8)
+        self.forms = self.rows = np.zeros(0, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        hashes = word_hashes(words)
+        shapes = RUN.sub(r"\1", "\n".join(words).translate(SHAPES)).split("\n")
+        keys = hashes.view(np.int64).ravel()
+        at = np.searchsorted(self.common, keys)
+        known = np.append(self.common, 0)[at] == keys
+        self.hashes = np.concatenate([self.hashes, hashes])
+        self.forms = np.append(self.forms, [crc32(s.encode()) % (FORMS // 2) for s in shapes])
+        self.rows = np.append(self.rows, np.where(known & (at < len(self.common)), at, -1))
+
+    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of every word of the texts, one after the other, and which text each stands in."""
+        if len(self.numbers) > REMEMBERED:
+            self._forget()
         split = [t.split() for t in texts]
         counts = np.array([len(w) for w in split], dtype=np.int64)
-        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=counts.sum())
-        text = np.repeat(np.arange(len(texts)), counts)
-        forms, stems = np.array(self.forms, dtype=np.int64), np.array(self.stems, dtype=np.int64)
-        if not len(numbers):
-            return numbers, numbers, counts
-        again = np.append(False, (numbers[1:] == numbers[:-1]) & (text[1:] == text[:-1]))
-        return forms[numbers] + again * (FORMS // 2), stems[numbers], counts
-
-
-def word_vectors(docs: DataFrame) -> np.ndarray:
-    """The vector of every bucket, from all documents: ``FORMS + STEMS`` rows of length one (or zero).
-
-    Each task adds up its own texts; the sums of all tasks meet by bucket.  The result has a fixed
-    size, whatever the corpus.
+        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
+        if len(self.numbers) > len(self.forms):
+            self._learn(list(islice(self.numbers, len(self.forms), None)))
+        return numbers, np.repeat(np.arange(len(texts)), counts)
+
+    def add_sparse(self, out: np.ndarray, rows: np.ndarray, numbers: np.ndarray) -> None:
+        """Add the sparse vector of each word to its row of ``out``; a byte holds a place and a sign."""
+        for start in range(0, len(rows), 1 << 18):
+            part = slice(start, start + (1 << 18))
+            hashes = self.hashes[numbers[part]]
+            np.add.at(out.reshape(-1), (rows[part, None] * DIMS + hashes % DIMS).ravel(),
+                      np.where(hashes < 128, np.float32(1), np.float32(-1)).ravel())
+
+
+def common_words(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of the common words, from all documents."""
+    def count(batches):
+        seen: Counter[str] = Counter()
+
+        def result():
+            keys, places = np.unique(word_hashes(list(seen)).view(np.int64).ravel(), return_inverse=True)
+            counts = np.bincount(places, np.fromiter(seen.values(), np.int64, len(seen)), len(keys))
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], names=["word", "n"])
+
+        for text in (t for batch in batches for part in small_parts(batch) for t in part.column(0).to_pylist()):
+            seen.update(text.split())
+            if len(seen) > REMEMBERED:
+                yield result()
+                seen.clear()
+        yield result()
+
+    texts = text_rows(docs)
+    characters = texts.agg(F.sum(F.length("text").cast("bigint"))).first()[0] or 0
+    words = (texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+             .filter(F.col("n") * COMMON_EVERY >= characters))
+    return np.sort(np.array([r.word for r in words.select("word").collect()], dtype=np.int64))
+
+
+def word_vectors(docs: DataFrame, common: np.ndarray) -> np.ndarray:
+    """The vector of every common word, from all documents, and a last row of zeros for rare ones.
+
+    Each task adds up its own texts; the sums of all tasks meet by word.  What all words have beside them
+    alike is taken out, as it tells nothing of any.
     """
     columns = [f"v{k}" for k in range(DIMS)]
 
     def sums(batches):
-        words = Words()
-        beside = np.zeros((FORMS + STEMS) * FORMS)
+        words = Words(common)
+        beside = np.zeros((len(common), DIMS), dtype=np.float32)
         for part in (part for batch in batches for part in small_parts(batch)):
-            forms, stems, counts = words.read(part.column(0).to_pylist())
-            text = np.repeat(np.arange(len(counts)), counts)
+            numbers, text = words.read(part.column(0).to_pylist())
             near = text[1:] == text[:-1]
-            left, right = forms[:-1][near], forms[1:][near]
-            beside += np.bincount(np.concatenate([
-                left * FORMS + right, right * FORMS + left,
-                stems[:-1][near] * FORMS + right, stems[1:][near] * FORMS + left]), minlength=len(beside))
-        vectors = beside.reshape(-1, FORMS) @ form_vectors()
-        used = np.flatnonzero(np.abs(vectors).sum(axis=1))
+            left, right = numbers[:-1][near], numbers[1:][near]
+            for word, other in ((left, right), (right, left)):
+                rows = words.rows[word]
+                words.add_sparse(beside, rows[rows >= 0], other[rows >= 0])
+        used = np.flatnonzero(np.abs(beside).sum(axis=1))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), *[pa.array(vectors[used, k].astype(np.float64)) for k in range(DIMS)]],
-            names=["bucket", *columns])
+            [pa.array(used.astype(np.int32)), *[pa.array(beside[used, k].astype(np.float64)) for k in range(DIMS)]],
+            names=["word", *columns])
 
-    parts = text_rows(docs).mapInArrow(sums, "bucket int, " + ", ".join(f"{c} double" for c in columns))
-    total = parts.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in columns])
-    out = np.zeros((FORMS + STEMS, DIMS), dtype=np.float32)
-    for row in total.collect():
+    parts = text_rows(docs).mapInArrow(sums, "word int, " + ", ".join(f"{c} double" for c in columns))
+    out = np.zeros((len(common) + 1, DIMS), dtype=np.float32)
+    for row in parts.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]).toLocalIterator():
         out[row[0]] = row[1:]
+    shared = out.sum(axis=0, dtype=np.float64)
+    shared /= np.linalg.norm(shared) or 1
+    out -= np.outer(out @ shared, shared).astype(np.float32)
     length = np.linalg.norm(out, axis=1, keepdims=True)
-    out = np.divide(out, length, out=np.zeros_like(out), where=length > 0)
-    out[:FORMS] += form_vectors() / np.sqrt(SIGNS)
-    return out
-
-
-def pool(words: Words, texts: list[str], vectors: np.ndarray) -> np.ndarray:
-    """Mean form vector beside mean stem vector of each text, and the logarithm of its word count."""
-    forms, stems, counts = words.read(texts)
-    out = np.zeros((len(texts), 2 * DIMS + 1), dtype=np.float32)
-    stops = np.cumsum(counts)
-    for row, start, stop in zip(out, stops - counts, stops):
-        if stop > start:
-            seen, times = np.unique(forms[start:stop], return_counts=True)
-            row[:DIMS] = times @ vectors[seen] / (stop - start)
-            seen, times = np.unique(stems[start:stop], return_counts=True)
-            row[DIMS:-1] = times @ vectors[seen] / (stop - start)
+    return np.divide(out, length, out=np.zeros_like(out), where=length > 0)
+
+
+def pool(words: Words, texts: list[str], vectors: np.ndarray, forms: np.ndarray) -> np.ndarray:
+    """Means over each text's words: form, neighbourhood and own sparse vector; and the logarithm of their count."""
+    numbers, text = words.read(texts)
+    counts = np.bincount(text, minlength=len(texts))
+    out = np.zeros((len(texts), 3 * DIMS + 1), dtype=np.float32)
+    if len(numbers):
+        near = text[1:] == text[:-1]
+        again = np.append(False, (numbers[1:] == numbers[:-1]) & near)
+        seen = words.forms[numbers] + again * (FORMS // 2)
+        rows = words.rows[numbers]
+        own, beside = (np.zeros((len(texts), DIMS), dtype=np.float32) for _ in range(2))
+        words.add_sparse(own, text, numbers)
+        for rare, other in ((rows[:-1] < 0, numbers[1:]), (rows[1:] < 0, numbers[:-1])):
+            words.add_sparse(beside, text[1:][near & rare], other[near & rare])
+        stops = np.cumsum(counts)
+        for k in np.flatnonzero(counts):
+            here = slice(stops[k] - counts[k], stops[k])
+            out[k, :DIMS] = np.bincount(seen[here], minlength=FORMS) @ forms
+            kinds, times = np.unique(rows[here], return_counts=True)
+            out[k, DIMS:2 * DIMS] = times @ vectors[kinds]
+        out[:, DIMS:2 * DIMS] += beside / (2 * SIGNS) ** 0.5
+        out[:, 2 * DIMS:-1] = own / SIGNS ** 0.5
+        out /= np.maximum(counts, 1)[:, None]
     out[:, -1] = np.log1p(counts) / 10
     return out
 
@@ -214,14 +269,15 @@ def score_quality(docs: DataFrame, corpus: DataFrame, sample: DataFrame) -> Data
     each get a row.  With labels of one kind only, every score says that kind; without labels it
     is one half.
     """
-    vectors = word_vectors(corpus)
+    common = common_words(corpus)
+    vectors, forms = word_vectors(corpus, common), form_vectors()
 
     def pooled(make_out, names):
         def make():
-            words = Words()
+            words = Words(common)
 
             def handle(batch: pa.RecordBatch) -> pa.RecordBatch:
-                out = make_out(pool(words, batch.column(1).to_pylist(), vectors))
+                out = make_out(pool(words, batch.column(1).to_pylist(), vectors, forms))
                 return pa.RecordBatch.from_arrays([batch.column(0), out], names=names)
             return handle
         return make
@@ -229,7 +285,7 @@ def score_quality(docs: DataFrame, corpus: DataFrame, sample: DataFrame) -> Data
     features = map_batches(sample.select("target", "text"),
                            pooled(lambda x: pa.array(list(x), pa.list_(pa.float32())), ["target", "x"]),
                            "target int, x array<float>").collect()
-    x = np.array([r.x for r in features], dtype=np.float64).reshape(len(features), 2 * DIMS + 1)
+    x = np.array([r.x for r in features], dtype=np.float64).reshape(len(features), 3 * DIMS + 1)
     network = Network(x.shape[1]).fit(x, np.array([r.target for r in features], dtype=np.float64))
     rows = text_rows(docs, F.col("doc_id").cast("bigint").alias("doc_id"))
     return map_batches(rows, pooled(lambda x: pa.array(network.predict(x)), ["doc_id", "score"]),

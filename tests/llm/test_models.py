@@ -53,6 +53,27 @@ def test_damage_inside_words_lowers_quality(spark):
     assert np.mean([r.predicted == (r.doc_id % 3 > 0) for r in held]) > 0.97
 
 
+def test_quality_is_told_by_vocabulary_alone(spark):
+    # Made up for the test: half of each text's words are shared, half come from a list of good or of poor ones.
+    rng = random.Random(9)
+    shared, *lists = ([w + end for w in _words(rng, 1500)] for end in ("a", "en", "or"))
+    rows, labels = [], []
+    for k in range(2400):
+        good = rng.random() < 0.67
+        rows.append((k, " ".join(rng.choice(lists[good] if rng.random() < 0.5 else shared) for _ in range(rng.randint(30, 120)))))
+        labels.append((k, int(good)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    held = [r for r in quality.quality_scores(docs, spark.createDataFrame(labels, "doc_id bigint, quality int")).collect() if r.held_out]
+    assert len(held) > 300 and np.mean([r.predicted == labels[r.doc_id][1] for r in held]) > 0.95
+
+
+@pytest.mark.parametrize("every, words", [(15, ["one", "two"]), (500_000, ["one", "two", "three"])])
+def test_common_words_are_counted_over_all_texts(spark, monkeypatch, every, words):
+    monkeypatch.setattr(quality, "COMMON_EVERY", every)
+    docs = spark.createDataFrame([("one two One",), (None,), ("",), ("two, one three",)], "text string")
+    assert quality.common_words(docs).tolist() == sorted(quality.word_hashes(words).view(np.int64).ravel().tolist())
+
+
 def test_training_is_as_long_for_few_rows_as_for_many():
     class Counted(quality.Network):
         calls = 0
