@@ -13,11 +13,8 @@ probability whose temperature is fitted on rows that the network has not seen.
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
-from hashlib import blake2b
-from itertools import chain, islice, repeat
-from zlib import crc32
+from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,107 +35,110 @@ MAX_LABELLED = 20_000
 #: Scores of at least this much count as good.
 THRESHOLD = 0.3
 FOLDS = 5
-#: Words that a task remembers before it starts anew.
-REMEMBERED = 300_000
-
-
-class _Table(dict):
-    """A translation table that works out each character once."""
-
-    def __init__(self, of):
-        super().__init__()
-        self.of = of
-
-    def __missing__(self, code: int) -> str:
-        self[code] = out = self.of(chr(code))
-        return out
-
+#: Words, and rows of vectors, that are worked on at a time.
+CHUNK = 1 << 16
+
+
+@cache
+def characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every code point: whether it is white space, its lower case if it is a letter (else 0), and its shape."""
+    every = np.arange(0x110000, dtype=np.uint32)
+    as_text = every.view("U1")
+    letter = np.char.isalpha(as_text)
+    lower = np.where(letter, np.char.lower(as_text).view(np.uint32), 0)
+    shape = np.where(letter, np.where(np.char.isupper(as_text), ord("X"), ord("x")),
+                     np.where(np.char.isdigit(as_text), ord("9"), every))
+    return np.char.isspace(as_text), lower.astype(np.uint32), shape.astype(np.uint32)
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers over all their bits."""
+    numbers = (numbers + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    numbers = (numbers ^ (numbers >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return numbers ^ (numbers >> np.uint64(32))
+
+
+def _hashed(codes: np.ndarray, word: np.ndarray, words: int) -> np.ndarray:
+    """A 64-bit hash of each word's characters, where ``word`` says whose each is; 0 for words without any."""
+    out = np.zeros(words, dtype=np.uint64)
+    if len(codes):
+        first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        lengths = np.diff(np.append(first, len(word)))
+        place = np.arange(len(word)) - np.repeat(first, lengths)
+        factors = np.cumprod(np.full(lengths.max(), 0x5851F42D4C957F2D, dtype=np.uint64))
+        out[word[first]] = _mixed(np.add.reduceat(_mixed(codes.astype(np.uint64)) * factors[place], first))
+    return out
 
-SHAPES = _Table(lambda c: "X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c)
-LETTERS = _Table(lambda c: c.lower() if c.isalpha() else c if c == "\n" else "")
-RUN = re.compile(r"(.)\1+", re.DOTALL)
 
+def read_words(texts: list[str], with_forms: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word's letters, one after the other, which text each word stands in, and its form.
 
-def word_hashes(words: list[str]) -> np.ndarray:
-    """Eight bytes for each word, from its letters in lower case."""
-    letters = "\n".join(words).translate(LETTERS).split("\n") if words else []
-    return np.frombuffer(b"".join(blake2b(w.encode(), digest_size=SIGNS).digest() for w in letters), np.uint8).reshape(-1, SIGNS)
+    The upper half of the forms is for words that repeat the word before them.
+    """
+    space, lower, shape = characters()
+    codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), dtype=np.uint32)
+    edges = np.flatnonzero(np.diff(space[codes], prepend=True))
+    starts, stops = edges[::2], edges[1::2]
+    text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
+    hashes, forms = np.zeros(len(starts), dtype=np.uint64), np.zeros(len(starts), dtype=np.int64)
+    for k in range(0, len(starts), CHUNK):
+        part = slice(k, k + CHUNK)
+        count = len(starts[part])
+        here = codes[starts[k]:stops[part][-1]]
+        inside = ~space[here]
+        word = (np.cumsum(np.diff(inside, prepend=False) & inside) - 1)[inside]
+        here = here[inside]
+        letters = lower[here]
+        hashes[part] = _hashed(letters[letters > 0], word[letters > 0], count)
+        if with_forms:
+            shapes = shape[here]
+            new = np.append(True, (shapes[1:] != shapes[:-1]) | (word[1:] != word[:-1]))
+            forms[part] = _hashed(shapes[new], word[new], count) % np.uint64(FORMS // 2)
+    if with_forms and len(hashes):
+        forms[1:] += (hashes[1:] == hashes[:-1]) * (text[1:] == text[:-1]) * (FORMS // 2)
+    return hashes, text, forms
 
 
 def form_vectors() -> np.ndarray:
     """The fixed random vector of every form."""
-    return np.random.default_rng(7).choice([-1, 1], (FORMS, DIMS)).astype(np.float32) / DIMS ** 0.5
+    return np.random.default_rng(7).choice([-1, 1], (FORMS, DIMS)).astype(np.float32) / np.float32(DIMS ** 0.5)
 
 
-class Words:
-    """Numbers words as they appear and keeps what is known of each.
+def find_common(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The row of each word among the sorted ``common`` ones; the row after the last for rare words."""
+    if not len(common):
+        return np.zeros(len(hashes), dtype=np.int64)
+    at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+    return np.where(common[at] == hashes, at, len(common))
 
-    ``hashes`` are its eight bytes, ``forms`` its form and ``rows`` its row among the ``common`` words (sorted
-    hashes as integers), or -1.
-    """
 
-    def __init__(self, common: np.ndarray):
-        self.common = common
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers: defaultdict[str, int] = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__
-        self.hashes = np.zeros((0, SIGNS), np.uint8)
-        self.forms = self.rows = np.zeros(0, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        hashes = word_hashes(words)
-        shapes = RUN.sub(r"\1", "\n".join(words).translate(SHAPES)).split("\n")
-        keys = hashes.view(np.int64).ravel()
-        at = np.searchsorted(self.common, keys)
-        known = np.append(self.common, 0)[at] == keys
-        self.hashes = np.concatenate([self.hashes, hashes])
-        self.forms = np.append(self.forms, [crc32(s.encode()) % (FORMS // 2) for s in shapes])
-        self.rows = np.append(self.rows, np.where(known & (at < len(self.common)), at, -1))
-
-    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of every word of the texts, one after the other, and which text each stands in."""
-        if len(self.numbers) > REMEMBERED:
-            self._forget()
-        split = [t.split() for t in texts]
-        counts = np.array([len(w) for w in split], dtype=np.int64)
-        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
-        if len(self.numbers) > len(self.forms):
-            self._learn(list(islice(self.numbers, len(self.forms), None)))
-        return numbers, np.repeat(np.arange(len(texts)), counts)
-
-    def add_sparse(self, out: np.ndarray, rows: np.ndarray, numbers: np.ndarray) -> None:
-        """Add the sparse vector of each word to its row of ``out``; a byte holds a place and a sign."""
-        for start in range(0, len(rows), 1 << 18):
-            part = slice(start, start + (1 << 18))
-            hashes = self.hashes[numbers[part]]
-            np.add.at(out.reshape(-1), (rows[part, None] * DIMS + hashes % DIMS).ravel(),
-                      np.where(hashes < 128, np.float32(1), np.float32(-1)).ravel())
+def add_sparse(out: np.ndarray, rows: np.ndarray, hashes: np.ndarray) -> None:
+    """Add each word's sparse vector to its row of ``out``: every byte of a hash holds a place and a sign."""
+    for start in range(0, len(rows), CHUNK):
+        bits = hashes[start:start + CHUNK, None].view(np.uint8)
+        np.add.at(out.reshape(-1), (rows[start:start + CHUNK, None] * DIMS + bits % DIMS).ravel(),
+                  np.where(bits < 128, np.float32(1), np.float32(-1)).ravel())
 
 
-def common_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the common words, from all documents."""
-    def count(batches):
-        seen: Counter[str] = Counter()
+def add_vectors(out: np.ndarray, text: np.ndarray, vectors: np.ndarray, rows: np.ndarray) -> None:
+    """Add the vector of each word's row to its text's row of ``out``."""
+    for start in range(0, len(rows), CHUNK):
+        part = text[start:start + CHUNK]
+        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        out[part[first]] += np.add.reduceat(vectors[rows[start:start + CHUNK]], first, axis=0)
 
-        def result():
-            keys, places = np.unique(word_hashes(list(seen)).view(np.int64).ravel(), return_inverse=True)
-            counts = np.bincount(places, np.fromiter(seen.values(), np.int64, len(seen)), len(keys))
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], names=["word", "n"])
 
-        for text in (t for batch in batches for part in small_parts(batch) for t in part.column(0).to_pylist()):
-            seen.update(text.split())
-            if len(seen) > REMEMBERED:
-                yield result()
-                seen.clear()
-        yield result()
+def common_words(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of the common words, from all documents."""
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, n = np.unique(read_words(batch.column(0).to_pylist())[0], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     texts = text_rows(docs)
-    characters = texts.agg(F.sum(F.length("text").cast("bigint"))).first()[0] or 0
-    words = (texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-             .filter(F.col("n") * COMMON_EVERY >= characters))
-    return np.sort(np.array([r.word for r in words.select("word").collect()], dtype=np.int64))
+    total = texts.agg(F.sum(F.length("text").cast("bigint"))).first()[0] or 0
+    words = (map_batches(texts, lambda: count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+             .filter(F.col("n") * COMMON_EVERY >= total))
+    return np.sort(np.array([r.word for r in words.select("word").collect()], dtype=np.int64).view(np.uint64))
 
 
 def word_vectors(docs: DataFrame, common: np.ndarray) -> np.ndarray:
@@ -150,15 +150,14 @@ def word_vectors(docs: DataFrame, common: np.ndarray) -> np.ndarray:
     columns = [f"v{k}" for k in range(DIMS)]
 
     def sums(batches):
-        words = Words(common)
         beside = np.zeros((len(common), DIMS), dtype=np.float32)
         for part in (part for batch in batches for part in small_parts(batch)):
-            numbers, text = words.read(part.column(0).to_pylist())
+            hashes, text, _ = read_words(part.column(0).to_pylist())
+            rows = find_common(hashes, common)
             near = text[1:] == text[:-1]
-            left, right = numbers[:-1][near], numbers[1:][near]
-            for word, other in ((left, right), (right, left)):
-                rows = words.rows[word]
-                words.add_sparse(beside, rows[rows >= 0], other[rows >= 0])
+            for word, other in ((rows[:-1], hashes[1:]), (rows[1:], hashes[:-1])):
+                used = near & (word < len(common))
+                add_sparse(beside, word[used], other[used])
         used = np.flatnonzero(np.abs(beside).sum(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(used.astype(np.int32)), *[pa.array(beside[used, k].astype(np.float64)) for k in range(DIMS)]],
@@ -166,7 +165,7 @@ def word_vectors(docs: DataFrame, common: np.ndarray) -> np.ndarray:
 
     parts = text_rows(docs).mapInArrow(sums, "word int, " + ", ".join(f"{c} double" for c in columns))
     out = np.zeros((len(common) + 1, DIMS), dtype=np.float32)
-    for row in parts.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]).toLocalIterator():
+    for row in parts.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]).collect():
         out[row[0]] = row[1:]
     shared = out.sum(axis=0, dtype=np.float64)
     shared /= np.linalg.norm(shared) or 1
@@ -175,31 +174,21 @@ def word_vectors(docs: DataFrame, common: np.ndarray) -> np.ndarray:
     return np.divide(out, length, out=np.zeros_like(out), where=length > 0)
 
 
-def pool(words: Words, texts: list[str], vectors: np.ndarray, forms: np.ndarray) -> np.ndarray:
+def pool(texts: list[str], common: np.ndarray, vectors: np.ndarray, forms: np.ndarray) -> np.ndarray:
     """Means over each text's words: form, neighbourhood and own sparse vector; and the logarithm of their count."""
-    numbers, text = words.read(texts)
-    counts = np.bincount(text, minlength=len(texts))
-    out = np.zeros((len(texts), 3 * DIMS + 1), dtype=np.float32)
-    if len(numbers):
-        near = text[1:] == text[:-1]
-        again = np.append(False, (numbers[1:] == numbers[:-1]) & near)
-        seen = words.forms[numbers] + again * (FORMS // 2)
-        rows = words.rows[numbers]
-        own, beside = (np.zeros((len(texts), DIMS), dtype=np.float32) for _ in range(2))
-        words.add_sparse(own, text, numbers)
-        for rare, other in ((rows[:-1] < 0, numbers[1:]), (rows[1:] < 0, numbers[:-1])):
-            words.add_sparse(beside, text[1:][near & rare], other[near & rare])
-        stops = np.cumsum(counts)
-        for k in np.flatnonzero(counts):
-            here = slice(stops[k] - counts[k], stops[k])
-            out[k, :DIMS] = np.bincount(seen[here], minlength=FORMS) @ forms
-            kinds, times = np.unique(rows[here], return_counts=True)
-            out[k, DIMS:2 * DIMS] = times @ vectors[kinds]
-        out[:, DIMS:2 * DIMS] += beside / (2 * SIGNS) ** 0.5
-        out[:, 2 * DIMS:-1] = own / SIGNS ** 0.5
-        out /= np.maximum(counts, 1)[:, None]
-    out[:, -1] = np.log1p(counts) / 10
-    return out
+    hashes, text, seen = read_words(texts, with_forms=True)
+    rows = find_common(hashes, common)
+    form, beside, sparse, own = np.zeros((4, len(texts), DIMS), dtype=np.float32)
+    add_vectors(form, text, forms, seen)
+    add_vectors(beside, text, vectors, rows)
+    add_sparse(own, text, hashes)
+    near = text[1:] == text[:-1]
+    for word, other in ((rows[:-1], hashes[1:]), (rows[1:], hashes[:-1])):
+        rare = near & (word == len(common))
+        add_sparse(sparse, text[1:][rare], other[rare])
+    counts = np.bincount(text, minlength=len(texts))[:, None]
+    means = np.hstack([form, beside + sparse / (2 * SIGNS) ** 0.5, own / SIGNS ** 0.5]) / np.maximum(counts, 1)
+    return np.hstack([means, np.log1p(counts) / 10]).astype(np.float32)
 
 
 class Network:
@@ -273,14 +262,10 @@ def score_quality(docs: DataFrame, corpus: DataFrame, sample: DataFrame) -> Data
     vectors, forms = word_vectors(corpus, common), form_vectors()
 
     def pooled(make_out, names):
-        def make():
-            words = Words(common)
-
-            def handle(batch: pa.RecordBatch) -> pa.RecordBatch:
-                out = make_out(pool(words, batch.column(1).to_pylist(), vectors, forms))
-                return pa.RecordBatch.from_arrays([batch.column(0), out], names=names)
-            return handle
-        return make
+        def handle(batch: pa.RecordBatch) -> pa.RecordBatch:
+            out = make_out(pool(batch.column(1).to_pylist(), common, vectors, forms))
+            return pa.RecordBatch.from_arrays([batch.column(0), out], names=names)
+        return lambda: handle
 
     features = map_batches(sample.select("target", "text"),
                            pooled(lambda x: pa.array(list(x), pa.list_(pa.float32())), ["target", "x"]),

@@ -71,7 +71,20 @@ def test_quality_is_told_by_vocabulary_alone(spark):
 def test_common_words_are_counted_over_all_texts(spark, monkeypatch, every, words):
     monkeypatch.setattr(quality, "COMMON_EVERY", every)
     docs = spark.createDataFrame([("one two One",), (None,), ("",), ("two, one three",)], "text string")
-    assert quality.common_words(docs).tolist() == sorted(quality.word_hashes(words).view(np.int64).ravel().tolist())
+    assert quality.common_words(docs).tolist() == sorted(quality.read_words(words)[0].tolist())
+
+
+def test_words_are_read_like_one_by_one(monkeypatch):
+    monkeypatch.setattr(quality, "CHUNK", 3)
+    texts = ["", "Ab ab, a9b\n-- ÉTÉ", "  ", "été x\u00a0xx " + "long" * 5000, "del&&& in%%%fo"]
+    hashes, text, forms = quality.read_words(texts, with_forms=True)
+    words = [(k, w) for k, t in enumerate(texts) for w in t.split()]
+    assert text.tolist() == [k for k, _ in words]
+    letters = ["".join(c for c in w.lower() if c.isalpha()) for _, w in words]
+    assert len(set(zip(letters, hashes.tolist()))) == len(set(letters)) == len(set(hashes.tolist()))
+    alone = [quality.read_words([w], with_forms=True)[2][0] for _, w in words]
+    again = [k > 0 and words[k][0] == words[k - 1][0] and letters[k] == letters[k - 1] for k in range(len(words))]
+    assert forms.tolist() == [f + quality.FORMS // 2 * a for f, a in zip(alone, again)]
 
 
 def test_training_is_as_long_for_few_rows_as_for_many():
