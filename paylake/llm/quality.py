@@ -124,8 +124,10 @@ def add_vectors(out: np.ndarray, text: np.ndarray, vectors: np.ndarray, rows: np
     """Add the vector of each word's row to its text's row of ``out``."""
     for start in range(0, len(rows), CHUNK):
         part = text[start:start + CHUNK]
-        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        out[part[first]] += np.add.reduceat(vectors[rows[start:start + CHUNK]], first, axis=0)
+        found = vectors[rows[start:start + CHUNK]]
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
+        for first, stop in zip(edges, edges[1:]):
+            out[part[first]] += found[first:stop].sum(axis=0)
 
 
 def common_words(docs: DataFrame) -> np.ndarray:
@@ -178,8 +180,8 @@ def pool(texts: list[str], common: np.ndarray, vectors: np.ndarray, forms: np.nd
     """Means over each text's words: form, neighbourhood and own sparse vector; and the logarithm of their count."""
     hashes, text, seen = read_words(texts, with_forms=True)
     rows = find_common(hashes, common)
-    form, beside, sparse, own = np.zeros((4, len(texts), DIMS), dtype=np.float32)
-    add_vectors(form, text, forms, seen)
+    form = np.bincount(text * FORMS + seen, minlength=len(texts) * FORMS).reshape(-1, FORMS).astype(np.float32) @ forms
+    beside, sparse, own = np.zeros((3, len(texts), DIMS), dtype=np.float32)
     add_vectors(beside, text, vectors, rows)
     add_sparse(own, text, hashes)
     near = text[1:] == text[:-1]
