@@ -3,11 +3,12 @@
 A vector is represented by the order in which it sees a fixed set of pivots, nearest first (Amato and
 Savino, "Approximate Similarity Search in Metric Spaces Using Inverted Files", 2008).  Each pivot has
 an inverted file that lists at what place every vector sees it.  A query reads the files of its own
-nearest pivots, which adds up to the footrule distance between its order and every vector's, and only
-the vectors of the smallest distances are compared exactly.
+nearest pivots, which adds up to the footrule distance between its order and every vector's.  How far
+that is below the distance of unrelated orders tells the angle between them; times the vector's length it
+ranks the vectors by inner product, and only the first of them are compared exactly.
 
-The pivots are the directions of a random orthonormal basis and their opposites: they spread evenly,
-so that few of them tell vectors apart well.  They depend on nothing but the number of dimensions.
+The pivots are the directions of a random orthonormal basis and their opposites: they spread evenly and
+leave no direction out.  They depend on nothing but the number of dimensions.
 
 Every vector is indexed.  Vectors and queries are dealt into blocks of bounded size and every pair of
 blocks is one small task, so a stated query set meets all vectors without a row for each pair.
@@ -25,10 +26,7 @@ from paylake.llm.corpus import table
 NEAREST = 20
 #: A query is a row whose id this divides.
 QUERY_EVERY = 20
-PIVOTS = 128
-#: Nearest pivots that are posted for a vector; all others count as one place further.
-POSTED = 64
-#: Share of a block that is compared exactly, the smallest footrule distances first.
+#: Share of a block that is compared exactly, the first by footrule distance and length.
 RERANKED = 0.1
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 1024
@@ -36,12 +34,12 @@ BLOCK_QUERIES = 1024
 
 def pivots(dims: int) -> np.ndarray:
     """Pivots as rows: opposite pairs of orthonormal directions."""
-    basis = np.linalg.qr(np.random.default_rng(3).normal(size=(dims, dims)))[0][:PIVOTS // 2]
+    basis = np.linalg.qr(np.random.default_rng(3).normal(size=(dims, dims)))[0]
     return np.concatenate([basis, -basis])
 
 
 def places(vectors: np.ndarray, seen: np.ndarray, posted: int) -> np.ndarray:
-    """At what place each vector sees each pivot, from 0; ``posted`` for all that it does not post."""
+    """At what place each vector sees each pivot, from 0; ``posted`` for all but its ``posted`` nearest ones."""
     order = np.argsort(-(vectors @ seen.T), axis=1, kind="stable")
     out = np.full(order.shape, posted, dtype=np.int16)
     np.put_along_axis(out, order[:, :posted], np.arange(posted, dtype=np.int16), axis=1)
@@ -61,20 +59,21 @@ class PermutationIndex:
         kept = np.sort(order[copy <= nearest])
         self.ids, self.vectors = ids[kept], vectors[kept]
         self.pivots = pivots(vectors.shape[1])
-        self.posted = min(POSTED, len(self.pivots) // 2)
-        files = np.ascontiguousarray(places(self.vectors, self.pivots, self.posted).T)
-        # What a query that sees the pivot at place k adds for every vector, for each k.  Pivots that only
-        # the vector posts are covered by the second term, up to the same constant for all vectors.
-        own = np.arange(self.posted, dtype=np.int16)[:, None]
-        self.parts = np.abs(files[:, None, :] - own) + files[:, None, :]
+        self.posted = len(self.pivots) // 2
+        self.files = np.ascontiguousarray(places(self.vectors, self.pivots, self.posted).T)
+        self.lengths = np.linalg.norm(self.vectors, axis=1)
+        # The larger of two places, summed over the query's pivots, grows as the footrule distance does.  This
+        # is its mean over all orders: half of the pivots are posted, the rest are one place further.
+        own = np.arange(self.posted)
+        self.unrelated = (np.maximum(own[:, None], own).sum() + self.posted ** 3) / len(self.pivots)
         self.reranked = max(5 * nearest, int(RERANKED * len(self.ids)))
 
     def search(self, query_id: int, query: np.ndarray, seen: np.ndarray, nearest: int):
         """Ids and inner products of the nearest vectors found, the query's own id left out."""
         near = np.flatnonzero(seen < self.posted)
-        footrule = self.parts[near, seen[near]].sum(axis=0, dtype=np.int16 if self.posted <= 64 else np.int64)
-        tried = (np.argpartition(footrule, self.reranked)[:self.reranked] if self.reranked < len(footrule)
-                 else np.arange(len(footrule)))
+        footrule = np.maximum(self.files[near], seen[near, None]).sum(axis=0, dtype=np.int16 if self.posted <= 181 else np.int32)
+        order = self.lengths * (footrule - self.unrelated)
+        tried = np.argpartition(order, self.reranked)[:self.reranked] if self.reranked < len(order) else np.arange(len(order))
         tried = tried[self.ids[tried] != query_id]
         scores = self.vectors[tried] @ query
         best = np.lexsort((self.ids[tried], -scores))[:nearest]

@@ -202,3 +202,28 @@ def test_neighbours_have_high_recall_and_exact_ties(spark):
     assert hits / (20 * len(found)) >= 0.9
     assert [k for k, _ in found[1000]] == [k for k in range(1001, 1021)]
     assert nearest.nearest_vectors(df.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("dims, spread", [(64, 0), (64, 0.6), (64, 1.0), (128, 0), (384, 0), (384, 0.6)])
+def test_recall_holds_for_all_lengths_and_dimensions(dims, spread):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(4096, dims))
+    points *= np.exp(spread * rng.normal(size=(4096, 1))) / np.linalg.norm(points, axis=1, keepdims=True)
+    assert _recall(points) >= 0.95
+
+
+def test_recall_holds_for_clusters_of_mixed_lengths():
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(10, 96))[rng.integers(0, 10, 4096)] + 0.5 * rng.normal(size=(4096, 96))
+    assert _recall(points * np.exp(0.6 * rng.normal(size=(4096, 1)))) >= 0.9
+
+
+def _recall(points):
+    index = nearest.PermutationIndex(np.arange(len(points)), points, 20)
+    seen = nearest.places(points[:50], index.pivots, index.posted)
+    hits = 0
+    for k in range(50):
+        scores = points @ points[k]
+        scores[k] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(index.search(k, points[k], seen[k], 20)[0]))
+    return hits / 1000
