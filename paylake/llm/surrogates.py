@@ -1,16 +1,18 @@
 """Replace personal data with surrogates of the same kind, format, script and gender.
 
-Emails, phone numbers, card numbers, social security numbers, IP addresses and full names are found by
-pattern.  Each character of a value is moved within its own alphabet (digits, Latin or Cyrillic vowels
+Emails, phone, card and bank account numbers, social security numbers, IP addresses and full names are
+found by pattern.  Each character of a value is moved within its own alphabet (digits, Latin or Cyrillic vowels
 and consonants, by case), as far as a keyed hash of the characters before it says.  Two different
 values of one format first differ at some character, and there they are moved equally far, so their
-surrogates differ too; the same value always gets the same surrogate.  Distinctness and coreference
+surrogates differ too; the same value always gets the same surrogate, in capitals if it is in capitals.  Distinctness and coreference
 therefore hold for the whole corpus without a table of values, and no text is shuffled.  First names
 are moved within the names of their gender and script.
 """
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,9 @@ ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKL
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "phone": r"\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])",
-    "card": r"(?<![0-9A-Za-z])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9A-Za-z])",
+    "national phone": r"(?<![0-9-])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}-)[0-9]{3}-[0-9]{4}(?![0-9-])",
+    "card": r"(?<![0-9A-Za-z])(?:(?:[0-9]{4}[ -]?){3}[0-9]{4}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})(?![0-9A-Za-z])",
+    "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4} ?(?:[0-9]{4} ?){2,6}[0-9]{1,4}(?![0-9A-Za-z])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
     "name": r"(?=[A-ZА-Я])(?<!\p{L})(?:" + "|".join(n for group in FIRST_NAMES for n in group) + r") \p{Lu}\p{Ll}+",
@@ -39,7 +43,8 @@ KINDS = {
 ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 #: A text without any of these holds no value; most texts end here, after one cheap pass.
 HINT = "[0-9@]|" + KINDS["name"]
-DEFAULT_KEY = "change-this-key"
+#: The session setting that holds the key.  Who knows the key can undo every surrogate.
+KEY_SETTING = "paylake.surrogates.secret"
 
 
 #: All alphabets in a row, and for each place where its alphabet starts and how long it is.
@@ -50,7 +55,7 @@ SIZES = [len(a) for a in ALPHABETS for _ in a]
 
 def _far(key: str, before: Column, size: Column | int) -> Column:
     """How far to move what follows ``before``: 0 to ``size - 1``, and never 0 at the start of a value."""
-    digest = F.conv(F.substring(F.sha2(F.concat(F.lit(key), before), 256), 1, 12), 16, 10).cast("bigint")
+    digest = F.conv(F.substring(F.sha2(F.concat(F.lit(key), F.lower(before)), 256), 1, 12), 16, 10).cast("bigint")
     return F.when(before == "", 1 + digest % (size - 1)).otherwise(digest % size)
 
 
@@ -95,17 +100,20 @@ def personal_data(text: Column) -> Column:
 
 
 def surrogate(value: Column, key: str) -> Column:
-    """The surrogate of one detected value.  An email keeps its last label, a phone number its country."""
+    """The surrogate of one detected value.
+
+    An email keeps its last label, a phone or account number its country.
+    """
     tail = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ (-])", 0)
+    country = F.regexp_extract(value, r"^(?:\+[0-9]{1,3}(?=[ (-])|[A-Z]{2}(?=[0-9]))", 0)
     rest = F.substring(value, F.length(country) + 1, F.length(value))
     return (F.when(value.contains("@"), F.concat(_moved(key, F.substring(value, F.lit(1), F.length(value) - F.length(tail))), tail))
-            .when(value.rlike(r"^\p{L}"), _name(key, value))
+            .when(value.rlike(r"^\p{L}+ "), _name(key, value))
             .when(value.rlike(r"^[0-9]+\.[0-9]"), _ip(key, value))
             .otherwise(F.concat(country, _moved(key, rest))))
 
 
-def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text`` and the detected values' count in ``n_replaced``.
 
     A missing text stays missing with a count of 0; rows and other columns stay as they are, but a column
@@ -121,17 +129,27 @@ def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
                     F.size(values).cast("bigint").alias("n_replaced")))
 
 
-def surrogate_collisions(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def surrogate_collisions(docs: DataFrame, key: str) -> DataFrame:
     """Surrogates that stand for more than one value: ``surrogate, originals``.  Empty if all is well."""
     values = docs.select(F.explode(personal_data(F.col("text"))).alias("value")).distinct()
     return (values.groupBy(surrogate(F.col("value"), key).alias("surrogate")).agg(F.count("*").alias("originals"))
             .filter("originals > 1"))
 
 
+def session_key(spark: SparkSession) -> str:
+    """The key of the session's setting; if that is unset, a random one that holds for this session only."""
+    key = spark.conf.get(KEY_SETTING, "")
+    if not key:
+        key = token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
+
+
 def surrogate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced, once no two values share a surrogate."""
     docs = table(spark, tables_dir, "documents")
-    shared = surrogate_collisions(docs).limit(1).count()
+    key = session_key(spark)
+    shared = surrogate_collisions(docs, key).limit(1).count()
     if shared:
         raise ValueError("two values share a surrogate: use another key")
-    return replace_personal_data(docs).select("doc_id", "text", "n_replaced")
+    return replace_personal_data(docs, key).select("doc_id", "text", "n_replaced")
