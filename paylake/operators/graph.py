@@ -31,6 +31,7 @@ TRACE_HOPS = 3
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-10
 PAGERANK_MAX_ROUNDS = 1_000
+LINKS_PER_TASK = 250_000
 TOP_PAYEES = 20
 HEAVY_SHARE = 0.01
 
@@ -304,17 +305,18 @@ def fund_trace(transfers: DataFrame, hops: int = TRACE_HOPS, within: str = RING_
 
 
 def account_pagerank(transfers: DataFrame, damping: float = DAMPING, tolerance: float = PAGERANK_TOLERANCE,
-                     max_rounds: int = PAGERANK_MAX_ROUNDS, checkpoint_every: int = 10) -> DataFrame:
+                     max_rounds: int = PAGERANK_MAX_ROUNDS, checkpoint_every: int = 5) -> DataFrame:
     """PageRank of wallets on money flow: edge payer -> payee weighted by the total amount
     between them; wallets without outgoing money spread their score over all wallets.  The
     graph is the wallets of the transfers between two different wallets.
 
-    Scores sum to 1.  Rounds run until no score moves by more than ``tolerance``.  A round is
-    one Spark job: a join of scores with the normalised edges, a sum per wallet, and, observed
-    on the same pass, the largest change and the score held by wallets without outgoing edges
-    (two numbers for the driver).  Scores are kept in executor storage between rounds and cut
-    from their lineage with a reliable checkpoint every ``checkpoint_every`` rounds, so a lost
-    executor costs at most that many rounds of recomputation.
+    Scores sum to 1.  Rounds run until no score moves by more than ``tolerance``.  The edges are
+    normalised and dealt out by payer once and stay where they are; a round is one Spark job that
+    sends the scores to them, sums what flows to each wallet and observes, on the same pass, the
+    largest change and the score held by wallets without outgoing edges (two numbers for the
+    driver).  Scores are kept in executor storage between rounds and cut from their lineage with a
+    reliable checkpoint every ``checkpoint_every`` rounds, so a lost executor costs at most that
+    many rounds of recomputation.
     """
     from pyspark import StorageLevel
     from pyspark.sql import Observation
@@ -322,39 +324,36 @@ def account_pagerank(transfers: DataFrame, damping: float = DAMPING, tolerance:
     spark = transfers.sparkSession
     checkpoint_dir(spark)
     # Self-transfers move no money between wallets: they are left out of the graph entirely.
-    t = transfers_dedup(transfers).filter(F.col("payer_id") != F.col("payee_id"))
-    weights = (t.groupBy(F.col("payer_id").alias("src"), F.col("payee_id").alias("dst"))
-               .agg(F.sum("amount").cast("double").alias("w")))
-    out_w = weights.groupBy("src").agg(F.sum("w").alias("out"))
-    links = (weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-             .checkpoint())
-    nodes = (t.select(F.col("payer_id").alias("id")).unionByName(t.select(F.col("payee_id").alias("id")))
-             .distinct()
-             .join(out_w.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
-             .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-             .checkpoint())
-    n = nodes.count()
+    weights = (transfers_dedup(transfers).filter(F.col("payer_id") != F.col("payee_id"))
+               .groupBy(F.col("payer_id").alias("src"), F.col("payee_id").alias("dst"))
+               .agg(F.sum("amount").cast("double").alias("w")).checkpoint())
+    # One row per wallet: what it pays out, null if nothing.
+    nodes = (weights.select(F.inline(F.array(F.struct(F.col("src").alias("id"), F.col("w").alias("paid")),
+                                             F.struct(F.col("dst").alias("id"), F.lit(None).cast("double").alias("paid")))))
+             .groupBy("id").agg(F.sum("paid").alias("out")).checkpoint())
+    n, dangling = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("out").isNull())).first()
     if n == 0:
         return spark.createDataFrame([], "account_id bigint, score double")
-    rank = nodes.select("id", "dangling", F.lit(1.0 / n).alias("score")).checkpoint()
-    dangling_mass = rank.filter("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+    # Each wallet also has a link to itself that carries no money but its old score and whether it is dangling.
+    links = (weights.join(nodes.withColumnRenamed("id", "src"), "src")
+             .select("src", "dst", (F.col("w") / F.col("out")).alias("p"), F.lit(None).cast("boolean").alias("dangling"))
+             .unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"),
+                                       F.col("out").isNull().alias("dangling"))))
+    tasks = max(spark.sparkContext.defaultParallelism, (weights.count() + n) // LINKS_PER_TASK)
+    links = links.repartition(tasks, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    rank = nodes.select("id", F.lit(1.0 / n).alias("score")).repartition(tasks, "id")
+    dangling_mass = dangling / n
     cached = None
     for round_no in range(1, max_rounds + 1):
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        # The previous scores are read once: each (wallet, out-edge) row yields the wallet's own
-        # row and one contribution to the payee, summed per wallet.  Reading them twice would
-        # double the plan every round until the next checkpoint.
-        parts = (rank.join(links, rank["id"] == links["src"], "left")
-                 .select(F.inline(F.array(
-                     F.struct(F.col("id").alias("node"), F.col("score").alias("old"),
-                              F.col("dangling").alias("dangling"), F.lit(0.0).alias("inflow")),
-                     F.struct(F.col("dst").alias("node"), F.lit(None).cast("double").alias("old"),
-                              F.lit(None).cast("boolean").alias("dangling"),
-                              (F.col("score") * F.col("p")).alias("inflow")))))
-                 .filter(F.col("node").isNotNull()))
-        new = (parts.groupBy("node")
-               .agg(F.max("old").alias("old"), F.max("dangling").alias("dangling"), F.sum("inflow").alias("inflow"))
-               .select(F.col("node").alias("id"), "dangling", "old",
+        # The previous scores are read once: reading them twice would double the plan every round
+        # until the next checkpoint.  Dealt out like the links, they meet them without another shuffle.
+        new = (links.join(rank.hint("shuffle_hash"), F.col("src") == F.col("id"))
+               .select("dst", "dangling", "p", "score").repartition(tasks, "dst")
+               .groupBy("dst")
+               .agg(F.max(F.when(F.col("dangling").isNotNull(), F.col("score"))).alias("old"),
+                    F.max("dangling").alias("dangling"), F.sum(F.col("score") * F.col("p")).alias("inflow"))
+               .select(F.col("dst").alias("id"), "dangling", "old",
                        (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("score")))
         if round_no % checkpoint_every == 0:
             new = new.checkpoint()
@@ -367,11 +366,12 @@ def account_pagerank(transfers: DataFrame, damping: float = DAMPING, tolerance:
         if cached is not None:
             cached.unpersist()
         cached = new if round_no % checkpoint_every else None
-        rank = new.drop("old")
+        rank = new.select("id", "score")
         result = stats.get
         dangling_mass = result["dangling"]
         if result["change"] <= tolerance:
             break
+    links.unpersist()
     return rank.select(F.col("id").alias("account_id"), "score")
 
 
