@@ -2,7 +2,8 @@
 
 Both are found by passing small values along the links until nothing changes.  Each round is a join
 and an aggregation over all links at once and is stored in the shared checkpoint folder, so neither a large
-group nor a wallet with many partners has to fit in one task.
+group nor a wallet with many partners has to fit in one task.  Tables of wallets are merged with the links, never
+broadcast: they are small as files but not in the memory of Spark's driver.
 """
 
 from __future__ import annotations
@@ -145,10 +146,10 @@ def dense_transfer_groups(*transfers: DataFrame) -> DataFrame:
     at_least = Window.partitionBy("account_id").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def step(known: DataFrame) -> DataFrame:
-        values = (links.join(known.withColumnRenamed("account_id", "partner"), "partner")
+        values = (links.join(known.withColumnRenamed("account_id", "partner").hint("merge"), "partner")
                   .groupBy("account_id", "core").agg(F.count("*").alias("rows")))
         return (values.withColumn("rows", F.sum("rows").over(at_least))
                 .groupBy("account_id").agg(F.max(F.least("core", "rows")).alias("core")))
 
     core = _settled(step, partners.withColumnRenamed("partners", "core"), lambda known: known.agg(F.sum("core")).first()[0], "the cores")
-    return partners.join(core, "account_id").select("account_id", "partners", F.col("core").cast("int").alias("core"))
+    return partners.join(core.hint("merge"), "account_id").select("account_id", "partners", F.col("core").cast("int").alias("core"))

@@ -148,7 +148,7 @@ def test_pagerank_matches_power_iteration(spark):
 def test_pagerank_sends_scores_to_links_that_stay(spark):
     edges = spark.range(40).selectExpr("id AS transfer_id", "id % 7 AS payer_id", "id % 5 AS payee_id",
                                        "CAST(1 AS DECIMAL(18, 2)) AS amount", "timestamp'2025-01-01' AS ts")
-    plan = graph.account_pagerank(edges, max_rounds=1)._jdf.queryExecution().executedPlan().toString()
+    plan = ops.account_pagerank(edges, max_rounds=1)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan  # sorting and sending the links again would be a sort-merge join
 
 

@@ -137,6 +137,15 @@ def test_cores_match_peeling(spark, scale):
     assert_same_rows(got, [(a, len(p), core[a]) for a, p in partners.items()])
 
 
+def _few_transfers(spark):
+    return spark.range(40).selectExpr("id % 7 AS payer_id", "id % 5 AS payee_id", "timestamp'2025-01-01' AS ts")
+
+
+def test_cores_never_broadcast_the_wallets(spark):
+    plan = groups.dense_transfer_groups(_few_transfers(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 # ------------------------------------------------------------------ alerts
 
 def test_alerts_come_while_payments_arrive(spark, tmp_path):
