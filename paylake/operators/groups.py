@@ -46,7 +46,7 @@ def _settled(step, rows: DataFrame, progress, what: str) -> DataFrame:
 def _on_both(links: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
     """Links whose two ends are both among (``left_semi``) or both not among (``left_anti``) the nodes."""
     for end in ("src", "dst"):
-        links = links.join(nodes.select("part", F.col("node").alias(end)), ["part", end], how)
+        links = links.join(nodes.select("part", F.col("node").alias(end)).hint("merge"), ["part", end], how)
     return links.select("part", "src", "dst")
 
 
@@ -54,7 +54,8 @@ def _trimmed(links: DataFrame) -> DataFrame:
     """Leave out links that start where none ends or end where none starts, while a tenth of them goes."""
     before = links.count()
     while before:
-        on = links.select("part", F.col("src").alias("node")).intersect(links.select("part", F.col("dst").alias("node")))
+        ends = links.select("part", F.col("dst").alias("node"))
+        on = links.select("part", F.col("src").alias("node")).join(ends.hint("merge"), ["part", "node"], "left_semi").distinct()
         links = _stored(_on_both(links, on, "left_semi"))
         now = links.count()
         if now > 0.9 * before:
@@ -66,12 +67,12 @@ def _trimmed(links: DataFrame) -> DataFrame:
 def _least_source(links: DataFrame) -> DataFrame:
     """``part, node, least``: the smallest node from which links lead to each node, itself included."""
     def step(known: DataFrame) -> DataFrame:
-        along = (links.join(known.select("part", F.col("node").alias("src"), "least"), ["part", "src"])
+        along = (links.join(known.select("part", F.col("node").alias("src"), "least").hint("merge"), ["part", "src"])
                  .select("part", F.col("dst").alias("node"), "least"))
         nearer = _stored(known.unionByName(along).groupBy("part", "node").agg(F.min("least").alias("least")))
         # What leads to a node's source leads to the node: long chains settle in few rounds.
         sources = nearer.select("part", F.col("node").alias("least"), F.col("least").alias("further"))
-        return nearer.join(sources, ["part", "least"], "left").select("part", "node", F.coalesce("further", "least").alias("least"))
+        return nearer.join(sources.hint("merge"), ["part", "least"], "left").select("part", "node", F.coalesce("further", "least").alias("least"))
 
     nodes = links.select("part", F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("least", F.col("node"))
     return _settled(step, _stored(nodes), lambda known: known.agg(F.sum(F.col("least").cast("decimal(38,0)"))).first()[0], "the sources")
@@ -99,10 +100,11 @@ def cyclic_groups(links: DataFrame) -> DataFrame:
             break
         forward = _least_source(left)
         for end in ("src", "dst"):
-            left = left.join(forward.select("part", F.col("node").alias(end), F.col("least").alias(f"{end}_least")), ["part", end])
+            least = forward.select("part", F.col("node").alias(end), F.col("least").alias(f"{end}_least"))
+            left = left.join(least.hint("merge"), ["part", end])
         left = _stored(left.filter("src_least = dst_least").select("part", "src", "dst"))
         backward = _least_source(left.select("part", F.col("dst").alias("src"), F.col("src").alias("dst")))
-        grouped = _stored(forward.join(backward, ["part", "node", "least"]))
+        grouped = _stored(forward.join(backward.hint("merge"), ["part", "node", "least"]))
         found = grouped if found is None else found.unionByName(grouped)
         left = _stored(_on_both(left, grouped, "left_anti"))
     else:
@@ -110,9 +112,9 @@ def cyclic_groups(links: DataFrame) -> DataFrame:
     if found is None:
         return named.select("part", F.col("src").alias("node"), F.col("src").alias("group_id"), F.lit(0).cast("bigint").alias("group_size")).limit(0)
     names = named.select("part", F.explode(F.array("src", "dst")).alias("name")).distinct().withColumn("node", F.xxhash64(F.col("name").cast("bigint")))
-    members = _stored(found.join(names, ["part", "node"]).select("part", "least", F.col("name").alias("node")))
+    members = _stored(found.join(names.hint("merge"), ["part", "node"]).select("part", "least", F.col("name").alias("node")))
     groups = members.groupBy("part", "least").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return members.join(groups.filter("group_size > 1"), ["part", "least"]).select("part", "node", "group_id", "group_size")
+    return members.join(groups.filter("group_size > 1").hint("merge"), ["part", "least"]).select("part", "node", "group_id", "group_size")
 
 
 def return_money_groups(*transfers: DataFrame) -> DataFrame:

@@ -141,6 +141,11 @@ def _few_transfers(spark):
     return spark.range(40).selectExpr("id % 7 AS payer_id", "id % 5 AS payee_id", "timestamp'2025-01-01' AS ts")
 
 
+def test_return_groups_never_broadcast_the_wallets(spark):
+    plan = groups.return_money_groups(_few_transfers(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_cores_never_broadcast_the_wallets(spark):
     plan = groups.dense_transfer_groups(_few_transfers(spark))._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
