@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake.operators.ledger import MONEY, transfers_dedup
-from paylake.operators.running import latest_before, running_sum
+from paylake.operators.running import latest_before, running_sum, tasks_for
 
 #: Width of the ranges of money by which a wallet's rows are split.
 RANGE = 10_000
@@ -50,7 +50,9 @@ def money_lots_spent(transfers: DataFrame, wallets: DataFrame) -> DataFrame:
     totals = (received.unionByName(spent, allowMissingColumns=True).unionByName(start, allowMissingColumns=True)
               .withColumn("down", -F.col("total")).withColumn("upper", F.col("total"))
               .withColumn("range", F.floor(F.col("down") / RANGE)))
-    stretches = latest_before(totals, "account_id", "range", ["down"], ["upper", "received", "spent"])
+    # A transfer has two rows: one of the wallet that pays and one of the wallet that is paid.
+    stretches = latest_before(totals, "account_id", "range", ["down"], ["upper", "received", "spent"],
+                              tasks_for(transfers, transfers, wallets))
     later = F.col("previous_spent") > F.col("previous_received")
     return (stretches.filter(later & F.col("previous_spent.transfer_id").isNotNull() & F.col("previous_received.transfer_id").isNotNull()
                              & (F.col("previous_upper") > F.col("total")))

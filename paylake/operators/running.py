@@ -21,6 +21,13 @@ from pyspark.sql import functions as F
 from paylake.functions.time import MICROS_PER_DAY, bucket_index
 
 DEFAULT_BUCKET_MICROS = MICROS_PER_DAY
+#: Rows that one task sorts.  More rows make more tasks, so the memory of a task does not grow with the tables.
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks the rows of ``tables`` need.  Counting a stored table reads only its files' footers."""
+    return 1 + sum(t.count() for t in tables) // ROWS_PER_TASK
 
 
 def running_sum(df: DataFrame, key: str, ts: str, order: list[Column], value: str, out: str,
@@ -42,19 +49,21 @@ def running_sum(df: DataFrame, key: str, ts: str, order: list[Column], value: st
             .drop("_bucket", "_local", "_offset"))
 
 
-def latest_before(df: DataFrame, key: str, bucket: str, order: list[str], values: list[str]) -> DataFrame:
+def latest_before(df: DataFrame, key: str, bucket: str, order: list[str], values: list[str], tasks: int) -> DataFrame:
     """Add ``previous_<value>`` for every value: the last one that is not null in an earlier row of ``key``.
 
     Rows are ordered by ``bucket``, then ``order``.  As above, a window covers one bucket of a key, and
-    one small row per bucket carries the values on to the next buckets.
+    one small row per bucket carries the values on to the next buckets.  The rows are dealt over ``tasks``
+    tasks (see :func:`tasks_for`), whatever their size on disk: compressed rows may take ten times the memory.
     """
-    rows = df.withColumn("_order", F.struct(*order))
+    rows = df.repartition(tasks, key, bucket).withColumn("_order", F.struct(*order))
     inner = Window.partitionBy(key, bucket).orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
     local = rows.withColumns({f"_local_{v}": F.last(v, ignorenulls=True).over(inner) for v in values})
     ends = local.groupBy(key, bucket).agg(*[
         F.max_by(v, F.when(F.col(v).isNotNull(), F.col("_order"))).alias(f"_end_{v}") for v in values])
     earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select(key, bucket, *[F.last(f"_end_{v}", ignorenulls=True).over(earlier).alias(f"_carried_{v}") for v in values])
-    found = local.join(carried, [key, bucket]).withColumns(
+    carried = ends.repartition(tasks, key).select(key, bucket, *[
+        F.last(f"_end_{v}", ignorenulls=True).over(earlier).alias(f"_carried_{v}") for v in values])
+    found = local.join(carried.repartition(tasks, key, bucket), [key, bucket]).withColumns(
         {f"previous_{v}": F.coalesce(f"_local_{v}", f"_carried_{v}") for v in values})
     return found.drop("_order", *[f"_{part}_{v}" for part in ("local", "carried") for v in values])

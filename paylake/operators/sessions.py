@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions.time import (MICROS_PER_HOUR, MICROS_PER_SECOND, bucket_index,
                                     parse_interval_micros, utc_date, utc_instant)
-from paylake.operators.running import latest_before
+from paylake.operators.running import latest_before, tasks_for
 from paylake.session import checkpoint_dir
 
 SESSION_TTL = "30 minutes"
@@ -235,13 +235,14 @@ def payments_outside_sessions(payments: DataFrame, events: DataFrame, ttl: str =
     exactly if the user's latest event is no older than that.  Events and payments are put in one order
     per user and hour instead of being compared with each other.
     """
-    seen = events.select("user_id", "ts").distinct().select("user_id", "ts", F.col("ts").alias("event_ts"), F.lit(0).alias("kind"))
-    paid = payments.select("txn_id", "user_id", "ts").distinct().withColumn("kind", F.lit(1))
+    seen = events.select("user_id", "ts", F.col("ts").alias("event_ts"), F.lit(0).alias("kind"))
+    paid = payments.select("txn_id", "user_id", "ts", F.lit(1).alias("kind"))
     rows = paid.unionByName(seen, allowMissingColumns=True).withColumn("hour", bucket_index("ts", BUCKET_MICROS))
-    found = latest_before(rows, "user_id", "hour", ["ts", "kind"], ["event_ts"]).filter("kind = 1")
+    found = latest_before(rows, "user_id", "hour", ["ts", "kind"], ["event_ts"], tasks_for(payments, events)).filter("kind = 1")
     age = F.unix_micros("ts") - F.unix_micros("previous_event_ts")
+    # Copies of a payment share its hour and so its task: dropping them here moves no rows.
     return (found.filter(F.col("previous_event_ts").isNull() | (age > parse_interval_micros(ttl)))
-            .select("txn_id", "user_id", "ts", F.col("previous_event_ts").alias("last_event_ts")))
+            .select("txn_id", "user_id", "ts", "hour", F.col("previous_event_ts").alias("last_event_ts")).distinct().drop("hour"))
 
 
 def session_paths(events: DataFrame, path: tuple[str, ...] = PATH, ttl: str = SESSION_TTL) -> DataFrame:

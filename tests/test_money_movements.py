@@ -12,7 +12,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from paylake.operators import approx, groups, lots, metrics, sessions, similar_names
+from paylake.operators import approx, groups, lots, metrics, running, sessions, similar_names
 from paylake.plans import graph_reports, ledger_reports, merchant_jobs, payment_reports, session_reports
 from paylake.sources import tables
 from paylake.streaming import alerts
@@ -36,6 +36,17 @@ def test_matches_duckdb(spark, scale, query, sql):
     assert_same_rows(got, duckdb_rows(sql, data_dir(scale)), digits=2)
 
 
+def test_more_payments_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_TASK", 1_000, raising=False)
+    at = F.timestamp_seconds(1_735_700_000 + F.col("id") * 300).alias("ts")
+    user = F.concat(F.lit("USR"), F.col("id") % 7).alias("user_id")
+    paid = spark.range(20_000).select(F.col("id").cast("string").alias("txn_id"), user, at)
+    found = sessions.payments_outside_sessions(paid.union(paid), spark.range(10).select(user, at))
+    sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert 19_900 < sum(sizes) <= 20_000
+    assert max(sizes) <= 1_000
+
+
 # ------------------------------------------------------------------ money lots
 
 def _queue(transfers, opening):
