@@ -257,29 +257,38 @@ def read_merged_silver(spark: SparkSession, path: str) -> DataFrame:
     return _stored_versions(spark, path).filter("_valid").select(*schemas.SILVER.fieldNames())
 
 
+def _silver_by_date(merged: DataFrame) -> DataFrame:
+    """Current versions as silver stores them, invalid ones without silver columns, gathered by date.
+
+    Rows are gathered first, so that the added columns are not shuffled.
+    """
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("txn_date", storage.to_partition("txn_date")).hint("rebalance", "txn_date")
+
+    return (ops.silver_transform(gathered(merged.filter("_valid"))).withColumn("_valid", F.lit(True))
+            .unionByName(gathered(merged.filter("not _valid")), allowMissingColumns=True))
+
+
 def upsert_silver(spark: SparkSession, path: str, batch: DataFrame) -> dict:
     """Merge a delivery of payments into a silver table keyed by txn_id.
 
     Per txn_id the version ingested last wins (greatest status text on ties, then the other
     columns); a transaction whose winning version is invalid leaves silver.  That invalid
     current version is stored too, so an older valid version delivered later cannot bring the
-    transaction back.  Only the dates holding an old or a new version of a delivered transaction are
-    written anew, in a folder of the delivery's own; readers switch to it at the end.  A job that
+    transaction back.  Only the dates of delivered rows and of stored versions of their transactions
+    are written anew, in a folder of the delivery's own; readers switch to it at the end.  A job that
     stops before that changes nothing, and rerunning a delivery changes nothing.
     """
     checkpoint_dir(spark)
-    incoming = ops.current_versions(batch.select(*schemas.PAYMENT_COLUMNS)).checkpoint()
+    incoming = batch.select(*schemas.PAYMENT_COLUMNS).checkpoint()
     stored = _stored_versions(spark, path).select(*schemas.PAYMENT_COLUMNS)
-    old_dates = stored.join(incoming.select("txn_id"), "txn_id", "left_semi").select("txn_date")
+    old_dates = stored.join(incoming.select("txn_id").distinct(), "txn_id", "left_semi").select("txn_date")
     touched = old_dates.unionByName(incoming.select("txn_date")).distinct().checkpoint()
     affected = stored.join(touched, stored["txn_date"].eqNullSafe(touched["txn_date"]), "left_semi")
+    # One shuffle picks the current versions among the delivered rows and the stored ones alike.
     merged = ops.current_versions(affected.unionByName(incoming)).withColumn("_valid", rules.is_valid()).checkpoint()
-    content = (ops.silver_transform(merged.filter("_valid")).withColumn("_valid", F.lit(True))
-               .unionByName(merged.filter("not _valid"), allowMissingColumns=True))
     delivery = (_deliveries(spark, path).agg(F.max("_delivery")).first()[0] or 0) + 1
-    (content.select(*schemas.SILVER.fieldNames(), "_valid").withColumn("txn_date", storage.to_partition("txn_date"))
-     .hint("rebalance", "txn_date")
-     .write.mode("overwrite").partitionBy("_valid", "txn_date").parquet(f"{path}/rows/_delivery={delivery}"))
+    _silver_by_date(merged).write.mode("overwrite").partitionBy("_valid", "txn_date").parquet(f"{path}/rows/_delivery={delivery}")
     _switch_dates(spark, path, touched, delivery)
     return {"delivery": delivery, "dates_rewritten": touched.count()}
 

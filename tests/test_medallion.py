@@ -110,6 +110,32 @@ def test_upsert_remembers_a_newer_invalid_version(spark, tmp_path):
     assert sorted(r.txn_id for r in m.read_merged_silver(spark, path).collect()) == ["T1", "T2"]
 
 
+def test_a_delivery_is_compared_once_and_gathered_before_it_grows(spark, tmp_path, monkeypatch):
+    path, compared = str(tmp_path / "silver"), []
+    current_versions = ops.current_versions
+    monkeypatch.setattr(ops, "current_versions", lambda rows: compared.append(1) or current_versions(rows))
+    # Made-up versions of payments: copies, a date that changes or is missing, ties, missing texts and amounts.
+    rows = [("T1", "2025-01-01", "completada", 1.0, 1), ("T1", "2025-01-02", "completada", 2.0, 2), ("T1", "2025-01-02", "completada", 2.0, 2),
+            ("T2", None, "completada", 3.0, 1), ("T2", "2025-01-01", None, 3.0, 1), ("T3", "2025-01-01", "completada", None, 1),
+            ("T4", "2025-01-03", "completada", 4.0, 1), ("T5", "2025-01-03", "completada", 5.0, 5), ("T5", "", "completada", 6.0, 3)]
+    later = [("T4", None, "completada", 7.0, 2), ("T5", "2025-01-04", "completada", 8.0, 4), ("T2", "2025-01-01", "rechazada", 3.0, 2), ("T6", "", "completada", 9.0, 1)]
+
+    def delivery(versions):
+        return spark.createDataFrame(versions, "txn_id string, txn_date string, status string, amount double, hour int").selectExpr(
+            "txn_id", "txn_date", "null AS txn_time", "amount", "null AS txn_type", "null AS district", "status", "'USR1' AS user_id",
+            "null AS is_merchant", "timestamp'2025-01-01' AS ts", "timestampadd(HOUR, hour, timestamp'2025-01-01') AS ingested_at")
+
+    found = []
+    for versions in (rows, later, later, rows[:0]):
+        m.upsert_silver(spark, path, delivery(versions))
+        found.append(sorted((r.txn_id, r.txn_date, r.amount) for r in m.read_merged_silver(spark, path).collect()))
+    assert found[0] == [("T1", "2025-01-02", 2.0), ("T2", None, 3.0), ("T4", "2025-01-03", 4.0), ("T5", "2025-01-03", 5.0)]
+    assert found[1] == found[2] == found[3] == [("T1", "2025-01-02", 2.0), ("T4", None, 7.0), ("T5", "2025-01-03", 5.0), ("T6", "", 9.0)]
+    assert len(compared) == 4
+    plan = m._silver_by_date(delivery(rows).withColumn("_valid", F.col("amount") > 0))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index(" AS fee") < plan.index("Exchange")
+
+
 def test_payments_with_an_empty_date_are_kept(spark, tmp_path):
     # Made-up payments whose date is missing, empty or given.
     raw = spark.createDataFrame([("T1", None), ("T2", ""), ("T3", "2025-01-01")], "txn_id string, txn_date string").selectExpr(
