money_lots_spent: shuffle running totals once and without a balance join

Symptom: tracing which payment spent which received transfer shuffled about 15 times as many bytes as it read.
Evidence: all running totals were computed and shuffled twice, because a null check on one side of a join made equal inputs look different; they carried three copies of each total, and every transfer was shuffled once more to fetch its wallet's opening balance.
Fix: the null check is stated before the totals are used twice, so one shuffle serves both uses. An opening balance is now the first row of its wallet's running total, which needs no join, and each total is carried once.
Effect: at 1 GB of input CPU 687 -> 524 s, shuffle 1.98 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.29 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 230 -> 201 MB; at 6 GB of input CPU 2418 -> 1990 s, shuffle 13.67 -> 8.98 GB, spill 0.05 -> 0.00 GB, read 2.39 -> 1.74 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 1376 -> 705 MB; with hot keys, at 1 GB of input CPU 686 -> 560 s, shuffle 1.88 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.28 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 230 -> 151 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paylake.functions.time import utc_instant
 from paylake.operators.ledger import MONEY, transfers_dedup
 from paylake.operators.running import latest_before, running_sum, tasks_for
 
@@ -19,16 +20,15 @@ RANGE = 10_000
 
 
 def _totals(transfers: DataFrame, wallet: str, opening: DataFrame, name: str) -> DataFrame:
-    """``account_id, total, <name>``: the running total after every transfer of a wallet, in order of time."""
+    """``account_id, total, <name>``: the running total after every transfer of a wallet, in order of time.
+
+    ``opening`` holds what a wallet had received or spent before; it counts as a first row without a transfer.
+    """
     rows = transfers.select(F.col(wallet).alias("account_id"), "transfer_id", "ts", "amount")
-    running = running_sum(rows, "account_id", "ts", [F.col("ts"), F.col("transfer_id")], "amount", "running")
-    moved = (running.join(opening, "account_id", "left")
-             .select("account_id", (F.col("running") + F.coalesce(F.col(f"{name}_first"), F.lit(0))).alias("total"),
-                     F.struct("ts", "transfer_id").alias(name)))
-    # The opening balance comes before all transfers; it has no transfer of its own.
-    first = opening.filter(F.col(f"{name}_first") > 0).select("account_id", F.col(f"{name}_first").alias("total"), F.struct(
-        F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("bigint").alias("transfer_id")).alias(name))
-    return moved.unionByName(first)
+    first = opening.filter(F.col("amount") > 0).select(
+        "account_id", F.lit(None).cast("bigint").alias("transfer_id"), utc_instant("0001-01-01").alias("ts"), "amount")
+    return (running_sum(rows.unionByName(first), "account_id", "ts", [F.col("ts"), F.col("transfer_id")], "amount", "total")
+            .select("account_id", "total", F.struct("ts", "transfer_id").alias(name)))
 
 
 def money_lots_spent(transfers: DataFrame, wallets: DataFrame) -> DataFrame:
@@ -41,24 +41,25 @@ def money_lots_spent(transfers: DataFrame, wallets: DataFrame) -> DataFrame:
     """
     moved = transfers_dedup(transfers).filter((F.col("payer_id") != F.col("payee_id")) & (F.col("amount") > 0))
     balance = F.coalesce(F.col("opening_balance"), F.lit(0).cast(MONEY))
-    opening = wallets.select("account_id", F.greatest(balance, F.lit(0)).alias("received_first"),
-                             F.greatest(-balance, F.lit(0)).alias("spent_first"))
-    received = _totals(moved, "payee_id", opening, "received")
-    spent = _totals(moved, "payer_id", opening, "spent")
-    start = received.select("account_id").distinct().withColumn("total", F.lit(0).cast(received.schema["total"].dataType))
+    received = _totals(moved, "payee_id", wallets.select("account_id", balance.alias("amount")), "received")
+    spent = _totals(moved, "payer_id", wallets.select("account_id", (-balance).alias("amount")), "spent")
+    start = (transfers.select(F.col("payee_id").alias("account_id")).distinct()
+             .withColumn("total", F.lit(0).cast(received.schema["total"].dataType)))
     # From the highest total down: a stretch lies between a total and the one seen before it.
+    down = -F.col("total")
     totals = (received.unionByName(spent, allowMissingColumns=True).unionByName(start, allowMissingColumns=True)
-              .withColumn("down", -F.col("total")).withColumn("upper", F.col("total"))
-              .withColumn("range", F.floor(F.col("down") / RANGE)))
+              .withColumn("range", F.floor(down / RANGE))
+              # No total is null.  Said here, both readers of the totals have the same input, and it is shuffled once.
+              .filter("account_id is not null and range is not null"))
     # A transfer has two rows: one of the wallet that pays and one of the wallet that is paid.
-    stretches = latest_before(totals, "account_id", "range", ["down"], ["upper", "received", "spent"],
+    stretches = latest_before(totals, "account_id", "range", [down], ["total", "received", "spent"],
                               tasks_for(transfers, transfers, wallets))
     later = F.col("previous_spent") > F.col("previous_received")
     return (stretches.filter(later & F.col("previous_spent.transfer_id").isNotNull() & F.col("previous_received.transfer_id").isNotNull()
-                             & (F.col("previous_upper") > F.col("total")))
+                             & (F.col("previous_total") > F.col("total")))
             .select("account_id", F.col("previous_received.transfer_id").alias("received_id"),
                     F.col("previous_spent.transfer_id").alias("spent_id"),
-                    (F.col("previous_upper") - F.col("total")).cast(MONEY).alias("amount")))
+                    (F.col("previous_total") - F.col("total")).cast(MONEY).alias("amount")))
 
 
 MONEY_LOTS_SPENT_SQL = """

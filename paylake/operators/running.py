@@ -49,7 +49,7 @@ def running_sum(df: DataFrame, key: str, ts: str, order: list[Column], value: st
             .drop("_bucket", "_local", "_offset"))
 
 
-def latest_before(df: DataFrame, key: str, bucket: str, order: list[str], values: list[str], tasks: int) -> DataFrame:
+def latest_before(df: DataFrame, key: str, bucket: str, order: list[str | Column], values: list[str], tasks: int) -> DataFrame:
     """Add ``previous_<value>`` for every value: the last one that is not null in an earlier row of ``key``.
 
     Rows are ordered by ``bucket``, then ``order``.  As above, a window covers one bucket of a key, and

@@ -86,6 +86,27 @@ def test_money_lots_follow_a_queue(spark):
     assert_same_rows(spark_rows(got), [(*r[:3], decimal.Decimal(r[3])) for r in _queue(rows, opening)])
 
 
+def test_money_lots_shuffle_equal_rows_once_and_leave_out_odd_ones(spark):
+    # Made-up transfers: a copy and rows without a payer, payee or amount; wallet 1 has no known balance, wallet 3 no row.
+    at = [dt.datetime(2025, 1, day) for day in range(1, 9)]
+    rows = [(1, 9, 1, 10, at[0]), (1, 9, 1, 10, at[0]), (2, None, 1, 5, at[0]), (3, 1, None, 5, at[1]), (4, 1, 2, None, at[1]), (5, 1, 1, 5, at[1]),
+            (6, 1, 3, 4, at[2]), (7, 3, 2, 4, at[3]), (8, 1, 2, 9, at[4]), (9, 2, 1, 7, at[5]), (10, 1, 3, 3, at[6])]
+    transfers = spark.createDataFrame(rows, "transfer_id bigint, payer_id bigint, payee_id bigint, amount int, ts timestamp").withColumn(
+        "amount", F.col("amount").cast("decimal(18,2)"))
+    wallets = spark.createDataFrame([(1, None), (2, 3), (9, 0)], "account_id bigint, opening_balance int").withColumn(
+        "opening_balance", F.col("opening_balance").cast("decimal(18,2)"))
+    whole = [r for r in rows[1:] if None not in r and r[1] != r[2]]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then names the shuffles that are read again
+    try:
+        got = lots.money_lots_spent(transfers, wallets)
+        plan = got._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert_same_rows(spark_rows(got), [(*r[:3], decimal.Decimal(r[3])) for r in _queue(whole, {1: 0, 2: 3, 9: 0})])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    shuffles = [line for line in plan if "- Exchange " in line]
+    assert sum("REPARTITION_BY_NUM" in line for line in shuffles) == 3  # all totals, the last ones of each range, and those carried on
+
+
 # ------------------------------------------------------------------ groups
 
 def _links(folder):
