op13_token_counts: encode a word once, not wherever it stands

Symptom: counting tokens took 1233 CPU seconds a GB of text.
Evidence: 1088 of them were spent in Python, almost all in the tokenizer, which encoded every occurrence of every word anew.
Fix: where a tokenizer treats words independently, as the byte-level one does, a text's count is the sum of its words' counts, and each task remembers up to about 300,000 of those. Other tokenizers still get whole texts. Counts stay the same.
Effect: at 0.6 GB of input CPU 700 -> 699 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 7283 -> 5672 s, shuffle 7.90 -> 7.90 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 12.19 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 381 -> 333 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -8,7 +8,9 @@ it, and appends the new counts.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Callable
 from hashlib import sha256
 
@@ -28,6 +30,12 @@ BROADCAST_ROWS = 500_000
 HOT_SHARE = 0.001
 #: Texts encoded at a time: the library keeps far more than the ids of each.
 TEXTS_AT_ONCE = 64
+#: Where a single space follows a word, the byte-level pattern always starts a new one: no token crosses this place.
+WORD_START = re.compile(r"(?<=\S)(?= \S)")
+WORDS_AT_ONCE = 1000
+#: Words whose counts are remembered by a task, and the longest one worth remembering.
+REMEMBERED = 300_000
+REMEMBER_CHARS = 64
 
 
 def default_tokenizer() -> str:
@@ -35,6 +43,34 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def words_stand_apart(model: bytes) -> bool:
+    """Whether a tokenizer file encodes the words of a text independently of each other."""
+    rules = json.loads(model)
+    cut = rules.get("pre_tokenizer") or {}
+    return (rules.get("normalizer") is None and cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
+            and not cut.get("add_prefix_space", True)
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in rules.get("added_tokens") or []))
+
+
+def word_by_word(count: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
+    """Count texts as the sums of their words, so that a frequent word is encoded once and not wherever it stands."""
+    known: dict[str, int] = {}
+
+    def total(texts: list[str]) -> list[int]:
+        cut = [WORD_START.split(text) for text in texts]
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list({word for words in cut for word in words}.difference(known))
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            known.update(zip(new[k:k + WORDS_AT_ONCE], count(new[k:k + WORDS_AT_ONCE])))
+        totals = [sum(map(known.__getitem__, words)) for words in cut]
+        for word in new:
+            if len(word) > REMEMBER_CHARS:
+                del known[word]
+        return totals
+    return total
+
+
 def counter(kind: str, model: bytes) -> Callable[[list[str]], list[int]]:
     """A function that counts the tokens of texts; no begin, end or other tokens are added."""
     if kind == ".model":
@@ -48,7 +84,10 @@ def counter(kind: str, model: bytes) -> Callable[[list[str]], list[int]]:
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def count(texts: list[str]) -> list[int]:
+        return [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return word_by_word(count) if words_stand_apart(model) else count
 
 
 def tokenizer_version(kind: str, model: bytes) -> str:

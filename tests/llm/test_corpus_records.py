@@ -120,6 +120,35 @@ def test_another_tokenizer_has_counts_of_its_own(spark, scratch):
     assert spark.read.parquet(cache).count() == 5
 
 
+@pytest.mark.parametrize("name,apart", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_counts_by_word_equal_those_of_whole_texts(name, apart):
+    import os
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    with open(path, "rb") as file:
+        model = file.read()
+    # Made-up texts of words, marks and every kind of space in any order.
+    parts = [" ", " ", " ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", "\u2003", "\u200b", "\u2028", "\u3000", "a", "The", "é", "e\u0301", "世界", "'s", "'",
+             "12", "½", "!?", "<|endoftext|>", "<|endof", "\U0001F600", "x" * 70, "\x00"]
+    pick = random.Random(5)
+    texts = ["", *("".join(pick.choices(parts, k=pick.randrange(1, 30))) for _ in range(5000))]
+    library = Tokenizer.from_file(path)
+    assert token_counts.words_stand_apart(model) == apart
+    assert token_counts.counter(".json", model)(texts) == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
+def test_a_word_is_encoded_once(monkeypatch):
+    encoded = []
+    count = token_counts.word_by_word(lambda words: encoded.extend(words) or [len(w) for w in words])
+    assert count(["to be or not to be", "", "  to be"]) == [18, 0, 7]
+    assert count(["or not to be"]) == [12]
+    assert sorted(encoded) == sorted(["", " be", " not", " or", " to", "  to", "or", "to"])
+    monkeypatch.setattr(token_counts, "REMEMBERED", 0)
+    assert count(["not to be", "y" * 100]) == [9, 100]
+
+
 # ------------------------------------------------------------------ hard negatives
 
 @pytest.mark.parametrize("dims,largest", [(1, 3), (64, 300), (64, 1 << 20), (384, 5000), (3, 1 << 30)])
